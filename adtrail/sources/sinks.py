@@ -20,7 +20,6 @@ CSV_OPTIONS = {
     "escape": '"',
     "multiLine": "true",
     "nullValue": CSV_NULL,
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": TIMESTAMP_FORMAT,

@@ -15,7 +15,7 @@ TABLES = [
 ]
 
 
-def norm(value):
+def norm(value, maps_sorted=True):
     if value is None:
         return None
     if isinstance(value, bool):
@@ -31,13 +31,15 @@ def norm(value):
     if isinstance(value, dt.date):
         return value.isoformat()
     if isinstance(value, dict):
-        return tuple(sorted((norm(k), norm(v)) for k, v in value.items()))
+        if maps_sorted:
+            # A Spark map.
+            return tuple(sorted((norm(k), norm(v)) for k, v in value.items()))
+        # A DuckDB struct: field values in declaration order.
+        return tuple(norm(v, maps_sorted) for v in value.values())
     if hasattr(value, "asDict"):
         return tuple(norm(v) for v in value)
     if isinstance(value, (list, tuple)):
-        if value and all(isinstance(x, tuple) and len(x) == 2 for x in value) and isinstance(value, list):
-            pass
-        return tuple(norm(v) for v in value)
+        return tuple(norm(v, maps_sorted) for v in value)
     return value
 
 
@@ -55,11 +57,11 @@ def duck_rows(sql: str, tables_dir: str, columns: list[str]) -> Counter:
     idx = [got_cols.index(c) for c in columns]
     out = Counter()
     for row in rel.fetchall():
-        out[tuple(norm(row[i]) for i in idx)] += 1
+        out[tuple(norm(row[i], maps_sorted=False) for i in idx)] += 1
     return out
 
 
 def diff(a: Counter, b: Counter, limit: int = 3) -> str:
-    only_a = list((a - b).items())[:limit]
-    only_b = list((b - a).items())[:limit]
+    only_a = [str(x)[:400] for x in list((a - b).items())[:limit]]
+    only_b = [str(x)[:400] for x in list((b - a).items())[:limit]]
     return f"only spark: {only_a}\nonly duckdb: {only_b}"
