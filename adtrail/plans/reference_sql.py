@@ -13,7 +13,7 @@ from pathlib import Path
 
 SQL_DIRS = [Path(__file__).parent]
 _INCLUDE = re.compile(r"@([a-z_]+)@")
-FRAGMENTS = {"tokenized_cards", "tokenized_checks"}
+FRAGMENTS = {"tokenized_cards", "tokenized_checks", "due_ads_base"}
 
 
 def _read(name: str) -> str:
