@@ -51,3 +51,28 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the checkpoint root for one job's output."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per context).
+
+    The package is zipped and handed to ``addPyFile``, which distributes it to
+    every executor like any other job dependency.
+    """
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    import zipfile
+    from pathlib import Path
+
+    package = Path(__file__).resolve().parent
+    target = Path(tempfile.mkdtemp(prefix="adtrail-pkg-")) / "adtrail.zip"
+    with zipfile.ZipFile(target, "w") as zf:
+        for path in package.rglob("*.py"):
+            zf.write(path, path.relative_to(package.parent).as_posix())
+    sc.addPyFile(str(target))
+    _SHIPPED.add(key)
