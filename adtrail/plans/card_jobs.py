@@ -246,3 +246,18 @@ def card_batch_etl(spark: SparkSession, tables_dir: str, run_id: str = "2023-07-
     cards = card_source.read_card_records(spark, tables_dir)
     batch_etl.run_batch_etl(spark, cards, root, run_id, load_time=DEFAULT_LOAD_TIME)
     return batch_etl.read_output(spark, root, "card_tokenized").select(*schemas.MAIN_COLUMNS)
+
+
+def card_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw card files -> typed cards; corrupt files quarantined, good cards landed."""
+    from adtrail.operators import landing
+
+    files = card_source.read_table(spark, tables_dir, "card_files")
+    parsed = card_source.parse_card_files(files)
+    root = work_path(spark, "card_file_ingest")
+    sinks.write_table(parsed, root + "/parsed")
+    parsed = sinks.read_table(spark, root + "/parsed")
+    sinks.write_table(parsed.where(F.col("corrupt")).select("file_path"), root + "/corrupt_files")
+    good = parsed.where(~F.col("corrupt")).drop("corrupt")
+    landing.land_cards_json(good, root + "/landed", run="ingest")
+    return parsed

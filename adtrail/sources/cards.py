@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adtrail import schemas
 
@@ -61,3 +62,28 @@ def add_lineage(
             "dl_loaded_date": load_time_column(load_time),
         }
     )
+
+
+CORRUPT = "_corrupt_record"
+
+
+def parse_card_files(files: DataFrame, text_column: str = "text") -> DataFrame:
+    """Card files written as object text (single quotes allowed) -> typed cards.
+
+    Each text must be one complete object; ``None``, ``True``, ``\\x``
+    escapes or a cut-off body make it corrupt, and then every card field is
+    NULL.  Unknown keys are ignored; a missing field is NULL.  ``scrap_date``
+    is read as 'yyyy-MM-dd HH:mm:ss' in UTC.
+    """
+    schema = T.StructType(list(schemas.CARD_FIELDS.fields) + [T.StructField(CORRUPT, T.StringType())])
+    options = {
+        "mode": "PERMISSIVE",
+        "columnNameOfCorruptRecord": CORRUPT,
+        "allowSingleQuotes": "true",
+        "timestampFormat": "yyyy-MM-dd HH:mm:ss",
+        "timeZone": "UTC",
+    }
+    parsed = files.withColumn("_card", F.from_json(F.col(text_column), schema, options))
+    corrupt = F.col(f"_card.{CORRUPT}").isNotNull() | F.col("_card").isNull()
+    fields = [F.when(~corrupt, F.col(f"_card.{f.name}")).alias(f.name) for f in schemas.CARD_FIELDS.fields]
+    return parsed.select("file_path", *fields, corrupt.alias("corrupt"))
