@@ -32,15 +32,17 @@ def distinct_observations(tokenized: DataFrame) -> DataFrame:
     return tokenized.dropDuplicates(["input_file_name"] + [f.name for f in schemas.CARD_FIELDS.fields])
 
 
-def latest_observation(valid: DataFrame) -> DataFrame:
+def latest_observation(valid: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Per listing url: its latest valid observation and how often it was seen.
 
     The latest row is the maximum of (scrap_date, file) as one struct, an
-    aggregate that combines partially before the shuffle.
+    aggregate that combines partially before the shuffle.  ``extra`` names
+    more columns of the latest row to carry (appended at the end).
     """
+    extra = [c for c in (extra or []) if c not in LATEST_FIELDS]
     rows = distinct_observations(valid.where(F.col("url").isNotNull()))
     order = F.struct(
-        F.col("scrap_date"), F.col("input_file_name"), *[F.col(c) for c in LATEST_FIELDS]
+        F.col("scrap_date"), F.col("input_file_name"), *[F.col(c) for c in LATEST_FIELDS + extra]
     )
     agg = rows.groupBy("url").agg(
         F.max(order).alias("latest"),
@@ -57,6 +59,7 @@ def latest_observation(valid: DataFrame) -> DataFrame:
         F.col("latest.vehicle").alias("vehicle"),
         "observations",
         "first_seen",
+        *[F.col(f"latest.{c}").alias(c) for c in extra],
     )
 
 

@@ -261,3 +261,64 @@ def card_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     good = parsed.where(~F.col("corrupt")).drop("corrupt")
     landing.land_cards_json(good, root + "/landed", run="ingest")
     return parsed
+
+
+# ---------------------------------------------------------------- models and state
+
+
+def price_prediction_model(spark: SparkSession, tables_dir: str, seed: int = 17) -> DataFrame:
+    """Held-out listings with their price and the model's prediction."""
+    from adtrail.operators import model
+
+    return model.train_and_predict(valid_tokenized(spark, tables_dir), seed)
+
+
+def load_key() -> F.Column:
+    """A load of cards: the month of the run folder they landed in."""
+    run = analytics.run_folder_time(F.col("input_file_name"))
+    return F.coalesce(F.date_format(run, "yyyy-MM"), F.lit("unknown"))
+
+
+def card_current_state_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge each monthly load of valid cards into a url-keyed current-state table.
+
+    Each merge writes a new version of the state (and of the merged-row keys)
+    and the next merge reads that version back, so lineage stays short.
+    """
+    import os
+
+    from adtrail.operators import upsert
+
+    root = work_path(spark, "card_current_state")
+    valid = valid_tokenized(spark, tables_dir).withColumn("_load", load_key())
+    loads = sorted(r[0] for r in valid.select("_load").distinct().collect())
+    current, seen = upsert.empty_state(spark)
+    for version, load in enumerate(loads, start=1):
+        batch = valid.where(F.col("_load") == F.lit(load)).drop("_load")
+        current, seen = upsert.merge_load(current, seen, batch)
+        cur_path = os.path.join(root, "current", f"version={version}")
+        seen_path = os.path.join(root, "seen", f"version={version}")
+        sinks.write_table(current, cur_path)
+        sinks.write_table(seen, seen_path)
+        current, seen = sinks.read_table(spark, cur_path), sinks.read_table(spark, seen_path)
+    return upsert.current_view(current)
+
+
+def preview_output_tables(
+    spark: SparkSession, tables_dir: str, names: list[str] | None = None, n: int = 20, debug: bool = True
+) -> DataFrame:
+    """Show chosen output tables untruncated (debug mode) and report their sizes."""
+    from adtrail.operators import preview
+
+    tokenized = tokenized_cards(spark, tables_dir)
+    valid = tables.valid_cards(tokenized)
+    outputs = {
+        "card_direct": tables.card_direct(landed_cards(spark, tables_dir)),
+        "card_tokenized": tables.card_main(valid).withColumn("price_range", tokenize.price_range(F.col("price_usd"))),
+        "card_options": tables.card_options(valid),
+        "card_info": tables.card_info(valid),
+        "card_gallery": tables.card_gallery(valid),
+        "card_price_history": tables.card_price_history(valid),
+        "bad_data": tables.rejected_cards(tokenized),
+    }
+    return preview.preview_tables(spark, outputs, names, n, debug)
