@@ -1,8 +1,9 @@
 """Column builders that parse the packed text fields of a card.
 
-Every builder returns a native Spark ``Column`` so the whole tokenizer stays
-inside whole-stage code generation: no Python runs per row.  All of them are
-safe with ANSI mode on (``try_cast``, ``get``, ``try_element_at``).
+Every builder returns a native Spark ``Column``: the tokenizer runs in the JVM
+with no Python per row (the few higher-order functions over short arrays run
+interpreted inside the same stage).  All of them are safe with ANSI mode on
+(``try_cast``, ``get``, ``try_element_at``).
 """
 
 from __future__ import annotations
@@ -124,24 +125,38 @@ def body_style(part: Column) -> Column:
     return F.when(at > 0, part.substr(at + F.lit(3), F.lit(2147483647)))
 
 
-def vehicle_history_map(vehicle_history: Column | str) -> Column:
-    """'key: value | key: value ' -> map; the last value of a repeated key wins."""
+def history_pairs(vehicle_history: Column | str) -> Column:
+    """'key: value | key: value ' -> array of (key, value), in text order."""
     pieces = F.split(F.trim(F.coalesce(_c(vehicle_history), F.lit(""))), r" \| ")
-    pairs = F.transform(
+    return F.transform(
         F.filter(pieces, lambda p: F.instr(p, ": ") > 0),
         lambda p: F.struct(
             F.trim(F.substring_index(p, ": ", 1)).alias("key"),
             F.trim(p.substr(F.instr(p, ": ") + F.lit(2), F.lit(2147483647))).alias("value"),
         ),
     )
-    last_wins = F.filter(
-        pairs,
-        lambda e, i: ~F.exists(
-            F.slice(pairs, i + F.lit(2), F.greatest(F.size(pairs), F.lit(1))),
-            lambda x: x["key"] == e["key"],
-        ),
-    )
-    return F.map_from_entries(last_wins)
+
+
+def last_value(pairs: Column, key: str) -> Column:
+    """Value of the last pair with ``key``, NULL when absent."""
+    return F.get(F.reverse(F.filter(pairs, lambda e: e["key"] == F.lit(key))), 0)["value"]
+
+
+def last_wins_map(pairs: Column) -> Column:
+    """Map from (key, value) pairs where a repeated key keeps its last value.
+
+    In the reversed list a pair survives when its key first appears at its own
+    position; the map is built from those pairs.
+    """
+    rev = F.reverse(pairs)
+    rev_keys = F.transform(rev, lambda e: e["key"])
+    kept = F.filter(rev, lambda e, i: F.array_position(rev_keys, e["key"]) == i + F.lit(1))
+    return F.map_from_entries(F.reverse(kept))
+
+
+def vehicle_history_map(vehicle_history: Column | str) -> Column:
+    """'key: value | key: value ' -> map; the last value of a repeated key wins."""
+    return last_wins_map(history_pairs(vehicle_history))
 
 
 def archive_path(file_path: Column | str) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from adtrail import schemas
 from adtrail.functions import text as text_fn
+from adtrail.functions import tokenize
 from adtrail.operators import pages
 
 P = "parts"
@@ -40,13 +41,7 @@ def spec_map() -> Column:
         F.coalesce(_p("specs"), F.array()),
         lambda e: F.struct(F.lower(F.trim(e["key"])).alias("key"), e["value"].alias("value")),
     )
-    last = F.filter(
-        pairs,
-        lambda e, i: ~F.exists(
-            F.slice(pairs, i + F.lit(2), F.greatest(F.size(pairs), F.lit(1))), lambda x: x["key"] == e["key"]
-        ),
-    )
-    return F.map_from_entries(last)
+    return tokenize.last_wins_map(pairs)
 
 
 def missing_specs(specs: Column) -> Column:

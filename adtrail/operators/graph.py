@@ -37,16 +37,21 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     nodes = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
     labels = nodes.select("id", F.col("id").alias("label")).checkpoint()
     for _ in range(max_rounds):
-        offers = both.join(labels, both["src"] == labels["id"]).select(F.col("dst").alias("id"), "label")
-        proposed = labels.unionByName(offers).groupBy("id").agg(F.min("label").alias("label"))
-        parent = proposed.select(F.col("id").alias("p_id"), F.col("label").alias("p_label"))
+        offers = both.join(labels, both["src"] == labels["id"]).select(
+            F.col("dst").alias("id"), "label", F.lit(None).cast("bigint").alias("own")
+        )
+        mine = labels.select("id", "label", F.col("label").alias("own"))
+        proposed = mine.unionByName(offers).groupBy("id").agg(
+            F.min("label").alias("label"), F.min("own").alias("old")
+        )
+        parent = labels.select(F.col("id").alias("p_id"), F.col("label").alias("p_label"))
         jumped = proposed.join(parent, proposed["label"] == parent["p_id"], "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("p_label"), F.col("label"))).alias("label")
+            "id",
+            F.least(F.col("label"), F.coalesce(F.col("p_label"), F.col("label"))).alias("label"),
+            "old",
         ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
+        changed = jumped.agg(F.count_if(F.col("label") != F.col("old"))).first()[0]
+        labels = jumped.select("id", "label")
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))

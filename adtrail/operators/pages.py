@@ -229,9 +229,11 @@ def with_page_parts(pages: DataFrame, keep: list[str] | None = None) -> DataFram
     fetched_at).  The DOM pass is the only Python in the page jobs; it runs
     per Arrow batch, so pages are never funnelled through one task.
     """
+    from adtrail.session import ensure_parallelism, ship_package
+
     keep = keep or ["url", "http_status", "fetched_at"]
     ok = (F.col("http_status") == 200) & F.col("html").isNotNull()
-    staged = pages.select(
+    staged = ensure_parallelism(pages).select(
         *keep,
         page_kind(F.col("url")).alias("_kind"),
         F.when(ok, F.col("html")).alias("_html"),
@@ -239,7 +241,5 @@ def with_page_parts(pages: DataFrame, keep: list[str] | None = None) -> DataFram
     schema = T.StructType(
         [f for f in staged.schema.fields if f.name != "_html"] + [T.StructField("parts", PARTS)]
     )
-    from adtrail.session import ship_package
-
     ship_package(pages.sparkSession)
     return staged.mapInArrow(_parts_batches, schema).withColumnRenamed("_kind", "kind")

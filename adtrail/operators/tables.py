@@ -53,10 +53,8 @@ def card_direct(cards: DataFrame) -> DataFrame:
 
 def card_main(valid: DataFrame) -> DataFrame:
     """Main typed table from valid tokenized cards."""
-    history = {
-        name: F.try_element_at("vehicle_history_map", F.lit(key))
-        for name, key in tokenize.HISTORY_COLUMNS.items()
-    }
+    pairs = tokenize.history_pairs("vehicle_history")
+    history = {name: tokenize.last_value(pairs, key) for name, key in tokenize.HISTORY_COLUMNS.items()}
     return valid.withColumns(history).select(*schemas.MAIN_COLUMNS)
 
 

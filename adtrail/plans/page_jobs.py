@@ -167,9 +167,8 @@ def extract_us_cards(spark: SparkSession, tables_dir: str, run: str = "2023-07-0
 # ------------------------------------------------------------ BY site
 
 
-def by_site_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+def by_site_tables(cards: DataFrame) -> dict[str, DataFrame]:
     """The BY card table and its URL, gallery and options side tables."""
-    cards = extract.by_cards(parsed_pages(spark, tables_dir))
     base = ["card_id", "title", "price_primary", "price_secondary", "location", "labels", "comment",
             "description", "exchange", "scrap_date"]
     urls = cards.select("card_id", F.col("_url").alias("url"), "scrap_date")
@@ -184,10 +183,20 @@ def by_site_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]
     return {"card": cards.select(*base), "card_url": urls, "card_gallery": gallery, "card_options": options}
 
 
+def by_site_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extract.by_cards(parsed_pages(spark, tables_dir))
+
+
 def by_site_crawl(spark: SparkSession, tables_dir: str, run: str = "2023-07-01-00-00-00") -> DataFrame:
-    """Write the four BY tables as headed CSV for one run; return the card table."""
+    """Parse BY pages once, write the four BY tables as headed CSV; return the card table.
+
+    The parsed cards are written once and the four tables are read from that
+    copy, so the DOM pass is not repeated per table.
+    """
     root = work_path(spark, "by_site")
-    tables = by_site_tables(spark, tables_dir)
+    staged = os.path.join(root, "_parsed", f"run={run}")
+    sinks.write_table(by_site_cards(spark, tables_dir), staged)
+    tables = by_site_tables(sinks.read_table(spark, staged))
     for name, df in tables.items():
         sinks.write_csv_table(df, os.path.join(root, name, f"run={run}"))
     card = tables["card"]
@@ -195,15 +204,15 @@ def by_site_crawl(spark: SparkSession, tables_dir: str, run: str = "2023-07-01-0
 
 
 def by_site_card_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return by_site_tables(spark, tables_dir)["card_url"]
+    return by_site_tables(by_site_cards(spark, tables_dir))["card_url"]
 
 
 def by_site_gallery(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return by_site_tables(spark, tables_dir)["card_gallery"]
+    return by_site_tables(by_site_cards(spark, tables_dir))["card_gallery"]
 
 
 def by_site_options(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return by_site_tables(spark, tables_dir)["card_options"]
+    return by_site_tables(by_site_cards(spark, tables_dir))["card_options"]
 
 
 # ------------------------------------------------------------ scrape outcomes
