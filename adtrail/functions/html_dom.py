@@ -61,13 +61,44 @@ class Element:
                 stack.extend(reversed(node.children))
 
 
+# Start tags that end an open element first (HTML's optional end tags):
+# new tag -> (tags it closes, tags that stop the search).
+IMPLIED_END = {
+    "p": ({"p"}, {"div", "section", "td", "th", "li", "dd", "body"}),
+    "li": ({"li"}, {"ul", "ol"}),
+    "dt": ({"dt", "dd"}, {"dl"}),
+    "dd": ({"dt", "dd"}, {"dl"}),
+    "tr": ({"tr", "td", "th"}, {"table", "tbody", "thead", "tfoot"}),
+    "td": ({"td", "th"}, {"tr", "table"}),
+    "th": ({"td", "th"}, {"tr", "table"}),
+    "option": ({"option"}, {"select"}),
+}
+BLOCK_TAGS = {
+    "div", "section", "ul", "ol", "dl", "table", "h1", "h2", "h3", "h4", "h5", "h6", "form", "header",
+    "footer", "article", "aside", "nav", "pre", "blockquote", "hr",
+}
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Element("#root", {}, None)
         self.stack = [self.root]
 
+    def _close_implied(self, tag):
+        closes, stops = IMPLIED_END.get(tag, (set(), set()))
+        if tag in BLOCK_TAGS:
+            closes, stops = {"p"}, {"div", "section", "td", "th", "li", "dd", "body"}
+        for i in range(len(self.stack) - 1, 0, -1):
+            name = self.stack[i].tag
+            if name in closes:
+                del self.stack[i:]
+                return
+            if name in stops:
+                return
+
     def handle_starttag(self, tag, attrs):
+        self._close_implied(tag)
         el = Element(tag, {k: (v if v is not None else "") for k, v in attrs}, self.stack[-1])
         self.stack[-1].children.append(el)
         if tag not in VOID_TAGS:

@@ -12,7 +12,7 @@ w AS (
            gallery IS DISTINCT FROM lag(gallery) OVER o AS c7,
            options IS DISTINCT FROM lag(options) OVER o AS c8
     FROM d
-    WINDOW o AS (PARTITION BY url ORDER BY scrap_date, file_path)
+    WINDOW o AS (PARTITION BY url ORDER BY scrap_date NULLS FIRST, file_path)
 )
 SELECT url, scrap_date, prev_scrap_date,
        list_filter([CASE WHEN c1 THEN 'price_primary' END, CASE WHEN c2 THEN 'price_history' END,

@@ -5,7 +5,7 @@ WITH d AS (
     WHERE is_valid AND url IS NOT NULL
 ), l AS (
     SELECT url, scrap_date, price_usd,
-           lag(price_usd) OVER (PARTITION BY url ORDER BY scrap_date, file_path) AS prev_price
+           lag(price_usd) OVER (PARTITION BY url ORDER BY scrap_date NULLS FIRST, file_path) AS prev_price
     FROM d
 )
 SELECT url, scrap_date, prev_price, price_usd AS price, CAST(price_usd - prev_price AS DECIMAL(11, 0)) AS change,
