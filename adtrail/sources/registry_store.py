@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from adtrail.sources import sinks
 
 REGISTRY_TABLES = ["ads", "ad_groups", "ads_archive", "process_log"]
+KEYS = {"ads": "ads_id", "ad_groups": "ad_group_id", "ads_archive": "row_id", "process_log": "process_log_id"}
 
 
 class RegistryStore:
@@ -36,10 +37,26 @@ class RegistryStore:
             else:
                 sinks.write_table(df, os.path.join(self.location, name), fmt=self.fmt, mode=mode)
 
-    def load(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        if self.fmt == "jdbc":
+    def load(self, name: str, schema: T.StructType | None = None, partitions: int = 1) -> DataFrame:
+        """Load one table.  Over JDBC, ``partitions`` > 1 splits the read into
+        parallel range queries on the table's key (its first column)."""
+        if self.fmt != "jdbc":
+            return sinks.read_table(self.spark, os.path.join(self.location, name), fmt=self.fmt, schema=schema)
+        if partitions <= 1:
             return self.spark.read.jdbc(self.location, name, properties=self.jdbc_properties)
-        return sinks.read_table(self.spark, os.path.join(self.location, name), fmt=self.fmt, schema=schema)
+        key = KEYS[name]
+        dialect = self.spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.location)
+        quoted = dialect.quoteIdentifier(key)
+        bounds = self.spark.read.jdbc(
+            self.location, f"(SELECT MIN({quoted}) AS lo, MAX({quoted}) AS hi FROM {name}) b",
+            properties=self.jdbc_properties,
+        ).first()
+        if bounds is None or bounds[0] is None:
+            return self.spark.read.jdbc(self.location, name, properties=self.jdbc_properties)
+        return self.spark.read.jdbc(
+            self.location, name, column=key, lowerBound=int(bounds[0]), upperBound=int(bounds[1]) + 1,
+            numPartitions=partitions, properties=self.jdbc_properties,
+        )
 
 
 LEDGER_EVENT = T.StructType(

@@ -59,6 +59,19 @@ def test_registry_round_trip(spark, sf001):
         assert as_set(back.load(name)) == as_set(df)
 
 
+def test_registry_round_trip_through_embedded_database(spark, sf001):
+    # An in-memory Derby database inside this JVM: no server, no port.
+    store = registry_store.RegistryStore(
+        spark, "jdbc:derby:memory:registry_test;create=true", "jdbc",
+        {"driver": "org.apache.derby.jdbc.EmbeddedDriver"},
+    )
+    tables = {n: card_source.read_table(spark, sf001, n) for n in registry_store.REGISTRY_TABLES}
+    store.save(tables)
+    for name, df in tables.items():
+        for parts in (1, 3):
+            assert as_set(store.load(name, partitions=parts).select(*df.columns)) == as_set(df)
+
+
 def test_card_file_ingest_matches_python_literal_reading(spark, sf001):
     files = card_source.read_table(spark, sf001, "card_files")
     parsed = {r.file_path + r.text: r for r in
