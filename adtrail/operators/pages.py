@@ -222,12 +222,13 @@ def _to_arrow(dtype: T.DataType) -> pa.DataType:
     raise TypeError(dtype)
 
 
-def with_page_parts(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def with_page_parts(pages: DataFrame, keep: list[str] | None = None, kinds: list[str] | None = None) -> DataFrame:
     """Classify pages and add the ``parts`` struct of each 200 page with HTML.
 
     ``keep`` lists the page columns carried along (default url, http_status,
     fetched_at).  The DOM pass is the only Python in the page jobs; it runs
-    per Arrow batch, so pages are never funnelled through one task.
+    per Arrow batch, so pages are never funnelled through one task.  With
+    ``kinds``, pages of other kinds are dropped before the DOM pass.
     """
     from adtrail.session import ensure_parallelism, ship_package
 
@@ -238,6 +239,8 @@ def with_page_parts(pages: DataFrame, keep: list[str] | None = None) -> DataFram
         page_kind(F.col("url")).alias("_kind"),
         F.when(ok, F.col("html")).alias("_html"),
     )
+    if kinds:
+        staged = staged.where(F.col("_kind").isin(*kinds))
     schema = T.StructType(
         [f for f in staged.schema.fields if f.name != "_html"] + [T.StructField("parts", PARTS)]
     )

@@ -25,12 +25,17 @@ def stored_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return card_source.read_table(spark, tables_dir, "fetched_pages")
 
 
-def parsed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pages.with_page_parts(stored_pages(spark, tables_dir))
+LISTINGS = [pages.US_LISTING, pages.BY_LISTING]
+RESULTS = [pages.US_RESULTS, pages.BY_RESULTS]
+
+
+def parsed_pages(spark: SparkSession, tables_dir: str, kinds: list[str] | None = None) -> DataFrame:
+    """Stored pages of the given kinds with their parsed parts."""
+    return pages.with_page_parts(stored_pages(spark, tables_dir), kinds=kinds)
 
 
 def _listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    parsed = parsed_pages(spark, tables_dir)
+    parsed = parsed_pages(spark, tables_dir, LISTINGS)
     return parsed.where(
         F.col("kind").isin(pages.US_LISTING, pages.BY_LISTING) & F.coalesce(F.col(f"{P}.has_root"), F.lit(False))
     )
@@ -38,7 +43,7 @@ def _listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_listing_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listing URLs of each stored results page, in page order."""
-    parsed = parsed_pages(spark, tables_dir).where(F.col("kind").isin(pages.US_RESULTS, pages.BY_RESULTS))
+    parsed = parsed_pages(spark, tables_dir, RESULTS)
     origin = F.concat(
         F.try_parse_url("url", F.lit("PROTOCOL")), F.lit("://"), F.try_parse_url("url", F.lit("HOST"))
     )
@@ -51,13 +56,13 @@ def extract_listing_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_spec_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = extract.listing_rows(parsed_pages(spark, tables_dir), pages.US_LISTING)
+    rows = extract.listing_rows(parsed_pages(spark, tables_dir, [pages.US_LISTING]), pages.US_LISTING)
     specs = rows.select("url", "fetched_at", extract.spec_map().alias("specs"))
     return specs.withColumn("missing", extract.missing_specs(F.col("specs")))
 
 
 def resolve_card_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = extract.listing_rows(parsed_pages(spark, tables_dir), pages.US_LISTING)
+    rows = extract.listing_rows(parsed_pages(spark, tables_dir, [pages.US_LISTING]), pages.US_LISTING)
     card_id, source = extract.card_id_choice(extract.spec_map())
     out = rows.select("url", "fetched_at", card_id.alias("card_id"), source.alias("source"))
     return out.where(F.col("card_id").isNotNull())
@@ -86,12 +91,12 @@ def extract_option_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_price_history_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = extract.listing_rows(parsed_pages(spark, tables_dir), pages.US_LISTING)
+    rows = extract.listing_rows(parsed_pages(spark, tables_dir, [pages.US_LISTING]), pages.US_LISTING)
     return rows.select("url", "fetched_at", extract.price_history_text().alias("price_history"))
 
 
 def extract_vehicle_history_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = extract.listing_rows(parsed_pages(spark, tables_dir), pages.US_LISTING)
+    rows = extract.listing_rows(parsed_pages(spark, tables_dir, [pages.US_LISTING]), pages.US_LISTING)
     return rows.select("url", "fetched_at", extract.vehicle_history_text().alias("vehicle_history"))
 
 
@@ -125,7 +130,7 @@ def extract_embedded_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def similar_ad_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One edge per similar-ad entry of each BY page with a valid state."""
-    rows = extract.listing_rows(parsed_pages(spark, tables_dir), pages.BY_LISTING)
+    rows = extract.listing_rows(parsed_pages(spark, tables_dir, [pages.BY_LISTING]), pages.BY_LISTING)
     state = extract.embedded_state()
     with_id = rows.select(
         F.col("url").alias("page_url"), "fetched_at", state["advert_id"].alias("id"),
@@ -153,7 +158,7 @@ def url_slugs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_us_cards(spark: SparkSession, tables_dir: str, run: str = "2023-07-01-00-00-00") -> DataFrame:
     """US listing pages -> cards (+ parse_error); good cards are landed as JSON Lines."""
-    cards = extract.us_cards(parsed_pages(spark, tables_dir))
+    cards = extract.us_cards(parsed_pages(spark, tables_dir, [pages.US_LISTING]))
     path = work_path(spark, "extracted_cards")
     sinks.write_table(cards, path)
     cards = sinks.read_table(spark, path)
@@ -184,7 +189,7 @@ def by_site_tables(cards: DataFrame) -> dict[str, DataFrame]:
 
 
 def by_site_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return extract.by_cards(parsed_pages(spark, tables_dir))
+    return extract.by_cards(parsed_pages(spark, tables_dir, [pages.BY_LISTING]))
 
 
 def by_site_crawl(spark: SparkSession, tables_dir: str, run: str = "2023-07-01-00-00-00") -> DataFrame:
@@ -228,7 +233,7 @@ def classify_scrape_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest = candidates.groupBy("url").agg(
         F.max(F.struct("fetched_at", "http_status", "html")).alias("p")
     ).select("url", "p.fetched_at", "p.http_status", "p.html")
-    cards = extract.us_cards(pages.with_page_parts(latest))
+    cards = extract.us_cards(pages.with_page_parts(latest, kinds=[pages.US_LISTING]))
     parsed = cards.select(
         "url", F.lit(True).alias("has_card"), "parse_error", "title", "price_primary"
     )

@@ -35,13 +35,16 @@ def build_session(master: str = "local[*]", app: str = "adtrail", **conf: str) -
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names storage every executor can reach.  Only
-    when it is unset (a local run) is a fresh local folder made and registered.
+    On a cluster this setting names storage every executor can reach, and it
+    must be set.  Only a local-mode session without it gets a fresh local
+    folder, registered as its checkpoint directory.
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to shared storage before running these jobs")
         root = tempfile.mkdtemp(prefix="adtrail-")
         spark.conf.set(CHECKPOINT_DIR_KEY, root)
     spark.sparkContext.setCheckpointDir(root)

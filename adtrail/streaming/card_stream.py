@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adtrail import schemas
-from adtrail.functions import quality
 from adtrail.operators import quarantine, tables
 from adtrail.sources import cards as card_source
 from adtrail.sources import sinks
@@ -93,16 +92,19 @@ def process_batch(
     }
     for name, df in derived.items():
         sinks.write_table(df, out.batch_folder(name, batch_id))
-    counts = tokenized.agg(
-        F.count_if(quality.is_valid()).alias("records"), F.count_if(~quality.is_valid()).alias("rejected")
-    )
-    sinks.write_table(counts, out.batch_folder("batch_counts", batch_id))
     if out.warehouse:
         main = sinks.read_table(spark, out.batch_folder("card_tokenized", batch_id))
         warehouse_append(main.select(*WAREHOUSE_COLUMNS), out.warehouse, batch_id, out.warehouse_format)
     # Decisions last: only after every table of this batch is written.
     decisions = quarantine.file_dispositions(tokenized).select("file_path", "rows", "rejected")
     sinks.write_table(decisions, out.batch_folder("file_dispositions", batch_id))
+    # The batch's accepted and rejected counts, folded from its decisions.
+    written = sinks.read_table(spark, out.batch_folder("file_dispositions", batch_id))
+    counts = written.agg(
+        F.coalesce(F.sum(F.col("rows") - F.col("rejected")), F.lit(0)).cast("bigint").alias("records"),
+        F.coalesce(F.sum("rejected"), F.lit(0)).cast("bigint").alias("rejected"),
+    )
+    sinks.write_table(counts, out.batch_folder("batch_counts", batch_id))
 
 
 def warehouse_append(df: DataFrame, target: str, batch_id: int, fmt: str = "parquet") -> None:
