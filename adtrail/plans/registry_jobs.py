@@ -131,7 +131,11 @@ def next_run_id(process_log: DataFrame) -> int:
 
 
 def archive_latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return registry.archive_latest_status(_t(spark, tables_dir, "ads"), _t(spark, tables_dir, "ads_archive"))
+    """Merge the archive's newest status per ad into a new version of the ads table."""
+    merged = registry.archive_latest_status(_t(spark, tables_dir, "ads"), _t(spark, tables_dir, "ads_archive"))
+    path = os.path.join(work_path(spark, "ads_merged"), "version=1")
+    sinks.write_table(merged, path)
+    return sinks.read_table(spark, path)
 
 
 def ad_status_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:

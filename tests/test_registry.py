@@ -136,3 +136,12 @@ def test_finder_rerun_adds_nothing_and_scraper_retry_is_stable(spark, sf001, tmp
     b = registry_jobs.run_scraper_registry(spark, *args, root=str(tmp_path / "s"), run_id=42)
     assert sorted(map(tuple, spark.read.parquet(b["ads_archive"]).collect())) == before
     assert spark.read.parquet(b["ads"]).count() == spark.read.parquet(a["ads"]).count()
+
+
+def test_archive_merge_twice_changes_nothing(spark, sf001):
+    ads = card_source.read_table(spark, sf001, "ads")
+    archive = card_source.read_table(spark, sf001, "ads_archive")
+    once = registry.archive_latest_status(ads, archive)
+    twice = registry.archive_latest_status(once, archive)
+    assert sorted(map(repr, once.collect())) == sorted(map(repr, twice.collect()))
+    assert once.count() == once.select("ads_id").distinct().count()
