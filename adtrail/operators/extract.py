@@ -234,6 +234,18 @@ def us_cards(parsed: DataFrame) -> DataFrame:
     )
 
 
+BY_REQUIRED = ["title", "price_primary", "price_secondary", "exchange", "params", "description"]
+
+
+def by_card_errors(parsed: DataFrame) -> DataFrame:
+    """BY listing pages with a card block that lacks a required part."""
+    rows = listing_rows(parsed, pages.BY_LISTING)
+    parts = [F.when(_p(name).isNull(), F.lit(name)) for name in BY_REQUIRED]
+    parts.append(F.when(~F.coalesce(_p("has_options_wrap"), F.lit(False)), F.lit("options")))
+    missing = F.array_compact(F.array(*parts))
+    return rows.select("url", "fetched_at", missing.alias("missing")).where(F.size("missing") > 0)
+
+
 def by_cards(parsed: DataFrame) -> DataFrame:
     """BY listing pages with every required block -> the BY card table."""
     rows = listing_rows(parsed, pages.BY_LISTING)

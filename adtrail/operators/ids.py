@@ -29,12 +29,17 @@ def assign_ids(
     id_col: str,
     order_cols: list[str],
     start_after: DataFrame,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Add ``id_col``: distinct ids greater than ``start_after.hwm``.
 
     ``order_cols`` fix the numbering inside a bucket (and choose the bucket).
+    By default there are as many buckets as shuffle partitions (at least
+    ``DEFAULT_BUCKETS``), so each numbering task stays a shuffle-partition in size.
     """
+    if buckets is None:
+        shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        buckets = max(DEFAULT_BUCKETS, shuffle)
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in order_cols]), F.lit(buckets))
     tagged = df.withColumn("_bucket", bucket)
     sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))

@@ -36,11 +36,29 @@ def search_grid(
     )
 
 
-def search_urls(grid: DataFrame, site: str = US_SITE) -> DataFrame:
+BY_SITE = "https://cars.avtoplac.example"
+
+# Search URL formats of the two sites: year, band start, band end, page.
+SEARCH_URL_FORMATS = {
+    "US": "/shopping/results/?list_price_max=%2$d&list_price_min=%1$d&maximum_distance=all&page_size=100"
+          "&page=%3$d&stock_type=used&year_max=%4$d&year_min=%4$d&zip=60606",
+    "BY": "/filter?year[min]=%4$d&year[max]=%4$d&price_usd[min]=%1$d&price_usd[max]=%2$d&page=%3$d",
+}
+# Grid extents per site: first model year, last band start, pages per band.
+GRID_EXTENTS = {"US": (1900, 500_000, 100), "BY": (1901, 490_000, 499)}
+
+
+def site_grid(spark: SparkSession, site: str = "US", max_year: int = 2023) -> DataFrame:
+    min_year, max_price, pages = GRID_EXTENTS[site]
+    return search_grid(spark, max_year=max_year, min_year=min_year, max_price=max_price, pages=pages)
+
+
+def search_urls(grid: DataFrame, site: str = "US", base: str | None = None) -> DataFrame:
     """The results-page URL of each cell (one year, one band, one page)."""
+    base = base or (US_SITE if site == "US" else BY_SITE)
     url = F.format_string(
-        site + "/shopping/results/?list_price_max=%d&list_price_min=%d&page=%d&page_size=100&year_max=%d&year_min=%d",
-        F.col("price_min") + F.lit(9999), F.col("price_min"), F.col("page_num"), F.col("year"), F.col("year"),
+        base + SEARCH_URL_FORMATS[site],
+        F.col("price_min"), F.col("price_min") + F.lit(9999), F.col("page_num"), F.col("year"),
     )
     return grid.withColumn("url", url)
 

@@ -192,6 +192,11 @@ def by_site_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract.by_cards(parsed_pages(spark, tables_dir, [pages.BY_LISTING]))
 
 
+def by_site_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """BY pages whose card block misses a required part (reported, not fatal)."""
+    return extract.by_card_errors(parsed_pages(spark, tables_dir, [pages.BY_LISTING]))
+
+
 def by_site_crawl(spark: SparkSession, tables_dir: str, run: str = "2023-07-01-00-00-00") -> DataFrame:
     """Parse BY pages once, write the four BY tables as headed CSV; return the card table.
 
@@ -204,6 +209,7 @@ def by_site_crawl(spark: SparkSession, tables_dir: str, run: str = "2023-07-01-0
     tables = by_site_tables(sinks.read_table(spark, staged))
     for name, df in tables.items():
         sinks.write_csv_table(df, os.path.join(root, name, f"run={run}"))
+    sinks.write_table(by_site_errors(spark, tables_dir), os.path.join(root, "errors", f"run={run}"))
     card = tables["card"]
     return sinks.read_csv_table(spark, os.path.join(root, "card", f"run={run}"), card.schema)
 

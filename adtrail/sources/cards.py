@@ -65,6 +65,35 @@ def add_lineage(
 
 
 CORRUPT = "_corrupt_record"
+OBJECT_TEXT_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": CORRUPT,
+    "allowSingleQuotes": "true",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss",
+    "timeZone": "UTC",
+}
+
+
+def _card_schema_with_corrupt() -> T.StructType:
+    return T.StructType(list(schemas.CARD_FIELDS.fields) + [T.StructField(CORRUPT, T.StringType())])
+
+
+def scan_json_cards(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Landed card files on storage: one object per file (or JSON Lines).
+
+    ``path`` may be a glob such as ``<root>/*/*/*/*.json``.  Single quotes are
+    accepted; a file that is not one complete object is marked ``corrupt``
+    with every card field NULL.  ``file_path`` comes from the scan metadata.
+    """
+    raw = (
+        spark.read.schema(_card_schema_with_corrupt())
+        .options(**OBJECT_TEXT_OPTIONS)
+        .option("multiLine", multi_line)
+        .json(path)
+    )
+    corrupt = F.col(CORRUPT).isNotNull()
+    fields = [F.when(~corrupt, F.col(f.name)).alias(f.name) for f in schemas.CARD_FIELDS.fields]
+    return raw.select(F.col("_metadata.file_path").alias("file_path"), *fields, corrupt.alias("corrupt"))
 
 
 def parse_card_files(files: DataFrame, text_column: str = "text") -> DataFrame:
@@ -75,15 +104,9 @@ def parse_card_files(files: DataFrame, text_column: str = "text") -> DataFrame:
     NULL.  Unknown keys are ignored; a missing field is NULL.  ``scrap_date``
     is read as 'yyyy-MM-dd HH:mm:ss' in UTC.
     """
-    schema = T.StructType(list(schemas.CARD_FIELDS.fields) + [T.StructField(CORRUPT, T.StringType())])
-    options = {
-        "mode": "PERMISSIVE",
-        "columnNameOfCorruptRecord": CORRUPT,
-        "allowSingleQuotes": "true",
-        "timestampFormat": "yyyy-MM-dd HH:mm:ss",
-        "timeZone": "UTC",
-    }
-    parsed = files.withColumn("_card", F.from_json(F.col(text_column), schema, options))
+    parsed = files.withColumn(
+        "_card", F.from_json(F.col(text_column), _card_schema_with_corrupt(), OBJECT_TEXT_OPTIONS)
+    )
     corrupt = F.col(f"_card.{CORRUPT}").isNotNull() | F.col("_card").isNull()
     fields = [F.when(~corrupt, F.col(f"_card.{f.name}")).alias(f.name) for f in schemas.CARD_FIELDS.fields]
     return parsed.select("file_path", *fields, corrupt.alias("corrupt"))

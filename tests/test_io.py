@@ -106,3 +106,21 @@ def test_partitioned_main_table_reads_back(spark, sf001):
     back = card_jobs.card_partitioned_write(spark, sf001)
     main = card_jobs.card_main_table(spark, sf001).withColumn("price_range", F.lit(None))
     assert back.count() == main.count()
+
+
+def test_scan_json_cards_reads_single_quoted_files(spark, tmp_path):
+    # Made-up landed files for the test: one clean, one holding None, one cut off.
+    folder = tmp_path / "scrapped_data" / "2023-03-01-00-00-00" / "2020" / "price_10000-19999"
+    folder.mkdir(parents=True)
+    (folder / "a.json").write_text(
+        "{'card_id': 'S1', 'title': '2020 A', 'json': {'x': 1},\n 'gallery': ['g'], "
+        "'options': [{'category': 'c', 'items': ['i']}], 'scrap_date': '2023-03-01 10:00:00'}", encoding="utf-8")
+    (folder / "b.json").write_text("{'card_id': None, 'title': 'x'}", encoding="utf-8")
+    (folder / "c.json").write_text("{'card_id': 'S3', 'title': 'cut", encoding="utf-8")
+    got = {r.file_path.rsplit("/", 1)[-1]: r for r in
+           card_source.scan_json_cards(spark, str(tmp_path / "scrapped_data" / "*" / "*" / "*" / "*.json")).collect()}
+    assert sorted(got) == ["a.json", "b.json", "c.json"]
+    a = got["a.json"]
+    assert (a.card_id, a.title, a.gallery, a.corrupt) == ("S1", "2020 A", ["g"], False)
+    assert a.scrap_date == dt.datetime(2023, 3, 1, 10) and a.url is None
+    assert got["b.json"].corrupt and got["c.json"].corrupt and got["b.json"].title is None
