@@ -251,3 +251,24 @@ def landing_late_files(cards: DataFrame, max_hours: int = 24) -> DataFrame:
         & (F.col("run_time") > F.col("scrap_date") + F.make_dt_interval(hours=F.lit(max_hours)))
     )
     return late.withColumn("lag_hours", F.timestamp_diff("HOUR", "scrap_date", "run_time").cast("bigint"))
+
+
+def weekly_make_prices(valid: DataFrame) -> DataFrame:
+    """Asking prices per make and UTC week (Monday start) of the scrape.
+
+    Weeks come from 7-day event-time windows aligned to Mondays, so the
+    result does not depend on the session time zone.
+    """
+    week = F.window("scrap_date", "7 days", startTime="4 days")
+    make = F.substring_index(F.col("vehicle"), " ", 1)
+    return (
+        valid.where(F.col("scrap_date").isNotNull())
+        .groupBy(week.start.alias("week_start"), make.alias("make"))
+        .agg(
+            F.count(F.lit(1)).alias("cards"),
+            F.count_distinct("url").alias("listings"),
+            F.min("price_usd").alias("min_price"),
+            F.max("price_usd").alias("max_price"),
+            F.avg(F.col("price_usd").cast("double")).alias("avg_price"),
+        )
+    )

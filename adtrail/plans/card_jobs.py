@@ -230,6 +230,11 @@ def observation_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.observation_changes(card_source.read_card_records(spark, tables_dir))
 
 
+def weekly_make_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per make and week: valid cards, listings and asking-price range and mean."""
+    return analytics.weekly_make_prices(valid_tokenized(spark, tables_dir))
+
+
 def landing_late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.landing_late_files(card_source.read_card_records(spark, tables_dir))
 
