@@ -86,7 +86,7 @@ def _us_listing(root: dom.Element) -> dict:
     if basics_dl is not None:
         for dt_el, dd_el in zip(dom.select(basics_dl, "dt"), dom.select(basics_dl, "dd")):
             nodes = dd_el.stripped_nodes()
-            specs.append({"key": dt_el.text(), "value": nodes[0] if nodes else None})
+            specs.append({"key": dt_el.text().strip(), "value": nodes[0] if nodes else None})
     groups = []
     features = dom.first(root, "section.sds-page-section.features-section")
     features_dl = dom.first(features, "dl.fancy-description-list")

@@ -192,3 +192,23 @@ def test_listing_links_and_slugs(spark, pages_dir):
     assert slugs["https://cars.avtoplac.example/a/b/77"].card_id == "77"
     q = slugs["https://www.autolot.example/vehicledetail/104/?x=1"]
     assert q.has_query and q.slug == "https---www-autolot-example-vehicledetail-104-"
+
+
+def test_classify_outcomes(spark, pages_dir, tmp_path):
+    from adtrail import schemas
+    from adtrail.operators import registry
+
+    site = "https://www.autolot.example"
+    ads = spark.createDataFrame(
+        [(1, site, "/vehicledetail/100/", 1, 1, T0, None, 0, None),
+         (2, site, "/vehicledetail/101/", 1, 1, T0, None, 0, None),
+         (3, site, "/vehicledetail/102/", 1, 1, T0, None, 0, None),
+         (4, site, "/vehicledetail/103/", 1, 1, T0, None, 0, None),
+         (5, site, "/vehicledetail/104/?x=1", 1, 1, T0, None, 0, None),
+         (6, site, "/vehicledetail/999/", 1, 1, T0, None, 0, None)],
+        schemas.REGISTRY_ADS,
+    )
+    ads.write.parquet(pages_dir + "/ads.parquet")
+    got = {r.ads_id: r.ad_status for r in page_jobs.classify_scrape_outcomes(spark, pages_dir).collect()}
+    assert got == {1: 2, 2: -1, 3: 1, 4: 1, 5: 1}
+    assert registry.DELISTED == 1

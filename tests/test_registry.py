@@ -145,3 +145,13 @@ def test_archive_merge_twice_changes_nothing(spark, sf001):
     twice = registry.archive_latest_status(once, archive)
     assert sorted(map(repr, once.collect())) == sorted(map(repr, twice.collect()))
     assert once.count() == once.select("ads_id").distinct().count()
+
+
+def test_record_ad_groups_one_per_nonempty_page(spark, sf001):
+    results = card_source.read_table(spark, sf001, "search_results")
+    groups = card_source.read_table(spark, sf001, "ad_groups")
+    new = registry_jobs.record_ad_groups(spark, sf001).collect()
+    pages = results.where("http_status = 200 and size(links) > 0").count()
+    top = groups.agg(F.max("ad_group_id")).first()[0]
+    assert len(new) == pages and len({r.ad_group_id for r in new}) == pages
+    assert all(r.ad_group_id > top and r.page_size == 100 for r in new)
