@@ -124,7 +124,8 @@ def warehouse_rows(spark: SparkSession, target: str, fmt: str = "parquet") -> Da
     """Warehouse rows keeping one load of each batch (the greatest load id)."""
     rows = sinks.read_table(spark, target, fmt=fmt)
     keep = rows.groupBy("batch_id").agg(F.max("load_id").alias("load_id"))
-    return rows.join(F.broadcast(keep), ["batch_id", "load_id"]).drop("load_id")
+    # One row per batch ever loaded: left to the planner, not forced to broadcast.
+    return rows.join(keep, ["batch_id", "load_id"]).drop("load_id")
 
 
 def start_card_stream(
