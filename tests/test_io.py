@@ -124,3 +124,13 @@ def test_scan_json_cards_reads_single_quoted_files(spark, tmp_path):
     assert (a.card_id, a.title, a.gallery, a.corrupt) == ("S1", "2020 A", ["g"], False)
     assert a.scrap_date == dt.datetime(2023, 3, 1, 10) and a.url is None
     assert got["b.json"].corrupt and got["c.json"].corrupt and got["b.json"].title is None
+
+
+def test_partitioned_overwrite_replaces_only_written_folders(spark, tmp_path):
+    df = spark.createDataFrame([(2020, "a", 1), (2021, "b", 2)], "year int, band string, v int")
+    path = str(tmp_path / "parts")
+    sinks.write_table(df, path, partition_by=["year", "band"])
+    sinks.write_table(spark.createDataFrame([(2021, "b", 3)], "year int, band string, v int"), path,
+                      partition_by=["year", "band"])
+    back = sorted(tuple(r) for r in sinks.read_table(spark, path).select("year", "band", "v").collect())
+    assert back == [(2020, "a", 1), (2021, "b", 3)]
