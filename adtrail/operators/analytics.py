@@ -3,8 +3,9 @@ duplicates and conflicts.
 
 Aggregations rely on Spark's partial (map-side) aggregation, so a hot key such
 as a stock number shared by a dealer group is combined inside each task before
-the shuffle.  Per-listing windows partition by ``url``; a listing is observed a
-bounded number of times (one scrape a day at most).
+the shuffle.  Consecutive observations of a listing come from a
+range-partitioned ordered scan (``operators.sequence``), so even a listing with
+a large share of all rows is spread over several tasks.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from adtrail import schemas
 from adtrail.functions import tokenize
+from adtrail.operators import sequence
 
 # Fields compared between consecutive observations, in report order.
 CHANGE_FIELDS = [
@@ -63,15 +65,17 @@ def latest_observation(valid: DataFrame, extra: list[str] | None = None) -> Data
     )
 
 
-def _listing_order() -> Window:
-    return Window.partitionBy("url").orderBy("scrap_date", "input_file_name")
-
-
 def price_change_events(valid: DataFrame) -> DataFrame:
-    """Every change of price between consecutive distinct valid observations."""
-    rows = distinct_observations(valid.where(F.col("url").isNotNull()))
-    prev = F.lag("price_usd").over(_listing_order())
-    paired = rows.select("url", "scrap_date", "price_usd", prev.alias("prev_price"))
+    """Every change of price between consecutive distinct valid observations.
+
+    Consecutive rows come from a range-partitioned ordered scan, so a listing
+    with very many observations is split over several tasks.
+    """
+    rows = distinct_observations(valid.where(F.col("url").isNotNull())).select(
+        "url", "scrap_date", "input_file_name", "price_usd"
+    )
+    paired = sequence.previous_row(rows, "url", ["scrap_date", "input_file_name"], ["price_usd"])
+    paired = paired.withColumn("prev_price", F.col("_prev.price_usd"))
     changed = paired.where(F.col("prev_price").isNotNull() & (F.col("price_usd") != F.col("prev_price")))
     change = (F.col("price_usd") - F.col("prev_price")).cast("decimal(11,0)")
     return changed.select(
@@ -86,20 +90,16 @@ def price_change_events(valid: DataFrame) -> DataFrame:
 
 def observation_changes(cards: DataFrame) -> DataFrame:
     """Which raw fields changed between consecutive observations of a listing."""
-    rows = cards.where(F.col("url").isNotNull()).dropDuplicates(schemas.CARD_RECORD_COLUMNS)
-    w = Window.partitionBy("url").orderBy("scrap_date", "file_path")
-    lagged = rows.select(
-        "url",
-        "scrap_date",
-        F.lag("scrap_date").over(w).alias("prev_scrap_date"),
-        F.row_number().over(w).alias("n"),
-        *[F.col(c) for c in CHANGE_FIELDS],
-        *[F.lag(c).over(w).alias(f"prev_{c}") for c in CHANGE_FIELDS],
+    rows = cards.where(F.col("url").isNotNull()).dropDuplicates(schemas.CARD_RECORD_COLUMNS).select(
+        "url", "scrap_date", "file_path", *CHANGE_FIELDS
     )
+    paired = sequence.previous_row(rows, "url", ["scrap_date", "file_path"], ["scrap_date"] + CHANGE_FIELDS)
     changed = F.array_compact(
-        F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"prev_{c}")), F.lit(c)) for c in CHANGE_FIELDS])
+        F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_prev.{c}")), F.lit(c)) for c in CHANGE_FIELDS])
+    )
+    return paired.where(F.col("_prev").isNotNull()).select(
+        "url", "scrap_date", F.col("_prev.scrap_date").alias("prev_scrap_date"), changed.alias("changed")
     )
-    return lagged.where(F.col("n") > 1).select("url", "scrap_date", "prev_scrap_date", changed.alias("changed"))
 
 
 def price_band_summary(valid: DataFrame) -> DataFrame:
