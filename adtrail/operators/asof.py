@@ -1,9 +1,10 @@
 """As-of lookup: for each probe row, the latest fact at or before its time.
 
-Implemented as one union and one window (partitioned by the key, ordered by
-time) instead of a join that pairs every probe with every fact of its key:
-the work is linear in the rows of a key, and the window spills when a key is
-large.
+Facts and probes are unioned and scanned in (key, time) order instead of
+joined (a join would pair every probe with every fact of its key).  The scan
+is range-partitioned (``operators.sequence``), so a key with a large share of
+rows is split over several tasks; a task that starts inside a key takes the
+key's last fact from the tasks before it through a small per-task table.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adtrail.operators import sequence
+
 
 def asof_latest(
     probes: DataFrame,
@@ -45,14 +48,27 @@ def asof_latest(
         F.lit(None).cast(value_type(facts, fact_time, fact_values)).alias("_fact"),
         *[F.col(c) for c in probe_cols],
     )
-    w = (
-        Window.partitionBy("_key")
-        .orderBy("_time", "_kind", "_tie")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
     both = f.unionByName(p)
-    keyed = both.where(F.col("_key").isNotNull()).withColumn("_seen", F.last("_fact", ignorenulls=True).over(w))
-    matched = keyed.where(F.col("_kind") == 1).select(*probe_cols, "_seen")
+    keyed = both.where(F.col("_key").isNotNull())
+    seq = sequence.range_sequence(keyed, "_key", ["_time", "_kind", "_tie"])
+    in_task = (
+        Window.partitionBy("_pid", "_key").orderBy("_pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    local = seq.withColumn("_seen", F.last("_fact", ignorenulls=True).over(in_task))
+    # Last fact of each task with its key, carried forward over later tasks.
+    tagged = F.when(F.col("_fact").isNotNull(), F.struct(F.col("_key").alias("k"), F.col("_fact").alias("f")))
+    per_task = seq.groupBy("_pid").agg(F.max_by(tagged, F.when(tagged.isNotNull(), F.col("_pos"))).alias("_last"))
+    carry = per_task.select(
+        "_pid",
+        F.last("_last", ignorenulls=True).over(
+            Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+        ).alias("_carry"),
+    )
+    joined = local.join(F.broadcast(carry), "_pid", "left")
+    carried = F.when(F.col("_carry.k") == F.col("_key"), F.col("_carry.f"))
+    matched = joined.where(F.col("_kind") == 1).select(
+        *probe_cols, F.coalesce(F.col("_seen"), carried).alias("_seen")
+    )
     unkeyed = both.where(F.col("_key").isNull() & (F.col("_kind") == 1)).select(
         *probe_cols, F.col("_fact").alias("_seen")
     )
