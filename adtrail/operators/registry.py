@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtrail import schemas
-from adtrail.operators import ids
+from adtrail.operators import ids, sequence
 
 DEFAULT_AS_OF = dt.datetime(2023, 7, 1, tzinfo=dt.timezone.utc)
 DEFAULT_REFRESH_HOURS = 24
@@ -225,12 +225,22 @@ def archive_latest_status(ads: DataFrame, archive: DataFrame) -> DataFrame:
 
 
 def ad_status_intervals(archive: DataFrame) -> DataFrame:
-    w = Window.partitionBy("ads_id").orderBy("change_status_date", "row_id")
-    valid_to = F.lead("change_status_date").over(w)
-    return archive.select(
+    """Status intervals per ad: each archive row lasts until the ad's next row.
+
+    The next row is found with the range-partitioned scan in reverse time
+    order, so an ad with a very long history is split over several tasks.
+    """
+    rows = archive.select(
+        "row_id", "ads_id", "ad_status", "change_status_process_log_id", "change_status_date",
+        (-F.unix_micros("change_status_date")).alias("_rev_t"), (-F.col("row_id")).alias("_rev_r"),
+    )
+    paired = sequence.previous_row(rows, "ads_id", ["_rev_t", "_rev_r"], ["change_status_date"])
+    valid_to = F.col("_prev.change_status_date")
+    return paired.select(
         "row_id", "ads_id", "ad_status", "change_status_process_log_id",
         F.col("change_status_date").alias("valid_from"), valid_to.alias("valid_to"),
-    ).withColumn("is_current", F.col("valid_to").isNull())
+        valid_to.isNull().alias("is_current"),
+    )
 
 
 def listing_lifetimes(ads: DataFrame, archive: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,19 +38,16 @@ def table_paths(root: str) -> dict[str, str]:
     return {name: os.path.join(root, name) for name in names}
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def read_decisions(spark: SparkSession, root: str, exclude_run: str | None = None) -> DataFrame | None:
-    """Decisions recorded by earlier runs (a retried run ignores its own)."""
+    """Decisions recorded by earlier runs (a retried run ignores its own).
+
+    None when no run has recorded any decision yet.
+    """
     path = table_paths(root)[DISPOSITIONS]
-    if not _path_exists(spark, path):
+    try:
+        decided = sinks.read_table(spark, path)
+    except AnalysisException:
         return None
-    decided = sinks.read_table(spark, path)
     if exclude_run is not None:
         decided = decided.where(F.col("load_id") != F.lit(exclude_run))
     return decided

@@ -66,7 +66,7 @@ def ship_package(spark: SparkSession) -> None:
     every executor like any other job dependency.
     """
     sc = spark.sparkContext
-    key = id(sc._jsc)
+    key = id(sc)
     if key in _SHIPPED:
         return
     import zipfile
