@@ -212,3 +212,9 @@ def test_classify_outcomes(spark, pages_dir, tmp_path):
     got = {r.ads_id: r.ad_status for r in page_jobs.classify_scrape_outcomes(spark, pages_dir).collect()}
     assert got == {1: 2, 2: -1, 3: 1, 4: 1, 5: 1}
     assert registry.DELISTED == 1
+
+
+def test_by_site_csv_copy_equals_parsed_cards(spark, pages_dir):
+    written = page_jobs.by_site_crawl(spark, pages_dir)
+    parsed = page_jobs.by_site_tables(page_jobs.by_site_cards(spark, pages_dir))["card"]
+    assert sorted(map(repr, written.collect())) == sorted(map(repr, parsed.collect()))

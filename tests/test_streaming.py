@@ -93,3 +93,24 @@ def test_dedup_and_daily_intake_streams(spark, sf001, tmp_path):
     card_stream.run_to_completion(q, 600)
     days = intake.daily_intake_table(spark, str(tmp_path / "days"))
     assert days.agg(F.sum("cards")).first()[0] == cards.where(F.col("scrap_date").isNotNull()).count()
+
+
+def test_stream_over_landed_json_lines(spark, sf001, tmp_path):
+    from adtrail.operators import landing
+
+    cards = card_source.read_card_records(spark, sf001)
+    root = str(tmp_path / "landed")
+    landing.land_cards_json(cards, root, "r1")
+    out = card_stream.StreamOutputs(str(tmp_path / "out"))
+    stream = card_stream.stream_json_cards(spark, root, fmt="json", max_files=25)
+    q = card_stream.start_card_stream(stream, out, str(tmp_path / "ck"), load_time=card_jobs.DEFAULT_LOAD_TIME,
+                                      available_now=True)
+    card_stream.run_to_completion(q, 600)
+    # Landing normalises special spaces, so compare with the normalised batch job.
+    from adtrail.functions import text
+    from adtrail.operators import tables
+
+    norm = text.normalize_spaces(cards)
+    batch = tables.card_main(tables.valid_cards(tables.tokenize_cards(
+        card_source.add_lineage(norm, "autolot", card_jobs.DEFAULT_LOAD_TIME))))
+    assert main_rows(card_stream.stream_main_table(spark, out)) == main_rows(batch)
