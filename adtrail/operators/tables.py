@@ -30,10 +30,6 @@ def tokenize_cards(cards: DataFrame) -> DataFrame:
     return cards.withColumns(parsed).select(*schemas.TOKENIZED_COLUMNS)
 
 
-def with_validity(tokenized: DataFrame, name: str = "is_valid") -> DataFrame:
-    return tokenized.withColumn(name, quality.is_valid())
-
-
 def valid_cards(tokenized: DataFrame) -> DataFrame:
     """Cards passing the validity rule (repeats kept)."""
     return tokenized.where(quality.is_valid())

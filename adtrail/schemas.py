@@ -81,9 +81,3 @@ REGISTRY_ADS = T.StructType(
 )
 ADS_COLUMNS = [f.name for f in REGISTRY_ADS.fields]
 ARCHIVE_COLUMNS = ["row_id"] + ADS_COLUMNS
-
-AD_GROUP_COLUMNS = [
-    "ad_group_id", "price_min", "page_size", "year", "page_num", "process_log_id", "insert_date",
-]
-
-PROCESS_LOG_COLUMNS = ["process_log_id", "process_desc", "user", "host", "start_date", "end_date"]

@@ -26,8 +26,6 @@ from adtrail.sources import sinks
 
 DEFAULT_MAX_FILES = 100
 DEFAULT_TRIGGER = "10 seconds"
-OUTPUTS = ["card_direct", "card_tokenized", "card_options", "card_info", "card_gallery",
-           "card_price_history", "bad_data", "file_dispositions", "batch_counts"]
 WAREHOUSE_COLUMNS = ["card_id", "vehicle", "year", "price_usd", "VIN", "transmission_type", "engine_vol",
                      "milage", "scrap_date", "source_id", "dl_loaded_date"]
 

@@ -155,3 +155,25 @@ def test_record_ad_groups_one_per_nonempty_page(spark, sf001):
     top = groups.agg(F.max("ad_group_id")).first()[0]
     assert len(new) == pages and len({r.ad_group_id for r in new}) == pages
     assert all(r.ad_group_id > top and r.page_size == 100 for r in new)
+
+
+def test_search_grids_and_urls(spark):
+    assert search.site_grid(spark, "US", 2023).count() == 124 * 51 * 100
+    assert search.site_grid(spark, "BY", 2023).count() == 123 * 50 * 499
+    cell = search.site_grid(spark, "BY", 2023).where("year = 2020 and price_min = 20000 and page_num = 3")
+    url = search.search_urls(cell, "BY").first().url
+    assert url == ("https://cars.avtoplac.example/filter?year[min]=2020&year[max]=2020"
+                   "&price_usd[min]=20000&price_usd[max]=29999&page=3")
+    url = search.search_urls(cell, "US").first().url
+    assert "list_price_max=29999&list_price_min=20000" in url and "page=3" in url and "year_min=2020" in url
+
+
+def test_run_ledger_events_fold_into_one_row(spark, tmp_path):
+    from adtrail.sources import registry_store
+
+    ledger = registry_store.RunLedger(spark, str(tmp_path / "ledger"))
+    ledger.open(7, "finder run", AS_OF)
+    assert ledger.view().first().end_date is None
+    ledger.close(7, "finder run", AS_OF, AS_OF + dt.timedelta(minutes=5))
+    rows = ledger.view().collect()
+    assert len(rows) == 1 and rows[0].end_date == dt.datetime(2023, 7, 1, 0, 5)
