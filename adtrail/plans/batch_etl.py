@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail.operators import quarantine, tables
+from adtrail.session import ensure_parallelism
 from adtrail.sources import cards as card_source
 from adtrail.sources import sinks
 
@@ -85,6 +86,9 @@ def run_batch_etl(
     wanted = tuple(wanted) if wanted else ALL_TABLES
     fresh = quarantine.skip_decided(cards, read_decisions(spark, root, exclude_run=run_id))
     direct = tables.card_direct(card_source.add_lineage(fresh, source_id, load_time))
+    # The raw copy is read five times; a few large input files would leave
+    # most task slots idle, so spread it when the input has fewer partitions.
+    direct = ensure_parallelism(direct)
     raw_path = run_folder(paths["card_direct"], run_id)
     sinks.write_table(direct, raw_path)
     raw = sinks.read_table(spark, raw_path)

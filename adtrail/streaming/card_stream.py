@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from adtrail import schemas
 from adtrail.operators import quarantine, tables
+from adtrail.session import ensure_parallelism
 from adtrail.sources import cards as card_source
 from adtrail.sources import sinks
 
@@ -75,7 +76,7 @@ def process_batch(
     if load_time is None:
         # Use one processing time for the whole batch.
         with_lineage = with_lineage.withColumn("dl_loaded_date", F.lit(dt.datetime.now(dt.timezone.utc)))
-    direct = tables.card_direct(with_lineage)
+    direct = ensure_parallelism(tables.card_direct(with_lineage))
     sinks.write_table(direct, out.batch_folder("card_direct", batch_id))
     raw = sinks.read_table(spark, out.batch_folder("card_direct", batch_id))
     tokenized = tables.tokenize_cards(raw)
