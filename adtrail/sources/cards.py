@@ -21,9 +21,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def read_card_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The card table with the fixed card schema (extra columns are dropped)."""
-    return spark.read.schema(schemas.CARD_RECORD).parquet(table_path(tables_dir, "card_records"))
+def read_card_records(spark: SparkSession, tables_dir: str, spread: bool = True) -> DataFrame:
+    """The card table with the fixed card schema (extra columns are dropped).
+
+    With ``spread``, a table stored in fewer files than there are task slots is
+    spread over all slots first (a no-op for large tables).
+    """
+    cards = spark.read.schema(schemas.CARD_RECORD).parquet(table_path(tables_dir, "card_records"))
+    if spread:
+        from adtrail.session import ensure_parallelism
+
+        cards = ensure_parallelism(cards)
+    return cards
 
 
 def load_time_column(load_time: dt.datetime | str | None) -> Column:
