@@ -15,7 +15,9 @@ def build_session(master: str = "local[*]", app: str = "adtrail", **conf: str) -
     """Build (or reuse) a session with settings that suit these jobs.
 
     AQE stays on so shuffle partition counts and skewed joins are re-planned at
-    run time; the UI is off because batch jobs do not need a web server.
+    run time; stream state lives in RocksDB (off-heap, spills to local disk)
+    rather than on the JVM heap; the UI is off because batch jobs do not need
+    a web server.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -27,6 +29,10 @@ def build_session(master: str = "local[*]", app: str = "adtrail", **conf: str) -
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
