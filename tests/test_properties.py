@@ -68,9 +68,19 @@ def _plan(df) -> str:
 
 
 def test_narrow_tables_do_not_shuffle(spark, sf001):
-    for name in ["card_options_table", "card_info_table", "card_gallery_table", "card_price_history_table",
-                 "rejected_cards", "parse_description", "card_tokenized_intermediate"]:
-        plan = _plan(getattr(card_jobs, name)(spark, sf001))
+    # Read without spreading small inputs, so the plan shows the operators alone.
+    from adtrail.sources import cards as card_source
+
+    raw = card_source.read_card_records(spark, sf001, spread=False)
+    tokenized = tables.tokenize_cards(card_source.add_lineage(raw, "autolot", card_jobs.DEFAULT_LOAD_TIME))
+    valid = tables.valid_cards(tokenized)
+    frames = {
+        "options": tables.card_options(valid), "info": tables.card_info(valid), "gallery": tables.card_gallery(valid),
+        "price_history": tables.card_price_history(valid), "rejected": tables.rejected_cards(tokenized),
+        "main": tables.card_main(valid), "tokenized": tokenized, "direct": tables.card_direct(tokenized),
+    }
+    for name, df in frames.items():
+        plan = _plan(df)
         assert "Exchange" not in plan, name
         assert "Python" not in plan and "ArrowEval" not in plan, name
 

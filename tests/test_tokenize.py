@@ -147,9 +147,9 @@ def test_side_tables(spark):
 
 
 def test_tokenizer_plan_has_no_python_and_no_shuffle(spark, sf001):
-    from adtrail.plans import card_jobs
-
-    plan = card_jobs.card_main_table(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    raw = card_source.read_card_records(spark, sf001, spread=False)
+    main = tables.card_main(tables.valid_cards(tables.tokenize_cards(card_source.add_lineage(raw))))
+    plan = main._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
 
