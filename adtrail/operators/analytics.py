@@ -272,3 +272,27 @@ def weekly_make_prices(valid: DataFrame) -> DataFrame:
             F.avg(F.col("price_usd").cast("double")).alias("avg_price"),
         )
     )
+
+
+def make_price_drops(valid: DataFrame) -> DataFrame:
+    """Per make: listings, listings whose asking price ever dropped, and drop sizes.
+
+    A listing's make is the first word of the vehicle of its latest valid
+    observation; drops come from the consecutive-observation price changes.
+    """
+    latest = latest_observation(valid).select(
+        "url", F.substring_index(F.col("vehicle"), " ", 1).alias("make")
+    )
+    drops = (
+        price_change_events(valid)
+        .where(F.col("change") < 0)
+        .groupBy("url")
+        .agg(F.count(F.lit(1)).alias("drops"), F.sum("pct_change").alias("pct_sum"))
+    )
+    per_url = latest.join(drops, "url", "left")
+    return per_url.groupBy("make").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count_if(F.col("drops").isNotNull()).alias("dropped_listings"),
+        F.coalesce(F.sum("drops"), F.lit(0)).cast("bigint").alias("drops"),
+        (F.sum("pct_sum") / F.sum("drops")).alias("avg_drop_pct"),
+    ).withColumn("drop_share", F.col("dropped_listings").cast("double") / F.col("listings").cast("double"))

@@ -235,6 +235,11 @@ def weekly_make_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.weekly_make_prices(valid_tokenized(spark, tables_dir))
 
 
+def make_price_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per make: how many listings cut their asking price, how often and by how much."""
+    return analytics.make_price_drops(valid_tokenized(spark, tables_dir))
+
+
 def landing_late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.landing_late_files(card_source.read_card_records(spark, tables_dir))
 
