@@ -37,12 +37,14 @@ def landed_cards(
 def tokenized_cards(
     spark: SparkSession, tables_dir: str, source_id: str = SOURCE_ID, load_time: TimeLike = DEFAULT_LOAD_TIME
 ) -> DataFrame:
+    """The wide parsed record of every card record, with lineage."""
     return tables.tokenize_cards(landed_cards(spark, tables_dir, source_id, load_time))
 
 
 def valid_tokenized(
     spark: SparkSession, tables_dir: str, source_id: str = SOURCE_ID, load_time: TimeLike = DEFAULT_LOAD_TIME
 ) -> DataFrame:
+    """Parsed cards that pass the validity rule (repeats kept)."""
     return tables.valid_cards(tokenized_cards(spark, tables_dir, source_id, load_time))
 
 
@@ -111,22 +113,27 @@ def rejected_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def card_main_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main typed table of valid cards."""
     return tables.card_main(valid_tokenized(spark, tables_dir))
 
 
 def card_options_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per option item of each valid card."""
     return tables.card_options(valid_tokenized(spark, tables_dir))
 
 
 def card_info_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listing URL and archive path of each valid card."""
     return tables.card_info(valid_tokenized(spark, tables_dir))
 
 
 def card_gallery_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per gallery image of each valid card, numbered from 0."""
     return tables.card_gallery(valid_tokenized(spark, tables_dir))
 
 
 def card_price_history_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per past price entry of each valid card, as date and price."""
     return tables.card_price_history(valid_tokenized(spark, tables_dir))
 
 
@@ -179,54 +186,67 @@ def latest_card_observation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price changes between consecutive distinct valid observations of a listing."""
     return analytics.price_change_events(valid_tokenized(spark, tables_dir))
 
 
 def price_band_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid cards and their prices per model year and 10,000-dollar band."""
     return analytics.price_band_summary(valid_tokenized(spark, tables_dir))
 
 
 def vehicle_model_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts, mean price and mean mileage of valid cards per vehicle text."""
     return analytics.vehicle_model_stats(valid_tokenized(spark, tables_dir))
 
 
 def approx_distinct_vins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct VINs per model year (HLL sketches)."""
     return analytics.approx_distinct_vins(tokenized_cards(spark, tables_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th-percentile price per body style."""
     return analytics.approx_price_quantiles(valid_tokenized(spark, tables_dir))
 
 
 def top_option_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most common option items of each category among valid cards."""
     return analytics.top_option_items(tables.card_options(valid_tokenized(spark, tables_dir)))
 
 
 def spec_grouping_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid cards by body, drive and transmission type with prefix subtotals."""
     return analytics.spec_grouping_sets(valid_tokenized(spark, tables_dir))
 
 
 def dealer_location_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid cards, listings, dealers and mean price per dealer state."""
     return analytics.dealer_location_stats(valid_tokenized(spark, tables_dir))
 
 
 def exact_duplicate_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of identical landed rows, such as a file read twice."""
     return analytics.exact_duplicate_observations(card_source.read_card_records(spark, tables_dir))
 
 
 def vin_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """VINs seen on more than one listing URL or under more than one title."""
     return analytics.vin_conflicts(card_source.read_card_records(spark, tables_dir))
 
 
 def card_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Card ids shared by several listings, with their share of all rows."""
     return analytics.card_id_collisions(card_source.read_card_records(spark, tables_dir))
 
 
 def gallery_image_reuse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Images shown on more than one listing (stock photos, copied ads)."""
     return analytics.gallery_image_reuse(card_source.read_card_records(spark, tables_dir))
 
 
 def observation_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw fields that changed between consecutive observations of a listing."""
     return analytics.observation_changes(card_source.read_card_records(spark, tables_dir))
 
 
@@ -241,6 +261,7 @@ def make_price_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landing_late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Card files landed in a run folder more than a day after the scrape."""
     return analytics.landing_late_files(card_source.read_card_records(spark, tables_dir))
 
 

@@ -22,6 +22,7 @@ P = extract.P
 
 
 def stored_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored HTTP responses table."""
     return card_source.read_table(spark, tables_dir, "fetched_pages")
 
 
@@ -35,6 +36,7 @@ def parsed_pages(spark: SparkSession, tables_dir: str, kinds: list[str] | None =
 
 
 def _listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listing pages of both sites that have their main block, with parts."""
     parsed = parsed_pages(spark, tables_dir, LISTINGS)
     return parsed.where(
         F.col("kind").isin(pages.US_LISTING, pages.BY_LISTING) & F.coalesce(F.col(f"{P}.has_root"), F.lit(False))
@@ -56,12 +58,14 @@ def extract_listing_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_spec_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spec sheet map and missing required specs of each US listing page."""
     rows = extract.listing_rows(parsed_pages(spark, tables_dir, [pages.US_LISTING]), pages.US_LISTING)
     specs = rows.select("url", "fetched_at", extract.spec_map().alias("specs"))
     return specs.withColumn("missing", extract.missing_specs(F.col("specs")))
 
 
 def resolve_card_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Card id of each US listing page: stock number, else VIN."""
     rows = extract.listing_rows(parsed_pages(spark, tables_dir, [pages.US_LISTING]), pages.US_LISTING)
     card_id, source = extract.card_id_choice(extract.spec_map())
     out = rows.select("url", "fetched_at", card_id.alias("card_id"), source.alias("source"))
@@ -69,6 +73,7 @@ def resolve_card_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compose_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The packed description text of each listing page of both sites."""
     rows = _listings(spark, tables_dir)
     specs = extract.spec_map()
     desc = F.when(
@@ -79,6 +84,7 @@ def compose_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_gallery_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gallery image URLs of each listing page, in page order."""
     rows = _listings(spark, tables_dir)
     return rows.select(
         "url", "fetched_at", F.coalesce(F.col(f"{P}.gallery"), F.array().cast("array<string>")).alias("gallery")
@@ -86,21 +92,25 @@ def extract_gallery_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_option_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Option groups (category and items) of each listing page."""
     rows = _listings(spark, tables_dir)
     return rows.select("url", "fetched_at", extract.us_options().alias("options"))
 
 
 def extract_price_history_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The packed 'date: price | ...' text of each US listing page."""
     rows = extract.listing_rows(parsed_pages(spark, tables_dir, [pages.US_LISTING]), pages.US_LISTING)
     return rows.select("url", "fetched_at", extract.price_history_text().alias("price_history"))
 
 
 def extract_vehicle_history_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The packed 'key: value | ...' text of each US listing page."""
     rows = extract.listing_rows(parsed_pages(spark, tables_dir, [pages.US_LISTING]), pages.US_LISTING)
     return rows.select("url", "fetched_at", extract.vehicle_history_text().alias("vehicle_history"))
 
 
 def extract_badge_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pipe-joined badges, VIN and warranty marker of each listing page."""
     rows = _listings(spark, tables_dir)
     labels = F.when(F.col("kind") == pages.US_LISTING, extract.us_labels(extract.spec_map())).otherwise(
         extract.by_labels()
@@ -109,6 +119,7 @@ def extract_badge_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_text_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Title, prices, comment, location and exchange text of each listing page."""
     rows = _listings(spark, tables_dir)
     us, by = extract.text_fields("US"), extract.text_fields("BY")
     is_us = F.col("kind") == pages.US_LISTING
@@ -118,6 +129,7 @@ def extract_text_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_embedded_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """BY page state (advert, photos, properties) and the US body style."""
     rows = _listings(spark, tables_dir)
     state = extract.embedded_state()
     is_by = F.col("kind") == pages.BY_LISTING
@@ -150,6 +162,7 @@ def similar_ad_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def url_slugs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File-name slug, site card id and query-string flag of each listing URL."""
     pages_df = stored_pages(spark, tables_dir)
     cols = extract.url_slug_columns(F.col("url"))
     out = pages_df.select("url", "fetched_at", *[c.alias(n) for n, c in cols.items()])
@@ -189,6 +202,7 @@ def by_site_tables(cards: DataFrame) -> dict[str, DataFrame]:
 
 
 def by_site_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete BY listing pages as cards, with their URL, gallery and options."""
     return extract.by_cards(parsed_pages(spark, tables_dir, [pages.BY_LISTING]))
 
 
@@ -215,14 +229,17 @@ def by_site_crawl(spark: SparkSession, tables_dir: str, run: str = "2023-07-01-0
 
 
 def by_site_card_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The BY site's id-to-URL table."""
     return by_site_tables(by_site_cards(spark, tables_dir))["card_url"]
 
 
 def by_site_gallery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per gallery image of each BY card, numbered from 1."""
     return by_site_tables(by_site_cards(spark, tables_dir))["card_gallery"]
 
 
 def by_site_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per option item of each BY card, special spaces normalised."""
     return by_site_tables(by_site_cards(spark, tables_dir))["card_options"]
 
 

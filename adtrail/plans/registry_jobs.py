@@ -27,6 +27,7 @@ REFRESH_HOURS = registry.DEFAULT_REFRESH_HOURS
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One input table of the registry folder."""
     return card_source.read_table(spark, tables_dir, name)
 
 
@@ -39,6 +40,7 @@ def due_ads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_priority_ads(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k due ads to scrape first: new ads, then the stalest parsed ones."""
     return registry.top_priority_ads(_t(spark, tables_dir, "ads"), k, AS_OF, REFRESH_HOURS)
 
 
@@ -49,16 +51,19 @@ def draw_start_group(spark: SparkSession, groups: DataFrame, seed: int) -> int:
 
 
 def sample_due_ads(spark: SparkSession, tables_dir: str, k: int = 10, seed: int = 7) -> DataFrame:
+    """From a seeded random start group: a block of due ads, then the k best."""
     groups = _t(spark, tables_dir, "ad_groups")
     start = draw_start_group(spark, groups, seed)
     return registry.sample_due_ads(_t(spark, tables_dir, "ads"), start, k, AS_OF, REFRESH_HOURS)
 
 
 def work_remaining(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether any registered ad is due."""
     return registry.work_remaining(_t(spark, tables_dir, "ads"), AS_OF, REFRESH_HOURS)
 
 
 def due_ads_age_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Due ads counted by status and age since the last status change."""
     return registry.due_ads_age_buckets(due_ads(spark, tables_dir))
 
 
@@ -66,14 +71,17 @@ def due_ads_age_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def retire_ads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ads without a delisted or bad-data outcome."""
     return registry.retire_ads(_t(spark, tables_dir, "ads"), _t(spark, tables_dir, "scrape_outcomes"))
 
 
 def refresh_ads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ads with their latest parsed outcome applied (status 2, run, time)."""
     return registry.refresh_ads(_t(spark, tables_dir, "ads"), _t(spark, tables_dir, "scrape_outcomes"))
 
 
 def archive_ads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One archive row per outcome of a registered ad, with fresh row ids."""
     return registry.archive_rows(
         _t(spark, tables_dir, "ads"), _t(spark, tables_dir, "scrape_outcomes"), _t(spark, tables_dir, "ads_archive")
     )
@@ -139,28 +147,34 @@ def archive_latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ad_status_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status intervals per ad from its archive rows."""
     return registry.ad_status_intervals(_t(spark, tables_dir, "ads_archive"))
 
 
 def listing_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ad ever registered: first registration, last change, attempts, retired."""
     return registry.listing_lifetimes(_t(spark, tables_dir, "ads"), _t(spark, tables_dir, "ads_archive"))
 
 
 def new_ads_per_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ads registered by each finder run, live and retired."""
     return registry.new_ads_per_run(
         _t(spark, tables_dir, "ads"), _t(spark, tables_dir, "ads_archive"), _t(spark, tables_dir, "process_log")
     )
 
 
 def scrape_outcomes_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each scraper run's attempts and outcomes, with repeats and run state."""
     return registry.scrape_outcomes_by_run(_t(spark, tables_dir, "scrape_outcomes"), _t(spark, tables_dir, "process_log"))
 
 
 def run_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each run with its kind, timing, duration and state."""
     return registry.run_ledger(_t(spark, tables_dir, "process_log"))
 
 
 def registry_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Broken references and duplicate URLs in the registry tables."""
     return registry.registry_integrity_check(
         _t(spark, tables_dir, "ads"), _t(spark, tables_dir, "ads_archive"),
         _t(spark, tables_dir, "ad_groups"), _t(spark, tables_dir, "process_log"),
@@ -215,23 +229,28 @@ def price_at_attempt(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prune_search_grid(spark: SparkSession, tables_dir: str, max_year: int = 2023) -> DataFrame:
+    """State of every US search-grid cell from the fetched results pages."""
     grid = search.search_grid(spark, max_year=max_year)
     return search.prune_search_grid(grid, _t(spark, tables_dir, "search_results"))
 
 
 def search_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total cells, cells left and percent done of the search grid."""
     return search.search_progress(prune_search_grid(spark, tables_dir))
 
 
 def crawl_coverage_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Done, skipped and pending grid cells per model year."""
     return search.crawl_coverage_by_year(prune_search_grid(spark, tables_dir))
 
 
 def record_ad_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New ad groups, one per non-empty results page."""
     return search.record_ad_groups(_t(spark, tables_dir, "search_results"), _t(spark, tables_dir, "ad_groups"))
 
 
 def register_new_ads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listing URLs from results pages not yet in the registry, as new ads."""
     return search.register_new_ads(
         _t(spark, tables_dir, "search_results"), _t(spark, tables_dir, "ads"), _t(spark, tables_dir, "ads_archive")
     )

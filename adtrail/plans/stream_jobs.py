@@ -54,11 +54,13 @@ def card_stream_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted and rejected cards of each micro-batch of the card stream."""
     out = run_card_stream(spark, card_files_glob(tables_dir), work_path(spark, "card_stream"))
     return card_stream.stream_batch_counts(spark, out)
 
 
 def stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive or bad-data decision per file over the whole card stream."""
     out = run_card_stream(spark, card_files_glob(tables_dir), work_path(spark, "card_stream"))
     return card_stream.stream_dispositions(spark, out)
 
@@ -88,6 +90,7 @@ def copy_table(spark: SparkSession, source: str, fmt: str = "parquet") -> str:
 
 
 def stream_daily_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cards and valid cards per UTC day of scrape, from an event-time stream."""
     root = work_path(spark, "daily_intake")
     stream = card_stream.stream_json_cards(spark, card_files_glob(tables_dir))
     query = intake.start_daily_intake(stream, os.path.join(root, "updates"), os.path.join(root, "checkpoint"))
@@ -96,6 +99,7 @@ def stream_daily_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_dedup_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct landed rows from a stream that drops repeats of seen rows."""
     root = work_path(spark, "dedup")
     stream = card_stream.stream_json_cards(spark, card_files_glob(tables_dir))
     query = intake.start_dedup(stream, os.path.join(root, "rows"), os.path.join(root, "checkpoint"))
