@@ -284,8 +284,10 @@ def run_finder(
 ) -> dict[str, str]:
     """The finder job over already fetched results pages.
 
-    Pages already recorded as groups are skipped, so a rerun on the same
-    results adds no group and no ad.
+    Pages already recorded as groups get no second group, and URLs already in
+    ``ads`` are not registered again, so a rerun on the same results adds
+    nothing.  Every new ad is linked to the group of the page it was first
+    found on.
     """
     if run_id is None:
         run_id = next_run_id(process_log)
@@ -299,13 +301,18 @@ def run_finder(
     groups_path = os.path.join(root, "ad_groups", f"run={run_id}")
     sinks.write_table(new_groups, groups_path)
     new_groups = sinks.read_table(spark, groups_path)
-    new_ads = search.register_new_ads(fresh_pages, ads, archive)
-    page_group = new_groups.groupBy(*[c for c in page_key if c != "process_log_id"], "process_log_id",
-                                    F.col("insert_date")).agg(F.min("ad_group_id").alias("ad_group_id"))
-    linked = new_ads.join(
-        page_group.withColumnRenamed("process_log_id", "insert_process_log_id"),
-        ["year", "price_min", "page_num", "insert_process_log_id", "insert_date"],
-        "left",
+    # Registration looks at every fetched page (it is idempotent against ads);
+    # each new ad links to its page's group, recorded now or in an earlier run.
+    new_ads = search.register_new_ads(results, ads, archive)
+    page_groups = (
+        groups.select(*page_key, "insert_date", "ad_group_id")
+        .unionByName(new_groups.select(*page_key, "insert_date", "ad_group_id"))
+        .groupBy(*page_key, "insert_date")
+        .agg(F.min("ad_group_id").alias("ad_group_id"))
+        .withColumnRenamed("process_log_id", "insert_process_log_id")
+    )
+    linked = new_ads.drop("ad_group_id").join(
+        page_groups, ["year", "price_min", "page_num", "insert_process_log_id", "insert_date"], "left"
     ).select(*schemas.ADS_COLUMNS)
     snapshot = ads.select(*schemas.ADS_COLUMNS).unionByName(linked)
     snapshot_path = os.path.join(root, "ads", f"version={run_id}")

@@ -123,6 +123,9 @@ def test_finder_rerun_adds_nothing_and_scraper_retry_is_stable(spark, sf001, tmp
     first = registry_jobs.run_finder(spark, t("search_results"), t("ads"), t("ad_groups"), t("ads_archive"),
                                      t("process_log"), str(tmp_path / "finder"))
     snap = spark.read.parquet(first["ads"])
+    new = search.register_new_ads(t("search_results"), t("ads"), t("ads_archive"))
+    assert snap.count() == t("ads").count() + new.count()
+    assert snap.where("ad_group_id is null").count() == 0
     groups = t("ad_groups").unionByName(spark.read.parquet(first["ad_groups"]))
     second = registry_jobs.run_finder(spark, t("search_results"), snap, groups, t("ads_archive"), t("process_log"),
                                       str(tmp_path / "finder2"))
