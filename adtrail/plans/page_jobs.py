@@ -228,6 +228,22 @@ def by_site_crawl(spark: SparkSession, tables_dir: str, run: str = "2023-07-01-0
     return sinks.read_csv_table(spark, os.path.join(root, "card", f"run={run}"), card.schema)
 
 
+def whole_number(text) -> F.Column:
+    """Digits of a price text ('156 071 р.', '≈ 52 000 $') as a number; NULL if none."""
+    digits = F.regexp_replace(text, "[^0-9]", "")
+    return F.when(digits != F.lit(""), digits.try_cast("bigint"))
+
+
+def by_site_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """BY listings with their primary (roubles) and secondary (dollars) prices as numbers."""
+    cards = by_site_cards(spark, tables_dir)
+    return cards.select(
+        "card_id", F.col("_url").alias("url"), "scrap_date",
+        whole_number(F.col("price_primary")).alias("price_byn"),
+        whole_number(F.col("price_secondary")).alias("price_usd"),
+    )
+
+
 def by_site_card_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The BY site's id-to-URL table."""
     return by_site_tables(by_site_cards(spark, tables_dir))["card_url"]

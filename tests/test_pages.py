@@ -218,3 +218,8 @@ def test_by_site_csv_copy_equals_parsed_cards(spark, pages_dir):
     written = page_jobs.by_site_crawl(spark, pages_dir)
     parsed = page_jobs.by_site_tables(page_jobs.by_site_cards(spark, pages_dir))["card"]
     assert sorted(map(repr, written.collect())) == sorted(map(repr, parsed.collect()))
+
+
+def test_by_site_prices(spark, pages_dir):
+    got = {r.card_id: (r.price_byn, r.price_usd) for r in page_jobs.by_site_prices(spark, pages_dir).collect()}
+    assert got["77"] == (156071, 52000)
