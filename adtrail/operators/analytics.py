@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtrail import schemas
-from adtrail.functions import tokenize
+from adtrail.functions import timing, tokenize
 from adtrail.operators import sequence
 
 # Fields compared between consecutive observations, in report order.
@@ -250,7 +250,7 @@ def landing_late_files(cards: DataFrame, max_hours: int = 24) -> DataFrame:
         F.col("run_time").isNotNull()
         & (F.col("run_time") > F.col("scrap_date") + F.make_dt_interval(hours=F.lit(max_hours)))
     )
-    return late.withColumn("lag_hours", F.timestamp_diff("HOUR", "scrap_date", "run_time").cast("bigint"))
+    return late.withColumn("lag_hours", timing.whole_hours(F.col("scrap_date"), F.col("run_time")))
 
 
 def weekly_make_prices(valid: DataFrame) -> DataFrame:

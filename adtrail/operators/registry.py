@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtrail import schemas
+from adtrail.functions import timing
 from adtrail.operators import ids, sequence
 
 DEFAULT_AS_OF = dt.datetime(2023, 7, 1, tzinfo=dt.timezone.utc)
@@ -33,7 +34,7 @@ def _instant(value: dt.datetime | str) -> Column:
 
 def age_hours(as_of: dt.datetime | str) -> Column:
     """Whole hours (truncated) from the last status change to ``as_of``."""
-    return F.timestamp_diff("HOUR", F.col("change_status_date"), _instant(as_of)).cast("bigint")
+    return timing.whole_hours(F.col("change_status_date"), _instant(as_of))
 
 
 def is_due(as_of: dt.datetime | str, refresh_hours: int) -> Column:
@@ -268,7 +269,7 @@ def listing_lifetimes(ads: DataFrame, archive: DataFrame) -> DataFrame:
         "ads_id", "inserted", "last_change", "attempts",
         (~F.col("is_live")).alias("retired"),
         F.when(F.col("is_live"), F.col("live_status")).otherwise(F.col("hist.s")).cast("int").alias("final_status"),
-        F.timestamp_diff("HOUR", F.col("inserted"), F.col("last_change")).cast("bigint").alias("lifetime_hours"),
+        timing.whole_hours(F.col("inserted"), F.col("last_change")).alias("lifetime_hours"),
     )
 
 
@@ -318,7 +319,7 @@ def run_ledger(process_log: DataFrame) -> DataFrame:
     return process_log.select(
         "process_log_id", kind.alias("kind"), "user", "host", "start_date", "end_date",
         F.when(crashed, "crashed").otherwise("finished").alias("state"),
-        F.when(~crashed, F.timestamp_diff("SECOND", F.col("start_date"), F.col("end_date")))
+        F.when(~crashed, timing.whole_seconds(F.col("start_date"), F.col("end_date")))
         .cast("bigint").alias("duration_seconds"),
     )
 

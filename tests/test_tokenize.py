@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
 
 from adtrail import schemas
 from adtrail.functions import quality, tokenize
@@ -177,3 +178,21 @@ def test_special_spaces_normalised_everywhere(spark):
     assert r.title == "2020 A B" and r.options[0].category == "X " and r.options[0]["items"] == ["a b", None]
     assert r.gallery == ["p q"] and r.comment == "\t　keep"
     assert once.collect() == text.normalize_spaces(once).collect()
+
+
+def test_elapsed_hours_ignore_daylight_saving(spark):
+    from adtrail.functions import timing
+
+    df = spark.createDataFrame(
+        [(dt.datetime(2023, 3, 11, 12, tzinfo=UTC), dt.datetime(2023, 3, 12, 12, tzinfo=UTC)),
+         (dt.datetime(2023, 3, 12, 12, tzinfo=UTC), dt.datetime(2023, 3, 11, 12, 30, tzinfo=UTC))],
+        "a timestamp, b timestamp",
+    )
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [tuple(r) for r in df.select(timing.whole_hours(F.col("a"), F.col("b")),
+                                          timing.whole_seconds(F.col("a"), F.col("b"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [(24, 86400), (-23, -84600)]
