@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -63,29 +65,37 @@ def work_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-_SHIPPED: set[int] = set()
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the checkpoint root and read it back.
+
+    This cuts the lineage and computes the rows once.  Unlike a cached frame
+    the files outlive a lost executor, and their size lets Spark choose a join
+    strategy by its own limits.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (once per context).
+    """Make this package importable by Python workers (once per application).
 
     The package is zipped and handed to ``addPyFile``, which distributes it to
     every executor like any other job dependency.
     """
     sc = spark.sparkContext
-    key = id(sc)
-    if key in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
-    import zipfile
-    from pathlib import Path
-
     package = Path(__file__).resolve().parent
     target = Path(tempfile.mkdtemp(prefix="adtrail-pkg-")) / "adtrail.zip"
     with zipfile.ZipFile(target, "w") as zf:
         for path in package.rglob("*.py"):
             zf.write(path, path.relative_to(package.parent).as_posix())
     sc.addPyFile(str(target))
-    _SHIPPED.add(key)
+    _SHIPPED.add(sc.applicationId)
 
 
 def ensure_parallelism(df, min_partitions: int | None = None):
