@@ -199,14 +199,15 @@ def count_filter(texts: DataFrame, tokens: int) -> CountFilter:
 
 def model_score(filter_: CountFilter, keys: list[np.ndarray], tokens: int, distinct: int) -> list[float]:
     """log10 probability of each text given as token keys: bigrams mixed with smoothed unigrams."""
-    lengths = [len(own) - 1 for own in keys]
-    word = np.concatenate([own[1:] for own in keys])
-    before = np.concatenate([own[:-1] for own in keys])
-    pair = np.concatenate([bigram_keys(own) for own in keys])
-    word_level, before_level = filter_.levels(word), filter_.levels(before)
+    lengths = np.array([len(own) - 1 for own in keys])
+    ends = np.cumsum(lengths + 1)
+    # Words repeat, so each distinct one is looked up once.
+    distinct_keys, place = np.unique(np.concatenate(keys), return_inverse=True)
+    levels = filter_.levels(distinct_keys)[place]
+    word_level, before_level = np.delete(levels, ends - lengths - 1), np.delete(levels, ends - 1)
     seen = before_level > 0
-    pair_level = np.zeros(len(pair), dtype=np.int64)
-    pair_level[seen] = filter_.levels(pair[seen])
+    pair_level = np.zeros(len(seen), dtype=np.int64)
+    pair_level[seen] = filter_.levels(np.concatenate([bigram_keys(own) for own in keys])[seen])
     # A level stands for counts from 2^(level-1) up to twice that; pairs take the lower end and
     # their first word the upper, so the pairs' shares never sum to more than 1.
     count = lambda level: np.where(level > 0, 2.0 ** (level - 1), 0.0)
