@@ -10,6 +10,7 @@ element is all its text nodes concatenated.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 from html.parser import HTMLParser
 
 VOID_TAGS = {
@@ -84,18 +85,20 @@ class _TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("#root", {}, None)
         self.stack = [self.root]
+        self.after_comment = False
 
     def _close_implied(self, tag):
         closes, stops = IMPLIED_END.get(tag, (set(), set()))
         if tag in BLOCK_TAGS:
             closes, stops = {"p"}, {"div", "section", "td", "th", "li", "dd", "body"}
+        cut = len(self.stack)
         for i in range(len(self.stack) - 1, 0, -1):
             name = self.stack[i].tag
-            if name in closes:
-                del self.stack[i:]
-                return
             if name in stops:
-                return
+                break
+            if name in closes:
+                cut = i  # go on: a new row also ends the row around an open cell
+        del self.stack[cut:]
 
     def handle_starttag(self, tag, attrs):
         self._close_implied(tag)
@@ -115,7 +118,15 @@ class _TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data):
-        self.stack[-1].children.append(data)
+        siblings = self.stack[-1].children
+        if siblings and isinstance(siblings[-1], str) and not self.after_comment:
+            siblings[-1] += data  # the parser hands over text in parts when it holds a "<"
+        else:
+            siblings.append(data)
+        self.after_comment = False
+
+    def handle_comment(self, data):
+        self.after_comment = True
 
 
 def parse(html: str) -> Element:
@@ -128,6 +139,7 @@ def parse(html: str) -> Element:
 _STEP = re.compile(r"^([a-zA-Z0-9_-]*)((?:[.#][A-Za-z0-9_-]+)*)$")
 
 
+@lru_cache(maxsize=256)
 def _compile(selector: str) -> list[tuple[str, tuple[str | None, list[str], str | None]]]:
     """'div.a > span.b c' -> [(' ', step), ('>', step), (' ', step)]."""
     tokens = selector.replace(">", " > ").split()
@@ -185,5 +197,8 @@ def _document_order(scope: Element, found: list[Element]) -> list[Element]:
 
 
 def first(scope: Element | None, selector: str) -> Element | None:
+    steps = _compile(selector)
+    if scope is not None and len(steps) == 1 and steps[0][0] == " ":
+        return next((el for el in scope.descendants() if _matches(el, steps[0][1])), None)
     hits = select(scope, selector)
     return hits[0] if hits else None

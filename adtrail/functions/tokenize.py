@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 EN_DASH = "–"
 
 # '$' then 1-10 digits with a comma between every group of three.
-PRICE_PATTERN = r"^\$([0-9]{1,3}(,[0-9]{3}){0,2}|[0-9](,[0-9]{3}){3})$"
+PRICE_PATTERN = r"^\$([0-9]{1,3}(,[0-9]{3}){0,2}|[0-9](,[0-9]{3}){3})\z"
 
 # Ordered transmission classes: the first substring hit wins.
 TRANSMISSION_CLASSES = [
@@ -110,7 +110,7 @@ def fuel_name(part: Column) -> Column:
 
 def fuel_economy(part: Column) -> Column:
     """Content of the final parenthesised text of the fuel part, else ''."""
-    return F.coalesce(F.regexp_extract(part, r"\(([^(]*)\)$", 1), F.lit(""))
+    return F.coalesce(F.regexp_extract(part, r"\(([^(]*)\)\z", 1), F.lit(""))
 
 
 def mileage_digits(part: Column) -> Column:

@@ -84,14 +84,22 @@ def price_change_events(valid: DataFrame) -> DataFrame:
         "prev_price",
         F.col("price_usd").alias("price"),
         change.alias("change"),
-        (change.cast("double") / F.col("prev_price").cast("double") * F.lit(100.0)).alias("pct_change"),
+        (F.try_divide(change.cast("double"), F.col("prev_price").cast("double")) * F.lit(100.0)).alias("pct_change"),
     )
 
 
 def observation_changes(cards: DataFrame) -> DataFrame:
     """Which raw fields changed between consecutive observations of a listing."""
-    rows = cards.where(F.col("url").isNotNull()).dropDuplicates(schemas.CARD_RECORD_COLUMNS).select(
-        "url", "scrap_date", "file_path", *CHANGE_FIELDS
+    # Long texts are replaced by hashes before the first shuffle; the NULL flags keep NULL apart from any value.
+    whole = F.xxhash64(*schemas.CARD_RECORD_COLUMNS, *[F.col(c).isNull() for c in schemas.CARD_RECORD_COLUMNS])
+    rows = (
+        cards.where(F.col("url").isNotNull())
+        .select(
+            "url", "scrap_date", "file_path", whole.alias("_row"),
+            *[F.when(F.col(c).isNotNull(), F.xxhash64(c)).alias(c) for c in CHANGE_FIELDS],
+        )
+        .dropDuplicates(["url", "scrap_date", "file_path", "_row"])
+        .drop("_row")
     )
     paired = sequence.previous_row(rows, "url", ["scrap_date", "file_path"], ["scrap_date"] + CHANGE_FIELDS)
     changed = F.array_compact(
@@ -181,7 +189,7 @@ def dealer_state(location: Column) -> Column:
     """Two-letter state after the last ', ' of the address, else NULL."""
     tail = F.when(F.instr(location, ", ") > 0, F.substring_index(location, ", ", -1))
     token = F.substring_index(tail, " ", 1)
-    return F.when(token.rlike("^[A-Z]{2}$"), token)
+    return F.when(token.rlike(r"^[A-Z]{2}\z"), token)
 
 
 def dealer_location_stats(valid: DataFrame) -> DataFrame:

@@ -40,9 +40,8 @@ BY_SITE = "https://cars.avtoplac.example"
 
 # Search URL formats of the two sites: year, band start, band end, page.
 SEARCH_URL_FORMATS = {
-    "US": "/shopping/results/?list_price_max=%2$d&list_price_min=%1$d&maximum_distance=all&page_size=100"
-          "&page=%3$d&stock_type=used&year_max=%4$d&year_min=%4$d&zip=60606",
-    "BY": "/filter?year[min]=%4$d&year[max]=%4$d&price_usd[min]=%1$d&price_usd[max]=%2$d&page=%3$d",
+    "US": "/shopping/results/?list_price_max=%2$d&list_price_min=%1$d&page=%3$d&page_size=100&year_max=%4$d&year_min=%4$d",
+    "BY": "/filter?year[min]=%4$d&price_usd[min]=%1$d&page=%3$d",
 }
 # Grid extents per site: first model year, last band start, pages per band.
 GRID_EXTENTS = {"US": (1900, 500_000, 100), "BY": (1901, 490_000, 499)}
@@ -84,6 +83,42 @@ def prune_search_grid(grid: DataFrame, results: DataFrame) -> DataFrame:
     return j.select("year", "price_min", "page_num", state.cast("int").alias("state"))
 
 
+def pending_urls(states: DataFrame, site: str = "US") -> DataFrame:
+    """The results pages still to be fetched, with the URL to request."""
+    pending = states.where(F.col("state") == PENDING)
+    return search_urls(pending, site).select("year", "price_min", "page_num", "url")
+
+
+def by_site_coverage(fetched: DataFrame, max_year: int = 2023) -> DataFrame:
+    """Done, skipped and pending pages of every year and price band of the BY grid, and the next page to fetch.
+
+    ``fetched`` has (url, links): one row per stored results page.  An empty
+    page ends its band; only fetched cells are joined, the rest is arithmetic.
+    """
+    min_year, max_price, pages = GRID_EXTENTS["BY"]
+    part = lambda name: F.regexp_extract("url", rf"[?&]{name}=([0-9]{{1,9}})(?:&|#|\z)", 1).try_cast("int")
+    cells = fetched.select(
+        part(r"year\[min\]").alias("year"), part(r"price_usd\[min\]").alias("price_min"), part("page").alias("page"), "links"
+    ).where(F.col("page").between(1, pages))
+    fetched_cells = cells.groupBy("year", "price_min", "page").agg(
+        F.max(F.col("links") > 0).alias("done"), F.min(F.col("links") > 0).alias("never_empty")
+    )
+    bands = fetched_cells.groupBy("year", "price_min").agg(
+        F.min(F.when(~F.col("never_empty"), F.col("page"))).alias("cutoff"),
+        F.collect_list(F.when(F.col("done"), F.col("page"))).alias("done_pages"),  # at most one entry per page number
+    )
+    every = search_grid(fetched.sparkSession, max_year, min_year, max_price, pages=1).select("year", "price_min")
+    last = F.coalesce(F.col("cutoff") - 1, F.lit(pages))
+    done_pages = F.coalesce("done_pages", F.array().cast("array<int>"))
+    open_pages = F.when(last > 0, F.array_except(F.sequence(F.lit(1), last), done_pages)).otherwise(F.array().cast("array<int>"))
+    done, pending = F.size(done_pages), F.size("open_pages")
+    counted = every.join(bands, ["year", "price_min"], "left").withColumn("open_pages", open_pages)
+    return counted.select(
+        "year", "price_min", done.cast("bigint").alias("done"), (F.lit(pages) - done - pending).cast("bigint").alias("skipped"),
+        pending.cast("bigint").alias("pending"), F.array_min("open_pages").alias("next_page"),
+    )
+
+
 def search_progress(states: DataFrame) -> DataFrame:
     agg = states.agg(F.count(F.lit(1)).alias("total"), F.count_if(F.col("state") == PENDING).alias("left"))
     pct = (F.col("total") - F.col("left")).cast("decimal(38,10)") * F.lit(100) / F.col("total").cast("decimal(38,10)")

@@ -87,7 +87,7 @@ def card_price_history(valid: DataFrame) -> DataFrame:
 
 def two_digit_year_date(text) -> F.Column:
     """'M/d/yy' as a date in 2000-2099; NULL unless it is a real date."""
-    pattern = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$"
+    pattern = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\z"
     iso = F.concat(
         F.lit("20"), F.regexp_extract(text, pattern, 3), F.lit("-"),
         F.lpad(F.regexp_extract(text, pattern, 1), 2, "0"), F.lit("-"),

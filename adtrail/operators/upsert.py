@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adtrail import schemas
+from adtrail.sources.sinks import JSON_OPTIONS
 
 STATE_FIELDS = ["card_id", "price_usd", "milage", "year", "vehicle"]
 
 
 def row_key() -> F.Column:
-    """SHA-256 of a landed row's card fields and file path."""
+    """SHA-256 of a landed row's card fields and file path, timestamps to the microsecond."""
     cols = ["input_file_name"] + [f.name for f in schemas.CARD_FIELDS.fields]
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]), JSON_OPTIONS), 256)
 
 
 def empty_state(spark) -> tuple[DataFrame, DataFrame]:

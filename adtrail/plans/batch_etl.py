@@ -5,14 +5,14 @@ Steps:
 1. read landed cards with the fixed schema, skipping files already decided by
    an earlier run (left anti join against the dispositions table);
 2. add lineage columns and write the unfiltered raw table;
-3. read the raw table back (columnar, so every later table scans only the
-   columns it needs) and tokenize it;
+3. read the raw table back, tokenize it once and write the parsed copy, of
+   which every later table scans only the columns it needs;
 4. write the main, options, info, gallery and price-history tables from the
    valid rows, the rejected rows with reasons to bad data, and finally append
    each file's disposition.
 
-Nothing is cached: each output re-reads the compact raw Parquet with column
-pruning, which at scale is cheaper than pinning the whole tokenized set.
+Readers see only loads whose dispositions are written, so a run that breaks off
+leaves no doubled rows.
 """
 
 from __future__ import annotations
@@ -25,13 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail.operators import quarantine, tables
-from adtrail.session import ensure_parallelism
 from adtrail.sources import cards as card_source
 from adtrail.sources import sinks
 
 ALL_TABLES = ("card_direct", "card_tokenized", "card_options", "card_info", "card_gallery", "card_price_history")
 BAD_DATA = "bad_data"
 DISPOSITIONS = "file_dispositions"
+PARSED = "card_parsed"
 
 
 def table_paths(root: str) -> dict[str, str]:
@@ -47,7 +47,9 @@ def read_decisions(spark: SparkSession, root: str, exclude_run: str | None = Non
     path = table_paths(root)[DISPOSITIONS]
     try:
         decided = sinks.read_table(spark, path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     if exclude_run is not None:
         decided = decided.where(F.col("load_id") != F.lit(exclude_run))
@@ -86,13 +88,13 @@ def run_batch_etl(
     wanted = tuple(wanted) if wanted else ALL_TABLES
     fresh = quarantine.skip_decided(cards, read_decisions(spark, root, exclude_run=run_id))
     direct = tables.card_direct(card_source.add_lineage(fresh, source_id, load_time))
-    # The raw copy is read five times; a few large input files would leave
-    # most task slots idle, so spread it when the input has fewer partitions.
-    direct = ensure_parallelism(direct)
     raw_path = run_folder(paths["card_direct"], run_id)
     sinks.write_table(direct, raw_path)
     raw = sinks.read_table(spark, raw_path)
-    tokenized = tables.tokenize_cards(raw)
+    # Parsed once; every table below reads only its own columns of the parsed copy.
+    parsed_path = run_folder(os.path.join(root, PARSED), run_id)
+    sinks.write_table(tables.tokenize_cards(raw), parsed_path)
+    tokenized = sinks.read_table(spark, parsed_path)
     valid = tables.valid_cards(tokenized)
     for name, df in derived_tables(valid).items():
         if name in wanted:
@@ -108,8 +110,15 @@ def run_folder(table_root: str, run_id: str) -> str:
 
 
 def read_output(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """All loads of one output table (``load_id`` comes from the folders)."""
-    return sinks.read_table(spark, table_paths(root)[name], fmt=fmt)
+    """All finished loads of one output table (``load_id`` comes from the folders).
+
+    A run records its dispositions last, so a load without them broke off; its
+    files are decided again by a later run and its tables stay out of sight.
+    """
+    decided = read_decisions(spark, root)
+    finished = [row["load_id"] for row in decided.select("load_id").distinct().collect()] if decided is not None else []
+    rows = sinks.read_table(spark, table_paths(root)[name], fmt=fmt)
+    return rows.where(F.col("load_id").cast("string").isin([str(load) for load in finished]))
 
 
 def _write(df: DataFrame, path: str, fmt: str) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail.functions import text, tokenize
-from adtrail.operators import analytics, tables
+from adtrail.operators import analytics, market, tables
 from adtrail.session import work_path
 from adtrail.sources import cards as card_source
 from adtrail.sources import sinks
@@ -185,6 +185,28 @@ def latest_card_observation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.latest_observation(valid_tokenized(spark, tables_dir))
 
 
+def listing_price_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median asking price per vehicle and week."""
+    return market.price_trend(valid_tokenized(spark, tables_dir))
+
+
+def price_against_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each listing's latest price compared with its market."""
+    return market.against_market(valid_tokenized(spark, tables_dir))
+
+
+def listing_price_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All stated and observed prices of each listing by day."""
+    valid = valid_tokenized(spark, tables_dir)
+    history = tables.card_price_history(valid.withColumn("card_id", F.col("url"))).withColumnRenamed("card_id", "url")
+    return market.price_timeline(valid, history)
+
+
+def field_fill_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each raw card field is filled, per scrape day."""
+    return market.field_fill(card_source.read_card_records(spark, tables_dir))
+
+
 def price_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price changes between consecutive distinct valid observations of a listing."""
     return analytics.price_change_events(valid_tokenized(spark, tables_dir))

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail.functions import text as text_fn
-from adtrail.operators import extract, graph, landing, pages, registry
+from adtrail.operators import extract, graph, landing, pages, registry, search
 from adtrail.plans import registry_jobs
-from adtrail.session import work_path
+from adtrail.session import work_path, written
 from adtrail.sources import cards as card_source
 from adtrail.sources import sinks
 
@@ -57,6 +57,13 @@ def extract_listing_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return links.select("page_url", "fetched_at", F.col("pos").cast("int").alias("pos"), absolute.alias("url"))
 
 
+def by_site_search_coverage(spark: SparkSession, tables_dir: str, max_year: int = 2023) -> DataFrame:
+    """How far the BY site's search grid is crawled, and the next page of each band."""
+    parsed = parsed_pages(spark, tables_dir, [pages.BY_RESULTS])
+    usable = parsed.where(F.col(P).isNotNull())
+    return search.by_site_coverage(usable.select("url", F.size(F.col(f"{P}.links")).alias("links")), max_year)
+
+
 def extract_spec_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spec sheet map and missing required specs of each US listing page."""
     rows = extract.listing_rows(parsed_pages(spark, tables_dir, [pages.US_LISTING]), pages.US_LISTING)
@@ -214,16 +221,15 @@ def by_site_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def by_site_crawl(spark: SparkSession, tables_dir: str, run: str = "2023-07-01-00-00-00") -> DataFrame:
     """Parse BY pages once, write the four BY tables as headed CSV; return the card table.
 
-    The parsed cards are written once and the four tables are read from that
-    copy, so the DOM pass is not repeated per table.
+    The parsed parts are written once; the four tables and the list of faulty
+    pages are made from that copy.
     """
     root = work_path(spark, "by_site")
-    staged = os.path.join(root, "_parsed", f"run={run}")
-    sinks.write_table(by_site_cards(spark, tables_dir), staged)
-    tables = by_site_tables(sinks.read_table(spark, staged))
+    parts = written(parsed_pages(spark, tables_dir, [pages.BY_LISTING]), "by_site_parts")
+    tables = by_site_tables(extract.by_cards(parts))
     for name, df in tables.items():
         sinks.write_csv_table(df, os.path.join(root, name, f"run={run}"))
-    sinks.write_table(by_site_errors(spark, tables_dir), os.path.join(root, "errors", f"run={run}"))
+    sinks.write_table(extract.by_card_errors(parts), os.path.join(root, "errors", f"run={run}"))
     card = tables["card"]
     return sinks.read_csv_table(spark, os.path.join(root, "card", f"run={run}"), card.schema)
 
@@ -269,23 +275,27 @@ def classify_scrape_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = stored_pages(spark, tables_dir)
     wanted = due.where(~F.col("url").contains("?")).select("url").distinct()
     candidates = stored.join(wanted, "url", "left_semi")
-    latest = candidates.groupBy("url").agg(
-        F.max(F.struct("fetched_at", "http_status", "html")).alias("p")
-    ).select("url", "p.fetched_at", "p.http_status", "p.html")
-    cards = extract.us_cards(pages.with_page_parts(latest, kinds=[pages.US_LISTING]))
+    # The newest fetch is found without its HTML, which then stays where it was read.
+    newest = candidates.groupBy("url").agg(F.max("fetched_at").alias("fetched_at"))
+    latest = candidates.join(newest, ["url", "fetched_at"]).withColumn("has_html", F.col("html").isNotNull())
+    read = written(
+        pages.with_page_parts(latest, keep=["url", "http_status", "fetched_at", "has_html"]).dropDuplicates(["url"]),
+        "latest_pages",
+    )
+    cards = extract.us_cards(read.where(F.col("kind") == pages.US_LISTING))
     parsed = cards.select(
         "url", F.lit(True).alias("has_card"), "parse_error", "title", "price_primary"
     )
-    j = due.join(latest.select("url", "http_status", F.col("html").isNotNull().alias("has_html")), "url", "left")
+    j = due.join(read.select("url", "http_status", "has_html"), "url", "left")
     j = j.join(parsed, "url", "left")
-    whole = F.regexp_replace(F.col("price_primary"), "[$,]", "").rlike("^[0-9]+$")
+    whole = F.regexp_replace(F.col("price_primary"), "[$,]", "").rlike(r"^[0-9]+\z")
     status = (
         F.when(F.col("url").contains("?"), F.lit(1))
         .when(F.col("http_status").isNull(), F.lit(None))
         .when(F.col("http_status").isin(404, 410), F.lit(1))
         .when((F.col("http_status") != 200) | ~F.col("has_html"), F.lit(None))
         .when(F.col("has_card").isNull(), F.lit(1))
-        .when(F.col("parse_error") | (F.trim(F.col("title")) == "") | ~F.coalesce(whole, F.lit(False)), F.lit(-1))
+        .when(F.col("parse_error") | ~F.col("title").rlike(r"\S") | ~F.coalesce(whole, F.lit(False)), F.lit(-1))
         .otherwise(F.lit(2))
     )
     out = j.select("ads_id", status.cast("int").alias("ad_status"))

@@ -234,6 +234,11 @@ def prune_search_grid(spark: SparkSession, tables_dir: str, max_year: int = 2023
     return search.prune_search_grid(grid, _t(spark, tables_dir, "search_results"))
 
 
+def pending_search_urls(spark: SparkSession, tables_dir: str, max_year: int = 2023) -> DataFrame:
+    """URLs of the US results pages still to be fetched."""
+    return search.pending_urls(prune_search_grid(spark, tables_dir, max_year))
+
+
 def search_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total cells, cells left and percent done of the search grid."""
     return search.search_progress(prune_search_grid(spark, tables_dir))

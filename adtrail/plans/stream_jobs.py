@@ -19,12 +19,10 @@ from adtrail.sources import cards as card_source
 from adtrail.sources import sinks
 from adtrail.streaming import card_stream, intake
 
-WAIT_SECONDS = 1800
-
 
 def card_files_glob(tables_dir: str) -> str:
-    """The card table's files as a stream source path (a glob over its file)."""
-    return card_source.table_path(tables_dir, "card_records") + "*"
+    """The card table as a stream source path: its folder, or a pattern that only its one file matches."""
+    return card_source.table_path(tables_dir, "card_records")[:-1] + "[t]"
 
 
 def run_card_stream(
@@ -43,7 +41,7 @@ def run_card_stream(
     query = card_stream.start_card_stream(
         stream, out, os.path.join(root, "checkpoint"), load_time=card_jobs.DEFAULT_LOAD_TIME, available_now=True
     )
-    card_stream.run_to_completion(query, WAIT_SECONDS)
+    card_stream.run_to_completion(query)
     return out
 
 
@@ -94,7 +92,7 @@ def stream_daily_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_path(spark, "daily_intake")
     stream = card_stream.stream_json_cards(spark, card_files_glob(tables_dir))
     query = intake.start_daily_intake(stream, os.path.join(root, "updates"), os.path.join(root, "checkpoint"))
-    card_stream.run_to_completion(query, WAIT_SECONDS)
+    card_stream.run_to_completion(query)
     return intake.daily_intake_table(spark, os.path.join(root, "updates"))
 
 
@@ -103,5 +101,5 @@ def stream_dedup_observations(spark: SparkSession, tables_dir: str) -> DataFrame
     root = work_path(spark, "dedup")
     stream = card_stream.stream_json_cards(spark, card_files_glob(tables_dir))
     query = intake.start_dedup(stream, os.path.join(root, "rows"), os.path.join(root, "checkpoint"))
-    card_stream.run_to_completion(query, WAIT_SECONDS)
-    return spark.read.parquet(os.path.join(root, "rows")).select(*intake.DEDUP_COLUMNS)
+    card_stream.run_to_completion(query)
+    return sinks.read_table(spark, os.path.join(root, "rows")).select(*intake.DEDUP_COLUMNS)

@@ -96,17 +96,3 @@ def ship_package(spark: SparkSession) -> None:
             zf.write(path, path.relative_to(package.parent).as_posix())
     sc.addPyFile(str(target))
     _SHIPPED.add(sc.applicationId)
-
-
-def ensure_parallelism(df, min_partitions: int | None = None):
-    """Spread a small input over all task slots before CPU-heavy row work.
-
-    Large inputs already scan into many partitions and are returned as they
-    are; only an input with fewer partitions than the cluster's parallelism is
-    repartitioned (round robin), so the extra shuffle never touches big data.
-    """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

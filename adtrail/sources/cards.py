@@ -21,18 +21,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def read_card_records(spark: SparkSession, tables_dir: str, spread: bool = True) -> DataFrame:
-    """The card table with the fixed card schema (extra columns are dropped).
-
-    With ``spread``, a table stored in fewer files than there are task slots is
-    spread over all slots first (a no-op for large tables).
-    """
-    cards = spark.read.schema(schemas.CARD_RECORD).parquet(table_path(tables_dir, "card_records"))
-    if spread:
-        from adtrail.session import ensure_parallelism
-
-        cards = ensure_parallelism(cards)
-    return cards
+def read_card_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The card table with the fixed card schema (extra columns are dropped)."""
+    return spark.read.schema(schemas.CARD_RECORD).parquet(table_path(tables_dir, "card_records"))
 
 
 def load_time_column(load_time: dt.datetime | str | None) -> Column:
@@ -94,15 +85,10 @@ def scan_json_cards(spark: SparkSession, path: str, multi_line: bool = True) ->
     accepted; a file that is not one complete object is marked ``corrupt``
     with every card field NULL.  ``file_path`` comes from the scan metadata.
     """
-    raw = (
-        spark.read.schema(_card_schema_with_corrupt())
-        .options(**OBJECT_TEXT_OPTIONS)
-        .option("multiLine", multi_line)
-        .json(path)
-    )
-    corrupt = F.col(CORRUPT).isNotNull()
-    fields = [F.when(~corrupt, F.col(f.name)).alias(f.name) for f in schemas.CARD_FIELDS.fields]
-    return raw.select(F.col("_metadata.file_path").alias("file_path"), *fields, corrupt.alias("corrupt"))
+    texts = spark.read.option("wholetext", multi_line).text(path)
+    if not multi_line:
+        texts = texts.where(F.trim("value") != "")
+    return parse_card_files(texts.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("text")))
 
 
 def parse_card_files(files: DataFrame, text_column: str = "text") -> DataFrame:
@@ -116,6 +102,9 @@ def parse_card_files(files: DataFrame, text_column: str = "text") -> DataFrame:
     parsed = files.withColumn(
         "_card", F.from_json(F.col(text_column), _card_schema_with_corrupt(), OBJECT_TEXT_OPTIONS)
     )
-    corrupt = F.col(f"_card.{CORRUPT}").isNotNull() | F.col("_card").isNull()
+    # The object parser stops at the end of the first object; as the only item of a list, text after it shows.
+    alone = F.from_json(F.concat(F.lit("["), text_column, F.lit("]")), "array<struct<url:string>>", OBJECT_TEXT_OPTIONS)
+    single = F.coalesce(F.size(alone) == 1, F.lit(False))
+    corrupt = F.col(f"_card.{CORRUPT}").isNotNull() | F.col("_card").isNull() | ~single
     fields = [F.when(~corrupt, F.col(f"_card.{f.name}")).alias(f.name) for f in schemas.CARD_FIELDS.fields]
     return parsed.select("file_path", *fields, corrupt.alias("corrupt"))

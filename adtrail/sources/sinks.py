@@ -40,18 +40,15 @@ def write_table(
     mode: str = "overwrite",
     partition_by: list[str] | None = None,
     options: dict[str, str] | None = None,
-    writers_per_folder: int = 4,
 ) -> None:
     """Write one table.  CSV cannot hold nested values: encode them first.
 
-    With ``partition_by``, rows are first shuffled on the partition columns
-    plus a small salt, so each folder is written by at most
-    ``writers_per_folder`` tasks: few files per folder, and a large folder
-    (a hot model year or price band) is still split over several tasks.
+    With ``partition_by``, rows are first rebalanced on the partition columns:
+    small folders get one file, and a large folder (a hot model year or price
+    band) is written by as many tasks as its size needs.
     """
-    if partition_by and writers_per_folder > 0:
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(writers_per_folder))
-        df = df.repartition(*[F.col(c) for c in partition_by], salt)
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     opts = {"maxRecordsPerFile": str(MAX_RECORDS_PER_FILE)}
     if fmt == "csv":
         opts.update(CSV_OPTIONS)

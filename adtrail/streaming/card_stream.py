@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 
 from adtrail import schemas
 from adtrail.operators import quarantine, tables
-from adtrail.session import ensure_parallelism
 from adtrail.sources import cards as card_source
 from adtrail.sources import sinks
 
@@ -76,7 +75,7 @@ def process_batch(
     if load_time is None:
         # Use one processing time for the whole batch.
         with_lineage = with_lineage.withColumn("dl_loaded_date", F.lit(dt.datetime.now(dt.timezone.utc)))
-    direct = ensure_parallelism(tables.card_direct(with_lineage))
+    direct = tables.card_direct(with_lineage)
     sinks.write_table(direct, out.batch_folder("card_direct", batch_id))
     raw = sinks.read_table(spark, out.batch_folder("card_direct", batch_id))
     tokenized = tables.tokenize_cards(raw)
@@ -173,8 +172,8 @@ def stream_dispositions(spark: SparkSession, out: StreamOutputs) -> DataFrame:
     )
 
 
-def run_to_completion(query, timeout_s: int | None = None) -> None:
-    """Wait for an ``availableNow`` query and surface its failure, if any."""
-    query.awaitTermination(timeout_s)
+def run_to_completion(query) -> None:
+    """Wait until an ``availableNow`` query has processed all it found, and surface its failure, if any."""
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

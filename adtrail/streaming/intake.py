@@ -1,14 +1,16 @@
-"""Event-time stream reports: daily intake and first-copy deduplication.
+"""Stream reports that stay exact however late a row arrives.
 
-Both keep state bounded by a watermark on ``scrap_date``: windows older than
-the lateness allowance are finalised and dropped from state, and seen-row
-keys expire the same way.
+Daily intake writes each micro-batch's counts per day and sums them on read.
+Deduplication looks every row up among the rows stored for its scrape day, so
+no watermark and no growing in-memory state is needed.  Each micro-batch owns
+a folder and overwrites it when it is replayed.
 """
 
 from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,16 +20,21 @@ from adtrail.operators import tables
 from adtrail.sources import cards as card_source
 from adtrail.sources import sinks
 
-DEFAULT_LATENESS = "30 days"
 DEDUP_COLUMNS = ["file_path", "card_id", "url", "title", "price_primary", "description", "labels", "scrap_date"]
 
 
-def daily_intake_updates(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Per UTC day of ``scrap_date``: cards and valid cards (update mode)."""
-    tokenized = tables.tokenize_cards(card_source.add_lineage(stream, load_time="2023-07-01 00:00:00"))
+def _start(stream: DataFrame, write, checkpoint: str, available_now: bool):
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def daily_counts(cards: DataFrame) -> DataFrame:
+    """Per UTC day of ``scrap_date``: cards and valid cards."""
+    tokenized = tables.tokenize_cards(card_source.add_lineage(cards, load_time="2023-07-01 00:00:00"))
     return (
-        tokenized.withWatermark("scrap_date", lateness)
-        .groupBy(F.window("scrap_date", "1 day"))
+        tokenized.groupBy(F.window("scrap_date", "1 day"))
         .agg(F.count(F.lit(1)).alias("cards"), F.count_if(quality.is_valid()).alias("valid"))
         .select(
             F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "cards", "valid"
@@ -35,47 +42,44 @@ def daily_intake_updates(stream: DataFrame, lateness: str = DEFAULT_LATENESS) ->
     )
 
 
-def start_daily_intake(stream: DataFrame, root: str, checkpoint: str, lateness: str = DEFAULT_LATENESS,
-                       available_now: bool = True):
-    """Each batch's updated windows go to their own folder; the latest wins."""
+def start_daily_intake(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True):
+    """Write the counts of each micro-batch to a folder of its own."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_table(batch, os.path.join(root, f"batch_id={batch_id}"))
+        sinks.write_table(daily_counts(batch), os.path.join(root, f"batch_id={batch_id}"))
 
-    writer = daily_intake_updates(stream, lateness).writeStream.outputMode("update").foreachBatch(write)
-    writer = writer.option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return _start(stream, write, checkpoint, available_now)
 
 
 def daily_intake_table(spark: SparkSession, root: str) -> DataFrame:
-    """Latest count of each window over all update batches."""
-    rows = sinks.read_table(spark, root)
-    latest = rows.groupBy("window_start").agg(
-        F.max(F.struct("batch_id", "window_end", "cards", "valid")).alias("r")
-    )
-    return latest.select(
-        "window_start", F.col("r.window_end").alias("window_end"),
-        F.col("r.cards").alias("cards"), F.col("r.valid").alias("valid"),
+    """The counts of each window summed over all micro-batches."""
+    return sinks.read_table(spark, root).groupBy("window_start", "window_end").agg(
+        F.sum("cards").cast("bigint").alias("cards"), F.sum("valid").cast("bigint").alias("valid")
     )
 
 
 def row_key() -> F.Column:
-    """Content key of a landed row: a SHA-256 of all its fields as JSON."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in schemas.CARD_RECORD_COLUMNS])), 256)
+    """Content key of a landed row: a SHA-256 of all its fields as JSON, timestamps to the microsecond."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in schemas.CARD_RECORD_COLUMNS]), sinks.JSON_OPTIONS), 256)
 
 
-def dedup_stream(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Drop exact repeats of rows already seen, keeping the first copy."""
-    keyed = stream.withColumn("_row_key", row_key()).withWatermark("scrap_date", lateness)
-    return keyed.dropDuplicates(["_row_key", "scrap_date"]).select(*DEDUP_COLUMNS)
+def start_dedup(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True):
+    """Store the first copy of every row, by scrape day; later copies are looked up there and left out."""
 
-
-def start_dedup(stream: DataFrame, path: str, checkpoint: str, lateness: str = DEFAULT_LATENESS,
-                available_now: bool = True):
-    writer = dedup_stream(stream, lateness).writeStream.format("parquet").option("path", path)
-    writer = writer.option("checkpointLocation", checkpoint).outputMode("append")
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        day = F.coalesce(F.date_format("scrap_date", "yyyy-MM-dd"), F.lit("none"))
+        rows = batch.withColumns({"row_key": row_key(), "scrap_day": day}).dropDuplicates(["row_key"])
+        try:
+            stored = sinks.read_table(spark, path).where(F.col("batch_id") < batch_id)
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+        else:
+            days = [row["scrap_day"] for row in rows.select("scrap_day").distinct().collect()]
+            seen = stored.where(F.col("scrap_day").cast("string").isin(days)).select("row_key")
+            rows = rows.join(seen, "row_key", "left_anti")
+        fresh = rows.select(*DEDUP_COLUMNS, "row_key", "scrap_day")
+        sinks.write_table(fresh, os.path.join(path, f"batch_id={batch_id}"), partition_by=["scrap_day"])
+
+    return _start(stream, write, checkpoint, available_now)

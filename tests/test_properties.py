@@ -71,7 +71,7 @@ def test_narrow_tables_do_not_shuffle(spark, sf001):
     # Read without spreading small inputs, so the plan shows the operators alone.
     from adtrail.sources import cards as card_source
 
-    raw = card_source.read_card_records(spark, sf001, spread=False)
+    raw = card_source.read_card_records(spark, sf001)
     tokenized = tables.tokenize_cards(card_source.add_lineage(raw, "autolot", card_jobs.DEFAULT_LOAD_TIME))
     valid = tables.valid_cards(tokenized)
     frames = {

@@ -165,8 +165,7 @@ def test_search_grids_and_urls(spark):
     assert search.site_grid(spark, "BY", 2023).count() == 123 * 50 * 499
     cell = search.site_grid(spark, "BY", 2023).where("year = 2020 and price_min = 20000 and page_num = 3")
     url = search.search_urls(cell, "BY").first().url
-    assert url == ("https://cars.avtoplac.example/filter?year[min]=2020&year[max]=2020"
-                   "&price_usd[min]=20000&price_usd[max]=29999&page=3")
+    assert url == "https://cars.avtoplac.example/filter?year[min]=2020&price_usd[min]=20000&page=3"
     url = search.search_urls(cell, "US").first().url
     assert "list_price_max=29999&list_price_min=20000" in url and "page=3" in url and "year_min=2020" in url
 

@@ -27,7 +27,7 @@ def test_stream_equals_batch_with_small_batches_and_replay(spark, sf001, tmp_pat
     stream = card_stream.stream_json_cards(spark, landing, max_files=2)
     q = card_stream.start_card_stream(stream, out, str(tmp_path / "ck"), load_time=card_jobs.DEFAULT_LOAD_TIME,
                                       available_now=True)
-    card_stream.run_to_completion(q, 600)
+    card_stream.run_to_completion(q)
     batch = card_jobs.card_main_table(spark, sf001)
     streamed = card_stream.stream_main_table(spark, out)
     assert streamed.select("batch_id").distinct().count() >= 3
@@ -56,11 +56,11 @@ def test_restart_resumes_without_loss_or_duplicates(spark, sf001, tmp_path):
     ck = str(tmp_path / "ck")
     q = card_stream.start_card_stream(card_stream.stream_json_cards(spark, landing, max_files=1), out, ck,
                                       load_time=card_jobs.DEFAULT_LOAD_TIME, available_now=True)
-    card_stream.run_to_completion(q, 600)
+    card_stream.run_to_completion(q)
     cards.where(~early).repartition(3).write.mode("append").parquet(landing)
     q = card_stream.start_card_stream(card_stream.stream_json_cards(spark, landing, max_files=1), out, ck,
                                       load_time=card_jobs.DEFAULT_LOAD_TIME, available_now=True)
-    card_stream.run_to_completion(q, 600)
+    card_stream.run_to_completion(q)
     assert main_rows(card_stream.stream_main_table(spark, out)) == main_rows(card_jobs.card_main_table(spark, sf001))
 
 
@@ -70,15 +70,14 @@ def test_dispositions_over_batches_match_batch(spark, sf001, tmp_path):
     out = card_stream.StreamOutputs(str(tmp_path / "out"))
     q = card_stream.start_card_stream(card_stream.stream_json_cards(spark, landing, max_files=1), out,
                                       str(tmp_path / "ck"), load_time=card_jobs.DEFAULT_LOAD_TIME, available_now=True)
-    card_stream.run_to_completion(q, 600)
+    card_stream.run_to_completion(q)
     streamed = {(r.file_path, r.action, r.target) for r in card_stream.stream_dispositions(spark, out).collect()}
     batch = {(r.file_path, r.action, r.target) for r in card_jobs.file_dispositions(spark, sf001).collect()}
     assert streamed == batch
 
 
 def test_dedup_and_daily_intake_streams(spark, sf001, tmp_path):
-    # Files land roughly in scrape order (each month's file after the last), as
-    # the crawler writes them; the 30-day allowance covers the late ones.
+    # Each month lands in a file of its own.
     landing = str(tmp_path / "landing")
     cards = card_source.read_card_records(spark, sf001)
     month = F.coalesce(F.month("scrap_date"), F.lit(0))
@@ -86,11 +85,11 @@ def test_dedup_and_daily_intake_streams(spark, sf001, tmp_path):
         cards.where(month == m).coalesce(1).write.mode("append").parquet(landing)
     q = intake.start_dedup(card_stream.stream_json_cards(spark, landing, max_files=1), str(tmp_path / "rows"),
                            str(tmp_path / "ck1"))
-    card_stream.run_to_completion(q, 600)
+    card_stream.run_to_completion(q)
     assert spark.read.parquet(str(tmp_path / "rows")).count() == cards.dropDuplicates().count()
     q = intake.start_daily_intake(card_stream.stream_json_cards(spark, landing, max_files=1),
                                   str(tmp_path / "days"), str(tmp_path / "ck2"))
-    card_stream.run_to_completion(q, 600)
+    card_stream.run_to_completion(q)
     days = intake.daily_intake_table(spark, str(tmp_path / "days"))
     assert days.agg(F.sum("cards")).first()[0] == cards.where(F.col("scrap_date").isNotNull()).count()
 
@@ -105,7 +104,7 @@ def test_stream_over_landed_json_lines(spark, sf001, tmp_path):
     stream = card_stream.stream_json_cards(spark, root, fmt="json", max_files=25)
     q = card_stream.start_card_stream(stream, out, str(tmp_path / "ck"), load_time=card_jobs.DEFAULT_LOAD_TIME,
                                       available_now=True)
-    card_stream.run_to_completion(q, 600)
+    card_stream.run_to_completion(q)
     # Landing normalises special spaces, so compare with the normalised batch job.
     from adtrail.functions import text
     from adtrail.operators import tables

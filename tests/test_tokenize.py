@@ -22,15 +22,15 @@ def one(spark, value, col, ddl="v string"):
 def test_title_and_price(spark):
     cols = tokenize.title_price_columns("t", "p")
     df = spark.createDataFrame(
-        [("2023 Hyundai Elantra SEL", "$19,995"), ("New Kia Rio", "$995"), ("2020", "$10,000"),
+        [("2021 Morvan Tarn GT", "$17,350"), ("New Oda Pim", "$995"), ("2020", "$10,000"),
          (None, "Not Priced"), ("1999 X", "$19995"), ("2001 Y", "$19,995.50"), ("2001 Z", "$1,234,567,890"),
-         ("2001 Z", "$12,345,678,901"), ("2001 Z", "$ 1,000"), ("2001 Z", None)],
+         ("2001 Z", "$12,345,678,901"), ("2001 Z", "$ 1,000"), ("2001 Z", "$5,000\n")],
         "t string, p string",
     )
     got = [tuple(r) for r in df.select(*[c.alias(n) for n, c in cols.items()]).collect()]
     assert got == [
-        (2023, "Hyundai Elantra SEL", Decimal(19995), "10000-19999"),
-        (None, "ia Rio", Decimal(995), "0-9999"),
+        (2021, "Morvan Tarn GT", Decimal(17350), "10000-19999"),
+        (None, "da Pim", Decimal(995), "0-9999"),
         (2020, "", Decimal(10000), "10000-19999"),
         (None, None, None, "Unknown"),
         (1999, "X", None, "Unknown"),
@@ -45,12 +45,12 @@ def test_title_and_price(spark):
 def test_labels(spark):
     cols = tokenize.label_columns("l")
     df = spark.createDataFrame(
-        [("Great Deal | $788 under|CPO Warrantied|Home Delivery|Virtual Appointments|VIN: 3KPA25AD0PE512839|"
+        [("Fair Deal | $120 under|Home Delivery|Virtual Appointments|VIN: 9XXTEST00AA000042|"
           "Included warranty",), (None,), ("home delivery|VIN: ",), ("VIN: A|VIN: B",)],
         "l string",
     )
     got = [tuple(r) for r in df.select(*[c.alias(n) for n, c in cols.items()]).collect()]
-    assert got == [("Y", "Y", "Y", "3KPA25AD0PE512839"), ("N", "N", "N", ""), ("N", "N", "N", ""),
+    assert got == [("Y", "Y", "Y", "9XXTEST00AA000042"), ("N", "N", "N", ""), ("N", "N", "N", ""),
                    ("N", "N", "N", "A")]
 
 
@@ -79,13 +79,13 @@ def test_description(spark):
 def test_history_fields(spark):
     cols = tokenize.history_columns("ph", "vh", "fp")
     df = spark.createDataFrame(
-        [("2/21/23: $22,987 | 3/23/23: $21,987 ", "Clean title: Yes | 1-owner vehicle: No ", "scrapped_data/a/x"),
+        [("1/05/23: $14,250 | 2/11/23: $13,900 ", "Clean title: Yes | 1-owner vehicle: No ", "scrapped_data/a/x"),
          ("  ", "A: x | A: y | junk | B: z: w ", "scrapped_data/b/scrapped_data/"),
          (None, None, "c")],
         "ph string, vh string, fp string",
     )
     got = [tuple(r) for r in df.select(*[c.alias(n) for n, c in cols.items()]).collect()]
-    assert got[0] == (["2/21/23: $22,987", "3/23/23: $21,987"], {"Clean title": "Yes", "1-owner vehicle": "No"},
+    assert got[0] == (["1/05/23: $14,250", "2/11/23: $13,900"], {"Clean title": "Yes", "1-owner vehicle": "No"},
                       "archived_data/a/x")
     assert got[1] == (None, {"A": "y", "B": "z: w"}, "archived_data/b/archived_data/")
     assert got[2] == (None, {}, "c")
@@ -148,7 +148,7 @@ def test_side_tables(spark):
 
 
 def test_tokenizer_plan_has_no_python_and_no_shuffle(spark, sf001):
-    raw = card_source.read_card_records(spark, sf001, spread=False)
+    raw = card_source.read_card_records(spark, sf001)
     main = tables.card_main(tables.valid_cards(tables.tokenize_cards(card_source.add_lineage(raw))))
     plan = main._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
