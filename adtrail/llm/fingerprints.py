@@ -89,9 +89,10 @@ def _range_of(place: Column, bounds: list[int]) -> Column:
     )
 
 
-def with_next(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Add ``next``: the ``columns`` of the following row in descending doc_id order, after the last the first's.
+def with_next(rows: DataFrame, derived: dict[str, Column]) -> DataFrame:
+    """Add the ``derived`` columns, and ``next``: text and derived columns of the following row.
 
+    The order is by descending doc_id; after the last row comes the first.
     Rows are dealt into id ranges of equal size and ordered in each; the first
     row of every range is also sent to the range before it.
     """
@@ -107,8 +108,8 @@ def with_next(rows: DataFrame, columns: list[str]) -> DataFrame:
     key = F.xxhash64("text")
     copies = dealt.join(F.broadcast(wanted), place == F.col("top")).groupBy("to_range").agg(F.min_by(F.struct(*rows.columns), key).alias("row"))
     edge = copies.select("row.*", F.col("to_range").alias("range"), F.lit(True).alias("is_border"))
-    following = F.lead(F.struct(*columns)).over(Window.partitionBy("range").orderBy("is_border", F.desc("doc_id"), key))
-    both = dealt.withColumn("is_border", F.lit(False)).unionByName(edge)
+    following = F.lead(F.struct("text", *derived)).over(Window.partitionBy("range").orderBy("is_border", F.desc("doc_id"), key))
+    both = dealt.withColumn("is_border", F.lit(False)).unionByName(edge).withColumns(derived)
     return both.withColumn("next", following).where(~F.col("is_border")).drop("range", "is_border")
 
 
@@ -131,7 +132,7 @@ def fingerprint_with_neighbours(docs: DataFrame) -> DataFrame:
     row is its own neighbour.  Columns other than doc_id and text play no part.
     """
     rows = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-    known = with_next(rows.withColumn("sketch", anchors(F.col("text"))), ["text", "sketch"])
+    known = with_next(rows, {"sketch": anchors(F.col("text"))})
     changed = known.withColumn("edited", edited(F.col("text"), F.col("next.text")))
     compared = changed.withColumn("edited_sketch", anchors(F.col("edited")))
     return compared.select(
