@@ -85,7 +85,7 @@ def scan_json_cards(spark: SparkSession, path: str, multi_line: bool = True) ->
     accepted; a file that is not one complete object is marked ``corrupt``
     with every card field NULL.  ``file_path`` comes from the scan metadata.
     """
-    texts = spark.read.option("wholetext", multi_line).text(path)
+    texts = spark.read.text(path, wholetext=multi_line)
     if not multi_line:
         texts = texts.where(F.trim("value") != "")
     return parse_card_files(texts.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("text")))
