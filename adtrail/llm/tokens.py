@@ -15,7 +15,7 @@ from itertools import chain
 import numpy as np
 
 # Unicode's White_Space characters, which the tokenizer's own split pattern calls \s.
-SPACE = "\t-\r \x85\xa0  -     　"    　"
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECES = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 CACHED_PIECES = 1_000_000
 END_ID = 0
