@@ -23,6 +23,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +38,8 @@ END = b"\n"  # no word can be white space
 COMMON_TOKENS = 400_000
 COUNTER_ENTRIES = 400_000
 PENDING_KEYS = 4_000_000
-BITS_PER_ENTRY = 10
-PROBES = 4
+BITS_PER_ENTRY = 12
+LEVEL_BITS = 4
 MAX_LEVEL = 40
 MAX_FILTER_BYTES = 2**29
 SEGMENT_TOKENS = 2**21
@@ -62,6 +63,16 @@ def mixed(keys: np.ndarray, salt: int) -> np.ndarray:
     return keys ^ (keys >> np.uint64(32))
 
 
+def marked_bits(keys: np.ndarray, level: int, words: np.ndarray | np.uint64) -> tuple[np.ndarray, list[np.ndarray]]:
+    """For each key the 64-bit word, out of ``words``, that holds a level's bits, and their places in it.
+
+    All bits of one level share a word, so a probe reads memory once.  ``words`` stays below 2^32.
+    """
+    spread = mixed(keys, level)
+    word = (spread >> np.uint64(32)) * words >> np.uint64(32)
+    return word.view(np.int64), [spread >> np.uint64(6 * i) & np.uint64(63) for i in range(LEVEL_BITS)]
+
+
 def bigram_keys(keys: np.ndarray) -> np.ndarray:
     return mixed(keys[:-1], 101) + keys[1:]
 
@@ -70,42 +81,40 @@ def bigram_keys(keys: np.ndarray) -> np.ndarray:
 class CountFilter:
     """The Bloom filter's segments laid end to end; ``segments`` is a power of two."""
 
-    bits: np.ndarray
-    first_byte: np.ndarray
+    words: np.ndarray
+    first: np.ndarray
     size: np.ndarray
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """The highest level stored for each key without a gap below it; 0: unseen."""
         found = np.zeros(len(keys), dtype=np.int64)
-        active = np.arange(len(keys))
         segment = segment_of(keys, len(self.size))
+        size, first, place = self.size[segment], self.first[segment], np.arange(len(keys))
         for level in range(1, MAX_LEVEL + 1):
-            own = segment[active]
-            hit = np.ones(len(active), dtype=bool)
-            for probe in range(PROBES):
-                at = mixed(keys[active], PROBES * level + probe) % self.size[own]
-                hit &= self.bits[self.first_byte[own] + (at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8) & 1 == 1
-            active = active[hit]
-            if not len(active):
+            word, bits = marked_bits(keys, level, size)
+            stored = self.words[first + word]
+            hit = np.flatnonzero(reduce(np.bitwise_and, [stored >> bit for bit in bits]) & np.uint64(1))
+            if not len(hit):
                 break
-            found[active] = level
+            keys, size, first, place = keys[hit], size[hit], first[hit], place[hit]
+            found[place] = level
         return found
 
 
 def segment_of(keys: np.ndarray, segments: int) -> np.ndarray:
-    return (mixed(keys, 7) % np.uint64(segments)).astype(np.int64)
+    return (mixed(keys, 0) % np.uint64(segments)).astype(np.int64)
 
 
 def _segment_bits(keys: np.ndarray, counts: np.ndarray, bits_per_entry: float) -> bytes:
     """One segment that holds every key at all levels up to that of its count."""
     levels = 1 + np.floor(np.log2(counts)).astype(np.int64)
-    size = 8 * max(1, math.ceil(int(levels.sum()) * bits_per_entry / 8))
-    bits = np.zeros(size, dtype=bool)
+    words = max(1, math.ceil(int(levels.sum()) * bits_per_entry / 64))
+    marked = np.zeros(64 * words, dtype=bool)
     for level in range(1, int(levels.max(initial=0)) + 1):
-        own = keys[levels >= level]
-        for probe in range(PROBES):
-            bits[mixed(own, PROBES * level + probe) % np.uint64(size)] = True
-    return np.packbits(bits, bitorder="little").tobytes()
+        word, bits = marked_bits(keys[levels >= level], level, np.uint64(words))
+        for bit in bits:
+            marked[64 * word + bit.view(np.int64)] = True
+    return np.packbits(marked, bitorder="little").tobytes()
 
 
 def token_counts(texts: DataFrame) -> DataFrame:
@@ -192,9 +201,9 @@ def count_filter(texts: DataFrame, tokens: int) -> CountFilter:
     together = counted.repartition(segments, "segment").sortWithinPartitions("segment")
     built = written(together.mapInArrow(build, "segment int, bits binary"), "count-filter")
     parts = {row["segment"]: bytes(row["bits"]) for row in built.toLocalIterator()}  # at most MAX_FILTER_BYTES in all
-    ordered = [parts.get(segment, b"\0") for segment in range(segments)]
-    sizes = np.array([len(part) for part in ordered], dtype=np.int64)
-    return CountFilter(np.frombuffer(b"".join(ordered), dtype=np.uint8), np.cumsum(sizes) - sizes, (8 * sizes).astype(np.uint64))
+    ordered = [parts.get(segment, bytes(8)) for segment in range(segments)]
+    sizes = np.array([len(part) // 8 for part in ordered], dtype=np.int64)
+    return CountFilter(np.frombuffer(b"".join(ordered), dtype="<u8"), np.cumsum(sizes) - sizes, sizes.astype(np.uint64))
 
 
 def model_score(filter_: CountFilter, keys: list[np.ndarray], tokens: int, distinct: int) -> list[float]:
