@@ -26,3 +26,9 @@ def whole_hours(start: Column, end: Column) -> Column:
 
 def whole_seconds(start: Column, end: Column) -> Column:
     return _elapsed(start, end, MICROS_PER_SECOND)
+
+
+def week_start(time: Column) -> Column:
+    """The Monday (UTC) that begins the week of an instant."""
+    day = F.floor(F.unix_seconds(time) / F.lit(86_400)).cast("int")  # day 0 was a Thursday
+    return F.date_from_unix_date(day - F.pmod(day + F.lit(3), F.lit(7)))

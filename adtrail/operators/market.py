@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtrail.functions import timing
 from adtrail.functions.tokenize import EN_DASH
+from adtrail.operators import registry
 
 CHECKED_FIELDS = [
     "gallery", "card_id", "url", "title", "price_primary", "price_history", "options", "vehicle_history",
@@ -77,3 +79,26 @@ def field_fill(cards: DataFrame) -> DataFrame:
     return counts.select("scrap_day", "cards", F.inline(rows)).select(
         "scrap_day", "field", "cards", "filled", (F.col("filled") / F.col("cards")).alias("fill_rate")
     )
+
+
+def inventory_turnover(cards: DataFrame, ads: DataFrame, archive: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Listings first seen and listings delisted, per dealer address and UTC week (Monday start).
+
+    A listing belongs to the last address its cards state.  Delistings come from
+    the archive and from scrape outcomes not archived yet; one that both report
+    in the same week counts once.
+    """
+    located = F.when(F.col("location").rlike(r"\S"), F.struct((-F.unix_micros("scrap_date")).alias("age"), "location"))
+    listings = cards.where(F.col("url").isNotNull() & F.col("scrap_date").isNotNull()).groupBy("url").agg(
+        F.min("scrap_date").alias("first"), F.min(located)["location"].alias("dealer")
+    )
+    delisted = F.col("ad_status") == registry.DELISTED
+    archived = archive.where(delisted).select(registry.ad_url().alias("url"), F.col("change_status_date").alias("at"))
+    attempts = outcomes.where(delisted).select("ads_id", F.col("attempted_at").alias("at"))
+    attempts = attempts.join(ads.select("ads_id", registry.ad_url().alias("url")), "ads_id").select("url", "at")
+    gone = archived.unionByName(attempts).select("url", timing.week_start(F.col("at")).alias("week_start")).distinct()
+    gone = gone.join(listings.select("url", "dealer"), "url").select("dealer", "week_start", F.lit(False).alias("arrived"))
+    arrived = listings.select("dealer", timing.week_start(F.col("first")).alias("week_start"), F.lit(True).alias("arrived"))
+    return arrived.unionByName(gone).groupBy("dealer", "week_start").agg(
+        F.count_if("arrived").alias("first_seen"), F.count_if(~F.col("arrived")).alias("delisted")
+    )

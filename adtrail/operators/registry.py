@@ -24,7 +24,7 @@ UNLIMITED_K = 999_999
 NEW, DELISTED, PARSED, BAD = 0, 1, 2, -1
 
 
-def _instant(value: dt.datetime | str) -> Column:
+def instant(value: dt.datetime | str) -> Column:
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
     if value.tzinfo is None:
@@ -34,7 +34,7 @@ def _instant(value: dt.datetime | str) -> Column:
 
 def age_hours(as_of: dt.datetime | str) -> Column:
     """Whole hours (truncated) from the last status change to ``as_of``."""
-    return timing.whole_hours(F.col("change_status_date"), _instant(as_of))
+    return timing.whole_hours(F.col("change_status_date"), instant(as_of))
 
 
 def is_due(as_of: dt.datetime | str, refresh_hours: int) -> Column:

@@ -56,6 +56,11 @@ def read_decisions(spark: SparkSession, root: str, exclude_run: str | None = Non
     return decided
 
 
+def record_dispositions(tokenized: DataFrame, root: str, run_id: str) -> None:
+    """Append the decisions of one run, in a folder that a retry of the run replaces."""
+    sinks.write_table(quarantine.file_dispositions(tokenized), run_folder(table_paths(root)[DISPOSITIONS], run_id))
+
+
 def derived_tables(valid: DataFrame) -> dict[str, DataFrame]:
     return {
         "card_tokenized": tables.card_main(valid),
@@ -100,8 +105,7 @@ def run_batch_etl(
         if name in wanted:
             _write(df, run_folder(paths[name], run_id), fmt)
     sinks.write_table(tables.rejected_cards(tokenized), run_folder(paths[BAD_DATA], run_id))
-    decisions = quarantine.file_dispositions(tokenized)
-    sinks.write_table(decisions, run_folder(paths[DISPOSITIONS], run_id))
+    record_dispositions(tokenized, root, run_id)
     return paths
 
 

@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail.functions import text, tokenize
-from adtrail.operators import analytics, market, tables
+from adtrail.operators import analytics, market, quarantine, tables
+from adtrail.plans import batch_etl
 from adtrail.session import work_path
 from adtrail.sources import cards as card_source
 from adtrail.sources import sinks
 
 # A repeatable load stamp for ``dl_loaded_date``; pass ``None`` for the clock.
 DEFAULT_LOAD_TIME = "2023-07-01 00:00:00"
+DEFAULT_RUN = "2023-07-01-00-00-00"
 SOURCE_ID = card_source.DEFAULT_SOURCE_ID
 
 TimeLike = dt.datetime | str | None
@@ -86,9 +88,11 @@ def parse_history_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cards.select("file_path", *[c.alias(n) for n, c in cols.items()])
 
 
-def card_tokenized_intermediate(spark: SparkSession, tables_dir: str) -> DataFrame:
+def card_tokenized_intermediate(
+    spark: SparkSession, tables_dir: str, source_id: str = SOURCE_ID, load_time: TimeLike = DEFAULT_LOAD_TIME
+) -> DataFrame:
     """The wide typed record of every landed card."""
-    return tokenized_cards(spark, tables_dir)
+    return tokenized_cards(spark, tables_dir, source_id, load_time)
 
 
 def normalize_special_spaces(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,48 +104,68 @@ def normalize_special_spaces(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- tables
 
 
-def card_direct_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def card_direct_table(
+    spark: SparkSession, tables_dir: str, source_id: str = SOURCE_ID, load_time: TimeLike = DEFAULT_LOAD_TIME
+) -> DataFrame:
     """The raw layer, written as Parquet and read back."""
     path = work_path(spark, "card_direct")
-    sinks.write_table(tables.card_direct(landed_cards(spark, tables_dir)), path)
+    sinks.write_table(tables.card_direct(landed_cards(spark, tables_dir, source_id, load_time)), path)
     return sinks.read_table(spark, path)
 
 
-def rejected_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cards failing validation with their reasons."""
-    return tables.rejected_cards(tokenized_cards(spark, tables_dir))
+def rejected_cards(spark: SparkSession, tables_dir: str, root: str | None = None, run_id: str = DEFAULT_RUN) -> DataFrame:
+    """Write cards failing validation, with their reasons, to the bad-data table in ``root`` (default: a new folder)."""
+    path = batch_etl.run_folder(batch_etl.table_paths(root or work_path(spark, "rejected_cards"))[batch_etl.BAD_DATA], run_id)
+    sinks.write_table(tables.rejected_cards(tokenized_cards(spark, tables_dir)), path)
+    return sinks.read_table(spark, path)
 
 
-def card_main_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def card_main_table(
+    spark: SparkSession, tables_dir: str, source_id: str = SOURCE_ID, load_time: TimeLike = DEFAULT_LOAD_TIME
+) -> DataFrame:
     """The main typed table of valid cards."""
-    return tables.card_main(valid_tokenized(spark, tables_dir))
+    return tables.card_main(valid_tokenized(spark, tables_dir, source_id, load_time))
 
 
-def card_options_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def card_options_table(
+    spark: SparkSession, tables_dir: str, source_id: str = SOURCE_ID, load_time: TimeLike = DEFAULT_LOAD_TIME
+) -> DataFrame:
     """One row per option item of each valid card."""
-    return tables.card_options(valid_tokenized(spark, tables_dir))
+    return tables.card_options(valid_tokenized(spark, tables_dir, source_id, load_time))
 
 
-def card_info_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def card_info_table(
+    spark: SparkSession, tables_dir: str, source_id: str = SOURCE_ID, load_time: TimeLike = DEFAULT_LOAD_TIME
+) -> DataFrame:
     """Listing URL and archive path of each valid card."""
-    return tables.card_info(valid_tokenized(spark, tables_dir))
+    return tables.card_info(valid_tokenized(spark, tables_dir, source_id, load_time))
 
 
-def card_gallery_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def card_gallery_table(
+    spark: SparkSession, tables_dir: str, source_id: str = SOURCE_ID, load_time: TimeLike = DEFAULT_LOAD_TIME
+) -> DataFrame:
     """One row per gallery image of each valid card, numbered from 0."""
-    return tables.card_gallery(valid_tokenized(spark, tables_dir))
+    return tables.card_gallery(valid_tokenized(spark, tables_dir, source_id, load_time))
 
 
-def card_price_history_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def card_price_history_table(
+    spark: SparkSession, tables_dir: str, source_id: str = SOURCE_ID, load_time: TimeLike = DEFAULT_LOAD_TIME
+) -> DataFrame:
     """One row per past price entry of each valid card, as date and price."""
-    return tables.card_price_history(valid_tokenized(spark, tables_dir))
+    return tables.card_price_history(valid_tokenized(spark, tables_dir, source_id, load_time))
 
 
-def file_dispositions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive-or-bad-data decision for every landed file."""
-    from adtrail.operators import quarantine
+def file_dispositions(spark: SparkSession, tables_dir: str, root: str | None = None, run_id: str = DEFAULT_RUN) -> DataFrame:
+    """Archive-or-bad-data decision for every landed file.
 
-    return quarantine.file_dispositions(tokenized_cards(spark, tables_dir))
+    Decisions are appended to the table in ``root`` (default: a new folder), and
+    files that an earlier run decided there are skipped.
+    """
+    root = root or work_path(spark, "file_dispositions")
+    decided = batch_etl.read_decisions(spark, root, exclude_run=run_id)
+    fresh = quarantine.skip_decided(tokenized_cards(spark, tables_dir), decided, "input_file_name")
+    batch_etl.record_dispositions(fresh, root, run_id)
+    return batch_etl.read_decisions(spark, root).drop("load_id")
 
 
 # ---------------------------------------------------------------- round trips
@@ -290,14 +314,15 @@ def landing_late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- batch job
 
 
-def card_batch_etl(spark: SparkSession, tables_dir: str, run_id: str = "2023-07-01-00-00-00") -> DataFrame:
+def card_batch_etl(
+    spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN, source_id: str = SOURCE_ID, load_time: TimeLike = DEFAULT_LOAD_TIME
+) -> DataFrame:
     """Run the whole batch job into a fresh folder and return its main table."""
     from adtrail import schemas
-    from adtrail.plans import batch_etl
 
     root = work_path(spark, "card_batch_etl")
     cards = card_source.read_card_records(spark, tables_dir)
-    batch_etl.run_batch_etl(spark, cards, root, run_id, load_time=DEFAULT_LOAD_TIME)
+    batch_etl.run_batch_etl(spark, cards, root, run_id, source_id, load_time)
     return batch_etl.read_output(spark, root, "card_tokenized").select(*schemas.MAIN_COLUMNS)
 
 

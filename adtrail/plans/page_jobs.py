@@ -6,17 +6,19 @@ projection, generator or join over the resulting parts.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtrail import schemas
 from adtrail.functions import text as text_fn
 from adtrail.operators import extract, graph, landing, pages, registry, search
-from adtrail.plans import registry_jobs
+from adtrail.plans import batch_etl, card_jobs, registry_jobs
 from adtrail.session import work_path, written
 from adtrail.sources import cards as card_source
-from adtrail.sources import sinks
+from adtrail.sources import registry_store, sinks
 
 P = extract.P
 
@@ -179,16 +181,47 @@ def url_slugs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_us_cards(spark: SparkSession, tables_dir: str, run: str = "2023-07-01-00-00-00") -> DataFrame:
     """US listing pages -> cards (+ parse_error); good cards are landed as JSON Lines."""
     cards = extract.us_cards(parsed_pages(spark, tables_dir, [pages.US_LISTING]))
-    path = work_path(spark, "extracted_cards")
-    sinks.write_table(cards, path)
-    cards = sinks.read_table(spark, path)
-    good = cards.where(~F.col("parse_error")).drop("parse_error")
-    slug = extract.url_slug_columns(F.col("url"))["slug"]
-    landed = good.withColumn("file_path", F.concat(F.lit(f"scrapped_data/autolot/json/{run}/"), slug, F.lit(".json")))
-    landing.land_cards_json(landed, os.path.join(path + "-landed"), run)
+    cards = written(cards, "extracted_cards")
+    land_us_cards(cards.where(~F.col("parse_error")), work_path(spark, "extracted_cards-landed"), run)
     return cards
 
 
+def land_us_cards(cards: DataFrame, root: str, run: str) -> None:
+    """Land the run's cards as JSON Lines, each under the file name its URL gives."""
+    slug = extract.url_slug_columns(F.col("url"))["slug"]
+    path = F.concat(F.lit(f"scrapped_data/autolot/json/{run}/"), slug, F.lit(".json"))
+    landing.land_cards_json(cards.withColumn("file_path", path), root, run)
+
+
+def us_crawl_to_tables(
+    spark: SparkSession, tables_dir: str, source_id: str = card_source.DEFAULT_SOURCE_ID,
+    load_time: card_jobs.TimeLike = card_jobs.DEFAULT_LOAD_TIME,
+) -> DataFrame:
+    """The US site end to end: stored listing pages to the published card tables; returns the main one."""
+    root = work_path(spark, "us_crawl")
+    run_us_crawl(spark, stored_pages(spark, tables_dir), root, card_jobs.DEFAULT_RUN, source_id, load_time)
+    return batch_etl.read_output(spark, root, "card_tokenized").select(*schemas.MAIN_COLUMNS)
+
+
+def run_us_crawl(
+    spark: SparkSession, stored: DataFrame, root: str, run: str, source_id: str, load_time: card_jobs.TimeLike
+) -> None:
+    """Parse pages, land their cards, set faulty pages aside and run the batch job on the cards.
+
+    A card's file name comes from its page's URL and fetch time, so a later run
+    over the same pages finds its files decided and adds no rows.
+    """
+    cards = written(extract.us_cards(pages.with_page_parts(stored, kinds=[pages.US_LISTING])), "us_cards")
+    usable = ~F.col("parse_error") & F.coalesce(F.col("title").rlike(r"\S"), F.lit(False))
+    sinks.write_table(cards.where(~usable).select("url", "scrap_date"), os.path.join(root, "bad_pages", f"run={run}"))
+    fetched = F.unix_micros("scrap_date").cast("string")
+    slug = extract.url_slug_columns(F.col("url"))["slug"]
+    path = F.concat(F.concat_ws("/", F.lit("scrapped_data/autolot/json"), fetched, slug), F.lit(".json"))
+    good = text_fn.normalize_spaces(cards.where(usable).drop("parse_error").withColumn("file_path", path))
+    landing.land_cards_json(good, os.path.join(root, "landed"), run)
+    batch_etl.run_batch_etl(spark, good, root, run, source_id, load_time)
+
+
 # ------------------------------------------------------------ BY site
 
 
@@ -268,11 +301,17 @@ def by_site_options(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------ scrape outcomes
 
 
-def classify_scrape_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def classify_scrape_outcomes(
+    spark: SparkSession, tables_dir: str, as_of: registry_jobs.TimeLike = registry_jobs.AS_OF,
+    refresh_hours: int = registry_jobs.REFRESH_HOURS,
+) -> DataFrame:
     """New status of each due ad from its latest stored page."""
-    due = registry.due_ads(card_source.read_table(spark, tables_dir, "ads"), registry_jobs.AS_OF,
-                           registry_jobs.REFRESH_HOURS)
-    stored = stored_pages(spark, tables_dir)
+    due = registry.due_ads(card_source.read_table(spark, tables_dir, "ads"), as_of, refresh_hours)
+    return read_due_pages(due, stored_pages(spark, tables_dir))[0].drop("url")
+
+
+def read_due_pages(due: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(ads_id, url, ad_status) of the due ads whose latest stored page tells their status, and those pages' cards."""
     wanted = due.where(~F.col("url").contains("?")).select("url").distinct()
     candidates = stored.join(wanted, "url", "left_semi")
     # The newest fetch is found without its HTML, which then stays where it was read.
@@ -298,5 +337,41 @@ def classify_scrape_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
         .when(F.col("parse_error") | ~F.col("title").rlike(r"\S") | ~F.coalesce(whole, F.lit(False)), F.lit(-1))
         .otherwise(F.lit(2))
     )
-    out = j.select("ads_id", status.cast("int").alias("ad_status"))
-    return out.where(F.col("ad_status").isNotNull())
+    out = j.select("ads_id", "url", status.cast("int").alias("ad_status"))
+    return out.where(F.col("ad_status").isNotNull()), cards
+
+
+def scraper_run(
+    spark: SparkSession, tables_dir: str, as_of: registry_jobs.TimeLike = registry_jobs.AS_OF,
+    refresh_hours: int = registry_jobs.REFRESH_HOURS,
+) -> DataFrame:
+    """Read the stored pages of all due ads, land their cards and return the next registry snapshot."""
+    ads, archive, log = (card_source.read_table(spark, tables_dir, name) for name in ("ads", "ads_archive", "process_log"))
+    root = work_path(spark, "scraper_run")
+    result = run_scraper(spark, ads, stored_pages(spark, tables_dir), archive, log, root, as_of, refresh_hours)
+    return sinks.read_table(spark, result["ads"])
+
+
+def run_scraper(
+    spark: SparkSession,
+    ads: DataFrame,
+    stored: DataFrame,
+    archive: DataFrame,
+    process_log: DataFrame,
+    root: str,
+    as_of: registry_jobs.TimeLike,
+    refresh_hours: int,
+    run_id: int | None = None,
+) -> dict[str, str]:
+    """The scraper job over stored pages; cards, archive rows and snapshot go to folders of this run, which a retry replaces."""
+    run_id = run_id or registry_jobs.next_run_id(process_log)
+    started = dt.datetime.now(dt.timezone.utc)
+    registry_store.RunLedger(spark, os.path.join(root, "process_log")).open(run_id, "scraper run", started)
+    found, cards = read_due_pages(registry.due_ads(ads, as_of, refresh_hours), stored)
+    found = written(found, "page_outcomes")
+    parsed = found.where(F.col("ad_status") == registry.PARSED)
+    land_us_cards(cards.join(parsed, "url", "left_semi"), os.path.join(root, "cards"), str(run_id))
+    outcomes = found.select(
+        "ads_id", F.lit(run_id).cast("bigint").alias("process_log_id"), "ad_status", registry.instant(as_of).alias("attempted_at")
+    )
+    return registry_jobs.run_scraper_registry(spark, ads, outcomes, archive, process_log, root, run_id, started)

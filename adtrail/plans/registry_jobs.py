@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail import schemas
-from adtrail.operators import asof, registry, search
+from adtrail.operators import asof, market, registry, search
 from adtrail.plans import card_jobs
 from adtrail.session import work_path
 from adtrail.sources import cards as card_source
@@ -24,6 +24,10 @@ from adtrail.sources import registry_store, sinks
 
 AS_OF = registry.DEFAULT_AS_OF
 REFRESH_HOURS = registry.DEFAULT_REFRESH_HOURS
+FIRST_RUN = 1
+PAGE_KEY = ["process_log_id", "year", "price_min", "page_num"]
+
+TimeLike = dt.datetime | str
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -34,14 +38,16 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 # ------------------------------------------------------------ due work
 
 
-def due_ads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ads due for (re)scraping at the default as-of time."""
-    return registry.due_ads(_t(spark, tables_dir, "ads"), AS_OF, REFRESH_HOURS)
+def due_ads(spark: SparkSession, tables_dir: str, as_of: TimeLike = AS_OF, refresh_hours: int = REFRESH_HOURS) -> DataFrame:
+    """Ads due for (re)scraping at ``as_of``."""
+    return registry.due_ads(_t(spark, tables_dir, "ads"), as_of, refresh_hours)
 
 
-def top_priority_ads(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+def top_priority_ads(
+    spark: SparkSession, tables_dir: str, k: int = 10, as_of: TimeLike = AS_OF, refresh_hours: int = REFRESH_HOURS
+) -> DataFrame:
     """The k due ads to scrape first: new ads, then the stalest parsed ones."""
-    return registry.top_priority_ads(_t(spark, tables_dir, "ads"), k, AS_OF, REFRESH_HOURS)
+    return registry.top_priority_ads(_t(spark, tables_dir, "ads"), k, as_of, refresh_hours)
 
 
 def draw_start_group(spark: SparkSession, groups: DataFrame, seed: int) -> int:
@@ -50,21 +56,26 @@ def draw_start_group(spark: SparkSession, groups: DataFrame, seed: int) -> int:
     return int(random.Random(seed).random() * top)
 
 
-def sample_due_ads(spark: SparkSession, tables_dir: str, k: int = 10, seed: int = 7) -> DataFrame:
-    """From a seeded random start group: a block of due ads, then the k best."""
-    groups = _t(spark, tables_dir, "ad_groups")
-    start = draw_start_group(spark, groups, seed)
-    return registry.sample_due_ads(_t(spark, tables_dir, "ads"), start, k, AS_OF, REFRESH_HOURS)
+def sample_due_ads(
+    spark: SparkSession, tables_dir: str, k: int = 10, seed: int = 7, start_group: int | None = None,
+    as_of: TimeLike = AS_OF, refresh_hours: int = REFRESH_HOURS,
+) -> DataFrame:
+    """From ``start_group`` (default: a seeded random one): a block of due ads, then the k best."""
+    if start_group is None:
+        start_group = draw_start_group(spark, _t(spark, tables_dir, "ad_groups"), seed)
+    return registry.sample_due_ads(_t(spark, tables_dir, "ads"), start_group, k, as_of, refresh_hours)
 
 
-def work_remaining(spark: SparkSession, tables_dir: str) -> DataFrame:
+def work_remaining(spark: SparkSession, tables_dir: str, as_of: TimeLike = AS_OF, refresh_hours: int = REFRESH_HOURS) -> DataFrame:
     """Whether any registered ad is due."""
-    return registry.work_remaining(_t(spark, tables_dir, "ads"), AS_OF, REFRESH_HOURS)
+    return registry.work_remaining(_t(spark, tables_dir, "ads"), as_of, refresh_hours)
 
 
-def due_ads_age_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+def due_ads_age_buckets(
+    spark: SparkSession, tables_dir: str, as_of: TimeLike = AS_OF, refresh_hours: int = REFRESH_HOURS
+) -> DataFrame:
     """Due ads counted by status and age since the last status change."""
-    return registry.due_ads_age_buckets(due_ads(spark, tables_dir))
+    return registry.due_ads_age_buckets(due_ads(spark, tables_dir, as_of, refresh_hours))
 
 
 # ------------------------------------------------------------ outcomes
@@ -80,11 +91,23 @@ def refresh_ads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registry.refresh_ads(_t(spark, tables_dir, "ads"), _t(spark, tables_dir, "scrape_outcomes"))
 
 
-def archive_ads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One archive row per outcome of a registered ad, with fresh row ids."""
-    return registry.archive_rows(
-        _t(spark, tables_dir, "ads"), _t(spark, tables_dir, "scrape_outcomes"), _t(spark, tables_dir, "ads_archive")
+def append_archive(ads: DataFrame, outcomes: DataFrame, archive: DataFrame, root: str, run_id: int) -> str:
+    """Append the outcomes' archive rows in the run's own folder, which a retry replaces; returns the folder."""
+    path = os.path.join(root, "ads_archive", f"run={run_id}")
+    sinks.write_table(registry.archive_rows(ads, outcomes, archive), path)
+    return path
+
+
+def archive_ads(spark: SparkSession, tables_dir: str, root: str | None = None, run_id: int = FIRST_RUN) -> DataFrame:
+    """Append one archive row per outcome of a registered ad, with fresh row ids; returns the new rows.
+
+    The archive table lies in ``root`` (default: a new folder).
+    """
+    path = append_archive(
+        _t(spark, tables_dir, "ads"), _t(spark, tables_dir, "scrape_outcomes"), _t(spark, tables_dir, "ads_archive"),
+        root or work_path(spark, "archive_ads"), run_id,
     )
+    return sinks.read_table(spark, path)
 
 
 def scraper_registry_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,8 +145,7 @@ def run_scraper_registry(
     now = now or dt.datetime.now(dt.timezone.utc)
     ledger = registry_store.RunLedger(spark, os.path.join(root, "process_log"))
     ledger.open(run_id, "scraper run", now)
-    archive_path = os.path.join(root, "ads_archive", f"run={run_id}")
-    sinks.write_table(registry.archive_rows(ads, outcomes, archive), archive_path)
+    archive_path = append_archive(ads, outcomes, archive, root, run_id)
     snapshot_path = os.path.join(root, "ads", f"version={run_id}")
     sinks.write_table(registry.next_snapshot(ads, outcomes), snapshot_path)
     ledger.close(run_id, "scraper run", now, dt.datetime.now(dt.timezone.utc))
@@ -209,6 +231,14 @@ def cards_to_registry_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def dealer_inventory_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dealer address and week: listings first seen and listings delisted."""
+    return market.inventory_turnover(
+        card_source.read_card_records(spark, tables_dir), _t(spark, tables_dir, "ads"),
+        _t(spark, tables_dir, "ads_archive"), _t(spark, tables_dir, "scrape_outcomes"),
+    )
+
+
 def price_at_attempt(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each scrape attempt with the latest valid price seen at or before it."""
     outcomes = _t(spark, tables_dir, "scrape_outcomes")
@@ -249,16 +279,39 @@ def crawl_coverage_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.crawl_coverage_by_year(prune_search_grid(spark, tables_dir))
 
 
-def record_ad_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """New ad groups, one per non-empty results page."""
-    return search.record_ad_groups(_t(spark, tables_dir, "search_results"), _t(spark, tables_dir, "ad_groups"))
+def append_groups(pages: DataFrame, groups: DataFrame, root: str, run_id: int) -> DataFrame:
+    """Append one group per non-empty page in the run's own folder; returns the new groups."""
+    path = os.path.join(root, "ad_groups", f"run={run_id}")
+    sinks.write_table(search.record_ad_groups(pages, groups), path)
+    return sinks.read_table(pages.sparkSession, path)
 
 
-def register_new_ads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Listing URLs from results pages not yet in the registry, as new ads."""
-    return search.register_new_ads(
-        _t(spark, tables_dir, "search_results"), _t(spark, tables_dir, "ads"), _t(spark, tables_dir, "ads_archive")
-    )
+def append_new_ads(
+    results: DataFrame, ads: DataFrame, archive: DataFrame, groups: DataFrame, root: str, run_id: int
+) -> DataFrame:
+    """Append URLs that ``ads`` does not hold yet, each linked to the group of the page it was first found on."""
+    new_ads = search.register_new_ads(results, ads, archive)
+    page_groups = groups.groupBy(*PAGE_KEY, "insert_date").agg(F.min("ad_group_id").alias("ad_group_id"))
+    page_groups = page_groups.withColumnRenamed("process_log_id", "insert_process_log_id")
+    page = ["year", "price_min", "page_num", "insert_process_log_id", "insert_date"]
+    path = os.path.join(root, "new_ads", f"run={run_id}")
+    sinks.write_table(new_ads.join(page_groups, page, "left").select(*new_ads.columns, "ad_group_id"), path)
+    return sinks.read_table(results.sparkSession, path)
+
+
+def record_ad_groups(spark: SparkSession, tables_dir: str, root: str | None = None, run_id: int = FIRST_RUN) -> DataFrame:
+    """Append one new ad group per non-empty results page to the groups in ``root`` (default: a new folder)."""
+    root = root or work_path(spark, "record_ad_groups")
+    return append_groups(_t(spark, tables_dir, "search_results"), _t(spark, tables_dir, "ad_groups"), root, run_id)
+
+
+def register_new_ads(spark: SparkSession, tables_dir: str, root: str | None = None, run_id: int = FIRST_RUN) -> DataFrame:
+    """Append listing URLs from results pages not yet in the registry, linked to their pages' new groups."""
+    root = root or work_path(spark, "register_new_ads")
+    results = _t(spark, tables_dir, "search_results")
+    groups = append_groups(results, _t(spark, tables_dir, "ad_groups"), root, run_id)
+    ads, archive = _t(spark, tables_dir, "ads"), _t(spark, tables_dir, "ads_archive")
+    return append_new_ads(results, ads, archive, groups, root, run_id).drop("ad_group_id")
 
 
 def finder_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -299,27 +352,14 @@ def run_finder(
     now = dt.datetime.now(dt.timezone.utc)
     ledger = registry_store.RunLedger(spark, os.path.join(root, "process_log"))
     ledger.open(run_id, "finder run", now)
-    page_key = ["process_log_id", "year", "price_min", "page_num"]
-    recorded = groups.select(*page_key, F.col("insert_date").alias("fetched_at"))
-    fresh_pages = results.join(recorded, page_key + ["fetched_at"], "left_anti")
-    new_groups = search.record_ad_groups(fresh_pages, groups)
-    groups_path = os.path.join(root, "ad_groups", f"run={run_id}")
-    sinks.write_table(new_groups, groups_path)
-    new_groups = sinks.read_table(spark, groups_path)
+    recorded = groups.select(*PAGE_KEY, F.col("insert_date").alias("fetched_at"))
+    fresh_pages = results.join(recorded, PAGE_KEY + ["fetched_at"], "left_anti")
+    new_groups = append_groups(fresh_pages, groups, root, run_id)
     # Registration looks at every fetched page (it is idempotent against ads);
     # each new ad links to its page's group, recorded now or in an earlier run.
-    new_ads = search.register_new_ads(results, ads, archive)
-    page_groups = (
-        groups.select(*page_key, "insert_date", "ad_group_id")
-        .unionByName(new_groups.select(*page_key, "insert_date", "ad_group_id"))
-        .groupBy(*page_key, "insert_date")
-        .agg(F.min("ad_group_id").alias("ad_group_id"))
-        .withColumnRenamed("process_log_id", "insert_process_log_id")
-    )
-    linked = new_ads.drop("ad_group_id").join(
-        page_groups, ["year", "price_min", "page_num", "insert_process_log_id", "insert_date"], "left"
-    ).select(*schemas.ADS_COLUMNS)
-    snapshot = ads.select(*schemas.ADS_COLUMNS).unionByName(linked)
+    all_groups = groups.select(*new_groups.columns).unionByName(new_groups)
+    new_ads = append_new_ads(results, ads, archive, all_groups, root, run_id)
+    snapshot = ads.select(*schemas.ADS_COLUMNS).unionByName(new_ads.select(*schemas.ADS_COLUMNS))
     snapshot_path = os.path.join(root, "ads", f"version={run_id}")
     sinks.write_table(snapshot, snapshot_path)
     grid = search.search_grid(spark, max_year=max_year)
@@ -329,5 +369,5 @@ def run_finder(
     sinks.write_table(search.search_progress(sinks.read_table(spark, states_path)),
                       os.path.join(root, "search_progress", f"run={run_id}"))
     ledger.close(run_id, "finder run", now, dt.datetime.now(dt.timezone.utc))
-    return {"ads": snapshot_path, "ad_groups": groups_path, "search_grid": states_path, "process_log": ledger.path}
+    return {"ads": snapshot_path, "ad_groups": os.path.join(root, "ad_groups", f"run={run_id}"), "search_grid": states_path, "process_log": ledger.path}
 
