@@ -152,8 +152,10 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     trees = grower.fit(fitting)
     held = rows.where("part = 3")
     held = held if held.select("toxic").distinct().count() == 2 else rows
-    calibrator = IsotonicRegression(featuresCol="_margin", labelCol="toxic", predictionCol="_calibrated")
-    return ToxicityModel(stems, trees, calibrator.fit(_raw_score(trees, held).select("_margin", "toxic")))
+    # Most documents share a few scores; the fit pools equal scores anyway, so they are summed before it.
+    pooled = _raw_score(trees, held).groupBy("_margin").agg(F.avg("toxic").alias("toxic"), F.count(F.lit(1)).cast("double").alias("rows"))
+    calibrator = IsotonicRegression(featuresCol="_margin", labelCol="toxic", weightCol="rows", predictionCol="_calibrated")
+    return ToxicityModel(stems, trees, calibrator.fit(pooled))
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
