@@ -5,12 +5,14 @@ corpus.  The filter stores a count as its logarithm: an n-gram seen *c* times
 is put in once for each level from 1 to 1 + log2(c).  A reader probes level
 after level until one is missing, which gives the count to within a factor of
 two.  A false hit can only raise a count, and each further level makes it
-rarer.  The filter grows with the corpus up to ``MAX_FILTER_BYTES``; beyond
-that size all n-grams still go in, with fewer bits for each and so more false
-hits.
+rarer.  The filter grows with the corpus, so every stored level has
+``BITS_PER_ENTRY`` bits at any size.
 
 The filter is built in segments, one task each, from counts that were summed
-per task before the shuffle.
+per task before the shuffle.  Segments go to the workers in blocks of at most
+``BLOCK_BYTES``.  A filter of one block is read while the texts are scored; with
+more blocks the texts are read once for each, and the levels found are put
+together per text.
 
 A plain unigram score with exact counts is given beside the model's.  The
 ``COMMON_TOKENS`` most frequent tokens are sent to the workers; the rare rest
@@ -41,7 +43,7 @@ PENDING_KEYS = 4_000_000
 BITS_PER_ENTRY = 12
 LEVEL_BITS = 4
 MAX_LEVEL = 40
-MAX_FILTER_BYTES = 2**29
+BLOCK_BYTES = 2**29
 SEGMENT_TOKENS = 2**21
 BIGRAM_WEIGHT = 0.2
 START_KEY = np.uint64(0x243F6A8885A308D3)
@@ -79,17 +81,18 @@ def bigram_keys(keys: np.ndarray) -> np.ndarray:
 
 @dataclass
 class CountFilter:
-    """The Bloom filter's segments laid end to end; ``segments`` is a power of two."""
+    """A block of the Bloom filter's segments laid end to end; a segment outside the block has size 0."""
 
     words: np.ndarray
     first: np.ndarray
     size: np.ndarray
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
-        """The highest level stored for each key without a gap below it; 0: unseen."""
+        """The highest level stored for each key without a gap below it; 0: unseen, or in another block."""
         found = np.zeros(len(keys), dtype=np.int64)
         segment = segment_of(keys, len(self.size))
-        size, first, place = self.size[segment], self.first[segment], np.arange(len(keys))
+        place = np.flatnonzero(self.size[segment])
+        keys, size, first = keys[place], self.size[segment[place]], self.first[segment[place]]
         for level in range(1, MAX_LEVEL + 1):
             word, bits = marked_bits(keys, level, size)
             stored = self.words[first + word]
@@ -105,10 +108,10 @@ def segment_of(keys: np.ndarray, segments: int) -> np.ndarray:
     return (mixed(keys, 0) % np.uint64(segments)).astype(np.int64)
 
 
-def _segment_bits(keys: np.ndarray, counts: np.ndarray, bits_per_entry: float) -> bytes:
+def _segment_bits(keys: np.ndarray, counts: np.ndarray) -> bytes:
     """One segment that holds every key at all levels up to that of its count."""
     levels = 1 + np.floor(np.log2(counts)).astype(np.int64)
-    words = max(1, math.ceil(int(levels.sum()) * bits_per_entry / 64))
+    words = max(1, math.ceil(int(levels.sum()) * BITS_PER_ENTRY / 64))
     marked = np.zeros(64 * words, dtype=bool)
     for level in range(1, int(levels.max(initial=0)) + 1):
         word, bits = marked_bits(keys[levels >= level], level, np.uint64(words))
@@ -139,9 +142,13 @@ def token_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(run, "token binary, n bigint").groupBy("token").agg(F.sum("n").alias("n")).where("n > 0")
 
 
-def count_filter(texts: DataFrame, tokens: int) -> CountFilter:
-    """The filter of all token and token-pair counts in ``texts``, which hold ``tokens`` tokens."""
-    segments = 1 << max(4, math.ceil(math.log2(max(1, tokens / SEGMENT_TOKENS))))
+def segment_count(tokens: int) -> int:
+    return 1 << max(4, math.ceil(math.log2(max(1, tokens / SEGMENT_TOKENS))))
+
+
+def filter_segments(texts: DataFrame, tokens: int) -> DataFrame:
+    """(segment, bits): the filter of all token and token-pair counts in ``texts``, which hold ``tokens`` tokens."""
+    segments = segment_count(tokens)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending: list[np.ndarray] = []
@@ -173,8 +180,6 @@ def count_filter(texts: DataFrame, tokens: int) -> CountFilter:
         if pending:
             yield rows()
 
-    bits_per_entry = min(BITS_PER_ENTRY, 8 * MAX_FILTER_BYTES / max(1, 2 * tokens))
-
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own: int | None = None
         keys: list[np.ndarray] = []
@@ -183,7 +188,7 @@ def count_filter(texts: DataFrame, tokens: int) -> CountFilter:
         def row() -> pa.RecordBatch:
             distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
             sums = np.bincount(place, weights=np.concatenate(counts), minlength=len(distinct))
-            bits = _segment_bits(distinct, sums, bits_per_entry)
+            bits = _segment_bits(distinct, sums)
             return pa.RecordBatch.from_arrays([pa.array([own], type=pa.int32()), pa.array([bits], type=pa.binary())], names=["segment", "bits"])
 
         for batch in slices(batches, 16):
@@ -199,24 +204,47 @@ def count_filter(texts: DataFrame, tokens: int) -> CountFilter:
 
     counted = texts.select("text").mapInArrow(count, "segment int, keys binary, counts binary")
     together = counted.repartition(segments, "segment").sortWithinPartitions("segment")
-    built = written(together.mapInArrow(build, "segment int, bits binary"), "count-filter")
-    parts = {row["segment"]: bytes(row["bits"]) for row in built.toLocalIterator()}  # at most MAX_FILTER_BYTES in all
-    ordered = [parts.get(segment, bytes(8)) for segment in range(segments)]
-    sizes = np.array([len(part) // 8 for part in ordered], dtype=np.int64)
-    return CountFilter(np.frombuffer(b"".join(ordered), dtype="<u8"), np.cumsum(sizes) - sizes, sizes.astype(np.uint64))
+    return written(together.mapInArrow(build, "segment int, bits binary"), "count-filter")
+
+
+def filter_blocks(stored: DataFrame, segments: int) -> list[np.ndarray]:
+    """For each block the size in 64-bit words of all ``segments``, 0 for those of other blocks."""
+    rows = stored.select("segment", F.octet_length("bits").alias("bytes")).collect()  # one short row per segment
+    blocks, held = [np.zeros(segments, dtype=np.uint64)], 0
+    for row in sorted(rows):
+        if held and held + row["bytes"] > BLOCK_BYTES:
+            blocks.append(np.zeros(segments, dtype=np.uint64))
+            held = 0
+        blocks[-1][row["segment"]] = row["bytes"] // 8
+        held += row["bytes"]
+    return blocks
+
+
+def read_block(stored: DataFrame, size: np.ndarray) -> CountFilter:
+    """The filter block whose segments have these sizes."""
+    ends = np.cumsum(size.astype(np.int64))
+    first = ends - size.astype(np.int64)
+    words = np.zeros(int(ends[-1]), dtype="<u8")
+    own = np.flatnonzero(size)
+    if len(own):
+        for row in stored.where(F.col("segment").between(int(own[0]), int(own[-1]))).toLocalIterator():
+            at = first[row["segment"]]
+            words[at : at + len(row["bits"]) // 8] = np.frombuffer(row["bits"], dtype="<u8")
+    return CountFilter(words, first, size)
+
+
+def text_levels(filter_: CountFilter, keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Levels of all token keys of some texts, laid end to end, and of all their pairs."""
+    # Words repeat, so each distinct one is looked up once.
+    distinct_keys, place = np.unique(np.concatenate(keys), return_inverse=True)
+    return filter_.levels(distinct_keys)[place], filter_.levels(np.concatenate([bigram_keys(own) for own in keys]))
 
 
-def model_score(filter_: CountFilter, keys: list[np.ndarray], tokens: int, distinct: int) -> list[float]:
-    """log10 probability of each text given as token keys: bigrams mixed with smoothed unigrams."""
-    lengths = np.array([len(own) - 1 for own in keys])
+def model_score(levels: np.ndarray, pair_level: np.ndarray, lengths: np.ndarray, tokens: int, distinct: int) -> list[float]:
+    """log10 probability of texts of these lengths, given their levels: bigrams mixed with smoothed unigrams."""
     ends = np.cumsum(lengths + 1)
-    # Words repeat, so each distinct one is looked up once.
-    distinct_keys, place = np.unique(np.concatenate(keys), return_inverse=True)
-    levels = filter_.levels(distinct_keys)[place]
     word_level, before_level = np.delete(levels, ends - lengths - 1), np.delete(levels, ends - 1)
     seen = before_level > 0
-    pair_level = np.zeros(len(seen), dtype=np.int64)
-    pair_level[seen] = filter_.levels(np.concatenate([bigram_keys(own) for own in keys])[seen])
     # A level stands for counts from 2^(level-1) up to twice that; pairs take the lower end and
     # their first word the upper, so the pairs' shares never sum to more than 1.
     count = lambda level: np.where(level > 0, 2.0 ** (level - 1), 0.0)
@@ -227,6 +255,39 @@ def model_score(filter_: CountFilter, keys: list[np.ndarray], tokens: int, disti
     return np.add.reduceat(np.log10(np.minimum(probability, 1.0)), starts).tolist()
 
 
+def _scores_by_block(texts: DataFrame, stored: DataFrame, blocks: list[np.ndarray], tokens: int, distinct: int) -> DataFrame:
+    """(row, score) for stored ``texts`` with row numbers, with one block of the filter at a time on the workers."""
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            keys = [token_keys(text) for text in batch.column(1).to_pylist()]
+            levels, pairs = (found.astype(np.uint8) for found in text_levels(shared.value, keys))
+            ends = np.cumsum([len(own) for own in keys])
+            rows = [
+                levels[end - len(own) : end].tobytes() + pairs[end - len(own) - i : end - i - 1].tobytes()
+                for i, (own, end) in enumerate(zip(keys, ends))
+            ]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, type=pa.binary())], names=["row", "levels"])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            # Each key lies in one block; the others gave it 0.
+            both = [np.maximum.reduce([np.frombuffer(part, dtype=np.uint8) for part in parts]) for parts in batch.column(1).to_pylist()]
+            lengths = np.array([len(own) // 2 for own in both])
+            levels = np.concatenate([own[: n + 1] for own, n in zip(both, lengths)]).astype(np.int64)
+            pairs = np.concatenate([own[n + 1 :] for own, n in zip(both, lengths)]).astype(np.int64)
+            scores = model_score(levels, pairs, lengths, tokens, distinct)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, type=pa.float64())], names=["row", "score"])
+
+    found = []
+    for block in blocks:
+        shared = texts.sparkSession.sparkContext.broadcast(read_block(stored, block))
+        found.append(written(texts.select("row", "text").mapInArrow(look_up, "row bigint, levels binary"), "levels"))
+        shared.destroy()
+    together = reduce(DataFrame.unionByName, found).groupBy("row").agg(F.collect_list("levels").alias("levels"))
+    return together.mapInArrow(score, "row bigint, score double")
+
+
 def _common(counts: DataFrame) -> tuple[dict[bytes, int], int]:
     """The most frequent tokens, at most ``COMMON_TOKENS``, and the lowest count among them."""
     left, lowest = COMMON_TOKENS, 2**62
@@ -253,7 +314,10 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("distinct")).first()
     tokens, distinct = totals["tokens"], totals["distinct"]
     common, lowest = _common(counts)
-    shared = spark.sparkContext.broadcast((common, count_filter(training, tokens)))
+    stored = filter_segments(training, tokens)
+    blocks = filter_blocks(stored, segment_count(tokens))
+    whole = len(blocks) == 1
+    shared = spark.sparkContext.broadcast((common, read_block(stored, blocks[0]) if whole else None))
     spread = tokens + 0.5 * (distinct + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -272,19 +336,25 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                 n_known.append(len(found))
                 base.append(math.fsum(map(share.__getitem__, found)))
                 rare.append([token for token in own if token not in known] if len(found) < len(own) else [])
-            scores = model_score(filter_, [token_keys(text) for text in texts], tokens, distinct)
+            scores = [None] * len(texts)
+            if filter_:
+                levels = text_levels(filter_, [token_keys(text) for text in texts])
+                scores = model_score(*levels, np.array(n_tokens), tokens, distinct)
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column(0), pa.array(n_tokens, type=pa.int64()), pa.array(n_known, type=pa.int64()),
+                    batch.column(0), batch.column(2), pa.array(n_tokens, type=pa.int64()), pa.array(n_known, type=pa.int64()),
                     pa.array(base, type=pa.float64()), pa.array(scores, type=pa.float64()), pa.array(rare, type=pa.list_(pa.binary())),
                 ],
-                names=["doc_id", "n_tokens", "common", "common_score", "score", "rare"],
+                names=["doc_id", "row", "n_tokens", "common", "common_score", "score", "rare"],
             )
 
-    schema = "doc_id bigint, n_tokens bigint, common bigint, common_score double, score double, rare array<binary>"
-    scored = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, schema)
-    # Stored once, so that the row numbers stay the same for both uses below.
-    rows = written(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
+    schema = "doc_id bigint, row bigint, n_tokens bigint, common bigint, common_score double, score double, rare array<binary>"
+    numbered = docs.select(F.col("doc_id").cast("bigint"), "text", F.monotonically_increasing_id().alias("row"))
+    # Stored once, so that the row numbers stay the same for all uses below.
+    texts = numbered if whole else written(numbered, "numbered-texts")
+    rows = written(texts.mapInArrow(run, schema), "scored")
+    if not whole:
+        rows = rows.drop("score").join(_scores_by_block(texts, stored, blocks, tokens, distinct), "row")
     rare = rows.select("row", F.explode("rare").alias("token")).join(counts.where(F.col("n") < lowest), "token", "left")
     rest = rare.groupBy("row").agg(
         F.count("n").alias("rare_known"),

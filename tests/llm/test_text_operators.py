@@ -125,12 +125,24 @@ def test_base_score_is_exact_and_model_reads_counts(spark, monkeypatch):
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), sum(t in counts for t in own), total)
         assert row.base_score == pytest.approx(sum(math.log10((counts[t] + 0.5) / spread) for t in own))
         assert row.score < 0
-    filter_ = language_model.count_filter(training, total)
+    stored = language_model.filter_segments(training, total)
+    [block] = language_model.filter_blocks(stored, language_model.segment_count(total))
+    filter_ = language_model.read_block(stored, block)
     for word, n in counts.items():
         level = filter_.levels(language_model.token_keys(word.decode())[1:2] if word != language_model.END else language_model.token_keys("")[1:])
         assert level[0] >= 1 + int(math.log2(n))
 
 
+def test_model_score_does_not_depend_on_the_block_size(spark, monkeypatch):
+    texts = some_texts(60, 50, 9) + ["", None, "word1 never seen before"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    training = docs.where("doc_id < 50")
+    scores = lambda: {r.doc_id: r.score for r in language_model.score_texts(docs, training).collect()}
+    whole = scores()
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 1500)
+    assert scores() == pytest.approx(whole)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
