@@ -15,7 +15,7 @@ rests alone, never on the number of documents:
 
 The plan says which ranks of each rest length go where.  Spark numbers the
 rests per length with hash buckets, and every task looks its rows up in the
-plan, whose size is bounded by the window size.
+plan, whose size is bounded by the window size, and cuts their token ids.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adtrail.llm.texts import crc32, documents, slices
+from adtrail.llm.texts import documents, slices
 from adtrail.llm.tokens import END_ID, encoder, tokenizer_path
 from adtrail.session import ship_package, written
 
@@ -36,9 +36,7 @@ WINDOW = 1024
 SLACK = 8
 BUCKETS = 256
 SOLVER_STEPS = 150
-PIECES = (
-    "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
-)
+PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
 @dataclass
@@ -131,39 +129,24 @@ def make_plan(histogram: np.ndarray, window: int = WINDOW) -> Plan:
     return Plan(table, taken, cut_at, sequences, -(-position // window))
 
 
-def measured(docs: DataFrame, tokenizer: str, window: int = WINDOW) -> DataFrame:
-    """(doc_id, tokens, rest, window_crcs, rest_crc, part_crcs) for every row: checksums of all parts it may be cut into."""
+def encoded(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """(doc_id, ids) for every row: its token ids and the end id, as little-endian unsigned 32-bit numbers."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = END_ID.to_bytes(4, "little")
         for batch in slices(batches):
-            rows = []
-            for ids in encoder(tokenizer).encode(batch.column(1).to_pylist()):
-                ids += end
-                tokens = len(ids) // 4
-                rest = tokens % window
-                full = [crc32(ids[4 * at : 4 * (at + window)]) for at in range(0, tokens - rest, window)]
-                at, parts = tokens - rest, []
-                for size in powers_of_two(rest):
-                    parts.append(crc32(ids[4 * at : 4 * (at + size)]))
-                    at += size
-                rows.append((tokens, rest, full, crc32(ids[4 * (tokens - rest) :]), parts))
-            kinds = [pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.int64(), pa.list_(pa.int64())]
-            columns = [pa.array(column, type=kind) for column, kind in zip(zip(*rows), kinds)]
-            names = ["doc_id", "tokens", "rest", "window_crcs", "rest_crc", "part_crcs"]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=names)
+            ids = [own + end for own in encoder(tokenizer).encode(batch.column(1).to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, type=pa.binary())], names=["doc_id", "ids"])
 
     ship_package(docs.sparkSession)
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        run, "doc_id bigint, tokens bigint, rest int, window_crcs array<bigint>, rest_crc bigint, part_crcs array<bigint>"
-    )
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id bigint, ids binary")
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
-    """Add ``rank`` (from 0, among rests of one length) and ``windows_before``, without sorting all rows in one task."""
-    key = ["doc_id", "tokens", "rest_crc"]
-    rows = rows.withColumn("bucket", F.pmod(F.xxhash64(*key), F.lit(BUCKETS)))
-    counts = rows.groupBy("bucket", "rest").agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("window_crcs")).alias("full"))
+    """(row, rank, windows_before): ranks count from 0 among rests of one length, without sorting all rows in one task."""
+    key = ["doc_id", "digest", "row"]
+    rows = rows.withColumn("bucket", F.pmod("digest", F.lit(BUCKETS)))
+    counts = rows.groupBy("bucket", "rest").agg(F.count(F.lit(1)).alias("n"), F.sum("full").alias("full"))
     counts = written(counts, "bucket-counts")  # at most BUCKETS * window rows
     before = lambda by, order: Window.partitionBy(by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     ranks = counts.select("bucket", "rest", F.coalesce(F.sum("n").over(before("rest", "bucket")), F.lit(0)).alias("rank_base"))
@@ -172,29 +155,37 @@ def _numbered(rows: DataFrame) -> DataFrame:
     own = rows.withColumns(
         {
             "own_rank": F.row_number().over(Window.partitionBy("bucket", "rest").orderBy(*key)) - 1,
-            "own_full": F.sum(F.size("window_crcs")).over(
-                Window.partitionBy("bucket").orderBy(*key).rowsBetween(Window.unboundedPreceding, -1)
-            ),
+            "own_full": F.sum("full").over(Window.partitionBy("bucket").orderBy(*key).rowsBetween(Window.unboundedPreceding, -1)),
         }
     )
     return own.join(F.broadcast(ranks), ["bucket", "rest"]).join(F.broadcast(fulls), "bucket").select(
-        *rows.drop("bucket").columns,
+        "row",
         (F.col("rank_base") + F.col("own_rank")).alias("rank"),
         (F.col("full_base") + F.coalesce("own_full", F.lit(0))).alias("windows_before"),
     )
 
 
 def pack(docs: DataFrame, tokenizer: str | None = None, window: int = WINDOW) -> DataFrame:
-    """The packing of all rows of ``docs``: one row per piece.
+    """The token ids of all rows of ``docs``, packed: one row per piece.
 
     A piece is ``length`` ids from ``start`` of its document and lies in
-    ``sequence_id`` at ``offset``.  Every document ends with the end id, so a
+    ``sequence_id`` at ``offset``.  ``ids`` holds them as little-endian unsigned
+    32-bit numbers, so the pieces of a sequence joined by offset are its
+    training window.  Every document ends with the end id, so a
     NULL or empty text is one piece of one id; repeated rows are packed each on
     their own, a NULL doc_id stays NULL, and columns other than doc_id and text
     play no part.  ``tokenizer`` is the path of a tokenizers file that every
     worker can read (default: the byte-level BPE file in TOKENIZER_DIR).
     """
-    rows = written(measured(docs, tokenizer or tokenizer_path(), window), "measured")
+    ids = encoded(docs, tokenizer or tokenizer_path())
+    tokens = F.octet_length("ids") / 4
+    rows = written(
+        ids.select(
+            F.monotonically_increasing_id().alias("row"), "doc_id", "ids", F.xxhash64("doc_id", "ids").alias("digest"),
+            F.floor(tokens / window).alias("full"), (tokens % window).cast("int").alias("rest"),
+        ),
+        "token-ids",
+    )
     histogram = np.zeros(window, dtype=np.int64)
     for row in rows.groupBy("rest").count().collect():  # at most ``window`` rows
         histogram[row["rest"]] = row["count"]
@@ -203,26 +194,36 @@ def pack(docs: DataFrame, tokenizer: str | None = None, window: int = WINDOW) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         firsts = plan.slots[:, 0] * 2**48 + plan.slots[:, 1]
         after = plan.sequences + plan.cut_sequences
-        for batch in slices(batches, 4096):
+        for batch in slices(batches):
             out = []
-            for doc_id, tokens, rest, full, rest_crc, parts, rank, before in zip(*(c.to_pylist() for c in batch.columns)):
-                for i, crc in enumerate(full):
-                    out.append((doc_id, i * window, window, crc, tokens, after + before + i, 0))
-                start = len(full) * window
+            for doc_id, ids, full, rest, rank, before in zip(*(c.to_pylist() for c in batch.columns)):
+
+                def add(start: int, length: int, sequence: int, offset: int) -> None:
+                    out.append((doc_id, start, length, ids[4 * start : 4 * (start + length)], len(ids) // 4, sequence, offset))
+
+                for i in range(full):
+                    add(i * window, window, after + before + i, 0)
+                start = full * window
                 if rest and rank < plan.cut_from[rest]:
                     _, first, sequence, offset = plan.slots[np.searchsorted(firsts, rest * 2**48 + rank, "right") - 1].tolist()
-                    out.append((doc_id, start, rest, rest_crc, tokens, sequence + rank - first, offset))
+                    add(start, rest, sequence + rank - first, offset)
                 elif rest:
-                    for size, crc in zip(powers_of_two(rest), parts):
+                    for size in powers_of_two(rest):
                         at = plan.cut_at[rest, size] + size * (rank - plan.cut_from[rest])
-                        out.append((doc_id, start, size, crc, tokens, plan.sequences + at // window, at % window))
+                        add(start, size, plan.sequences + at // window, at % window)
                         start += size
             names = [field.split()[0] for field in PIECES.split(", ")]
-            yield pa.RecordBatch.from_arrays([pa.array(column, type=pa.int64()) for column in zip(*out)], names=names)
+            kinds = [pa.binary() if name == "ids" else pa.int64() for name in names]
+            yield pa.RecordBatch.from_arrays([pa.array(column, type=kind) for column, kind in zip(zip(*out), kinds)], names=names)
 
-    return _numbered(rows).mapInArrow(run, PIECES)
+    # Only short rows are sorted for the numbers; the ids move once, to the numbers of their row.
+    numbers = _numbered(rows.drop("ids")).hint("shuffle_hash")
+    placed = rows.join(numbers, "row").select("doc_id", "ids", "full", "rest", "rank", "windows_before")
+    return placed.mapInArrow(run, PIECES)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents packed into windows of 1,024 tokens."""
-    return pack(documents(spark, tables_dir))
+    """All documents packed into windows of 1,024 tokens, with a checksum of each piece's ids."""
+    return pack(documents(spark, tables_dir)).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )

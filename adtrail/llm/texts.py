@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -37,7 +36,3 @@ def id_fold(folds: int, column: str = "doc_id") -> Column:
 def ascii_words(text: str | None) -> list[bytes]:
     """Words between ASCII white space, with A-Z lower-cased, as UTF-8."""
     return (text or "").encode().lower().split()
-
-
-def crc32(data: bytes) -> int:
-    return zlib.crc32(data) & 0xFFFFFFFF

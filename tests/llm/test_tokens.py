@@ -44,7 +44,7 @@ def test_every_id_is_packed_once(docs):
     windows, spans = {}, {}
     for p in pieces:
         ids = texts[p.doc_id, p.doc_tokens][p.start : p.start + p.length]
-        assert len(ids) == p.length and crc(ids) == p.ids_crc32
+        assert len(ids) == p.length and np.frombuffer(p.ids, dtype="<u4").tolist() == ids
         windows.setdefault(p.sequence_id, []).append((p.offset, p.length))
         spans.setdefault((p.doc_id, p.doc_tokens), []).append((p.start, p.length))
     for parts in windows.values():
@@ -58,6 +58,13 @@ def test_every_id_is_packed_once(docs):
     assert sum(p.length for p in pieces) > 0.97 * packing.WINDOW * (len(windows) - 1)
 
 
+def test_query_gives_checksums_of_the_packed_ids(spark, docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    texts = {(r.doc_id, len(ids)): ids for r in docs.collect() for ids in [plain_ids(r.text)]}
+    for p in packing.packed_documents(spark, str(tmp_path)).collect():
+        assert p.ids_crc32 == crc(texts[p.doc_id, p.doc_tokens][p.start : p.start + p.length])
+
+
 @pytest.mark.parametrize("lengths", [[600] * 50, [1023], list(range(1, 1024)) * 3, [700] * 30 + [324] * 10 + [5] * 40])
 def test_plan_leaves_little_padding(lengths):
     histogram = np.bincount(lengths, minlength=packing.WINDOW)
