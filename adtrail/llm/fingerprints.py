@@ -6,10 +6,11 @@ and becomes an anchor, when the smallest hash among its pairs belongs to the
 first or the last pair.  That depends on nothing outside the k-mer, so an edit
 changes no anchor but those it touches.
 
-A fingerprint keeps the ``SKETCH`` anchors with the smallest hashes, each with
-the place of its first word.  Two fingerprints are compared like bottom-k
-sketches, but an anchor they share counts only when another one has moved by
-the same number of words; lone chance matches drop out.
+A fingerprint keeps every anchor with the place of its first word, so a short
+passage is found in texts of any length.  Two fingerprints are compared over all
+their different anchors, but one they share counts only when another one has
+moved by the same number of words; lone chance matches drop out.  Where a text
+has at most ``FEW`` anchors, a lone one counts too.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from adtrail.llm.texts import documents, text_or_empty
 
 KMER_WORDS = 5
-SKETCH = 64
+FEW = 8
 RANGES_PER_PARTITION = 4
 LOWEST = -(2**63)
 
@@ -31,7 +32,7 @@ def let(value: Column, body) -> Column:
 
 
 def anchors(text: Column) -> Column:
-    """The sketch of a text: array of (hash, place), by hash.  Under ``KMER_WORDS`` words: one anchor for the text."""
+    """All anchors of a text: array of (hash, place), by hash.  Under ``KMER_WORDS`` words: one anchor for the text."""
     last = KMER_WORDS - 2  # the last pair of a k-mer, counted from its first word
 
     def is_syncmer(pairs: Column, at: Column) -> Column:
@@ -43,10 +44,7 @@ def anchors(text: Column) -> Column:
         hashed = F.transform(
             starts, lambda at: F.struct(F.xxhash64(*[words[at + i] for i in range(KMER_WORDS)]).alias("hash"), at.alias("place"))
         )
-        return let(
-            F.sort_array(hashed),
-            lambda all_: F.slice(F.filter(all_, lambda x, i: (i == 0) | (x["hash"] != all_[F.greatest(i - 1, F.lit(0))]["hash"])), 1, SKETCH),
-        )
+        return F.sort_array(hashed)
 
     def of_words(words: Column) -> Column:
         pairs = F.transform(F.sequence(F.lit(0), F.size(words) - 2), lambda at: F.xxhash64(words[at], words[at + 1]))
@@ -70,14 +68,28 @@ def likeness(one: Column, other: Column) -> Column:
         same = lambda x, i: (x == shifts[F.greatest(i - 1, F.lit(0))]) & (i > 0) | (x == shifts[F.least(i + 1, F.size(shifts) - 1)]) & (i < F.size(shifts) - 1)
         return F.size(F.filter(shifts, same))
 
-    def shared(smallest: Column, places: Column) -> Column:
-        both = F.filter(one, lambda x: F.map_contains_key(places, x["hash"]) & F.array_contains(smallest, x["hash"]))
-        return let(F.sort_array(F.transform(both, lambda x: x["place"] - places[x["hash"]])), moved_alike)
+    def firsts(sketch: Column) -> Column:
+        return F.filter(sketch, lambda x, i: (i == 0) | (x["hash"] != sketch[F.greatest(i - 1, F.lit(0))]["hash"]))
+
+    def shifts(both: Column) -> Column:
+        """How far each shared anchor has moved: in order of hashes its two places are neighbours."""
+        before = lambda i: both[F.greatest(i - 1, F.lit(0))]
+        moved = F.transform(both, lambda x, i: F.when((i > 0) & (x["hash"] == before(i)["hash"]), x["place"] - before(i)["place"]))
+        return F.sort_array(F.filter(moved, lambda shift: shift.isNotNull()))
+
+    def compared(a: Column, b: Column) -> Column:
+        sided = lambda sketch, side: F.transform(sketch, lambda x: F.struct(x["hash"], F.lit(side).alias("side"), x["place"]))
+        few = F.least(F.size(a), F.size(b)) <= FEW
+
+        def share(moved: Column) -> Column:
+            return F.when(few, F.size(moved)).otherwise(moved_alike(moved)) / (F.size(a) + F.size(b) - F.size(moved))
+
+        both = F.sort_array(F.concat(sided(a, 0), sided(b, 1)))
+        return let(let(let(both, shifts), share), lambda part: 2 * part / (1 + part))
 
-    union = F.slice(F.sort_array(F.array_union(one["hash"], other["hash"])), 1, SKETCH)
-    share = let(union, lambda smallest: let(F.map_from_entries(other), lambda places: shared(smallest, places) / F.size(smallest)))
     some = F.arrays_overlap(one["hash"], other["hash"])
-    return F.when(one == other, 1.0).when(some, 2 * share / (1 + share)).otherwise(0.0)
+    likeness_ = let(firsts(one), lambda a: let(firsts(other), lambda b: compared(a, b)))
+    return F.when(one == other, 1.0).when(some, likeness_).otherwise(0.0)
 
 
 def _range_of(place: Column, bounds: list[int]) -> Column:
@@ -109,7 +121,8 @@ def with_next(rows: DataFrame, derived: dict[str, Column]) -> DataFrame:
     copies = dealt.join(F.broadcast(wanted), place == F.col("top")).groupBy("to_range").agg(F.min_by(F.struct(*rows.columns), key).alias("row"))
     edge = copies.select("row.*", F.col("to_range").alias("range"), F.lit(True).alias("is_border"))
     following = F.lead(F.struct("text", *derived)).over(Window.partitionBy("range").orderBy("is_border", F.desc("doc_id"), key))
-    both = dealt.withColumn("is_border", F.lit(False)).unionByName(edge).withColumns(derived)
+    # The rows move before the derived columns are added, which may be larger than the texts.
+    both = dealt.withColumn("is_border", F.lit(False)).unionByName(edge).repartition("range").withColumns(derived)
     return both.withColumn("next", following).where(~F.col("is_border")).drop("range", "is_border")
 
 

@@ -65,6 +65,16 @@ def test_fingerprints_follow_edits(spark):
     assert min(r.near_edited for r in long) > 0.2 and max(r.near_next for r in long if r.doc_id != 10) < 0.1
 
 
+def test_fingerprints_find_a_passage_in_long_texts(spark):
+    one, other, third = some_texts(3, 5000, 11)
+    passage, short = " ".join(f"shared{i}" for i in range(60)), some_texts(30, 12, 12)
+    rows = [(1003, one + " " + passage), (1002, passage + " " + other), (1001, third)] + list(enumerate(short))
+    got = {r.doc_id: r for r in fingerprints.fingerprint_with_neighbours(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1003].near_next > 0.002 > got[1002].near_next
+    assert len(got[1001].fingerprint.split()) > 2000
+    assert sum(got[i].near_edited > 0 for i in range(30)) > 5
+
+
 def test_hosts_agree_on_the_article(spark):
     page = (
         '<html><body><nav><a href="/">Home</a></nav><header>Site</header><div class="wrap"><div class="post-{i}"><h1>Title {i}</h1>'
