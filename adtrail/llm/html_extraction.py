@@ -45,10 +45,45 @@ SURROUNDINGS = re.compile(
 )
 CONTENT = re.compile(r"(?:^|[\s_-])(?:article|content|post|entry|story|main|text|body)(?:$|[\s_-])")
 LEAST_SHARE = 0.5
+ARTICLE_SHARE = 0.1
 
 
-def is_surrounding(element: Element) -> bool:
-    """Whether an element is a menu, header, footer, sidebar, notice, advert, form, script or comment section."""
+def wrappers(root: Element) -> frozenset[int]:
+    """The ``id`` of every element around the page's article; names like ``has-sidebar`` and forms do not rule them out.
+
+    The article is the longest article or main element, or else what holds most of the running text.
+    """
+    lengths: dict[int, int] = defaultdict(int)
+    order: list[Element] = []
+    stack: list[tuple[Element, bool]] = [(root, False)]
+    while stack:
+        element, in_link = stack.pop()
+        order.append(element)
+        for child in element.children:
+            if isinstance(child, str):
+                lengths[id(element)] += 0 if in_link else len(child.strip())
+            elif child.tag == "form" or child.tag not in SKIPPED_TAGS:
+                stack.append((child, in_link or child.tag == "a"))
+    for element in reversed(order[1:]):
+        lengths[id(element.parent)] += lengths[id(element)]
+    whole = lengths[id(root)]
+    articles = [e for e in order if e.tag in ARTICLE_TAGS and lengths[id(e)] > ARTICLE_SHARE * whole]
+    if not articles:
+        return frozenset(id(e) for e in order if lengths[id(e)] > LEAST_SHARE * whole)
+    above, found = max(articles, key=lambda e: lengths[id(e)]), set()
+    while above is not None:
+        found.add(id(above))
+        above = above.parent
+    return frozenset(found)
+
+
+def is_surrounding(element: Element, around: frozenset[int]) -> bool:
+    """Whether an element is a menu, header, footer, sidebar, notice, advert, form, script or comment section.
+
+    ``around`` are the page's :func:`wrappers`.
+    """
+    if element.tag != "header" and id(element) in around:
+        return False
     if element.tag in SKIPPED_TAGS or element.tag == "header" and not _inside_article(element):
         return True
     if element.tag in ("html", "body") or element.tag in ARTICLE_TAGS:
@@ -74,7 +109,7 @@ def path_of(element: Element) -> str:
     return ">".join(reversed(steps))
 
 
-def containers(root: Element) -> list[tuple[float, Element]]:
+def containers(root: Element, around: frozenset[int]) -> list[tuple[float, Element]]:
     """(score, element) for every container with at least half of the page's running text."""
     lengths: dict[int, int] = defaultdict(int)
     order: list[Element] = []
@@ -85,7 +120,7 @@ def containers(root: Element) -> list[tuple[float, Element]]:
         for child in element.children:
             if isinstance(child, str):
                 lengths[id(element)] += 0 if in_link else len(child.strip())
-            elif not is_surrounding(child):
+            elif not is_surrounding(child, around):
                 stack.append((child, in_link or child.tag == "a"))
     for element in reversed(order[1:]):
         lengths[id(element.parent)] += lengths[id(element)]
@@ -100,7 +135,7 @@ def containers(root: Element) -> list[tuple[float, Element]]:
     return found
 
 
-def blocks_of(element: Element) -> list[str]:
+def blocks_of(element: Element, around: frozenset[int]) -> list[str]:
     """The text blocks under an element in page order, with white space joined to single spaces."""
     blocks, own = [], []
 
@@ -116,7 +151,7 @@ def blocks_of(element: Element) -> list[str]:
             close()
         elif isinstance(node, str):
             own.append(node)
-        elif node is element or not is_surrounding(node):
+        elif node is element or not is_surrounding(node, around):
             if node.tag in BLOCK_TAGS:
                 close()
                 stack.append(None)
@@ -130,10 +165,11 @@ def blocks_of(element: Element) -> list[str]:
 def main_text(html: str | None, path: str | None) -> str:
     """The text under ``path``, or under the page's own best container when the path is missing."""
     root = parse(html or "")
+    around = wrappers(root)
     found = [e for e in root.descendants() if path_of(e) == path] if path else []
     if not found:
-        found = [element for _, element in sorted(containers(root), key=lambda c: -c[0])[:1]] or [root]
-    return "\n".join(block for element in found for block in blocks_of(element))
+        found = [element for _, element in sorted(containers(root, around), key=lambda c: -c[0])[:1]] or [root]
+    return "\n".join(block for element in found for block in blocks_of(element, around))
 
 
 def _with_host(pages: DataFrame) -> DataFrame:
@@ -148,7 +184,8 @@ def host_paths(pages: DataFrame) -> DataFrame:
         for batch in slices(batches):
             votes: dict[tuple[str, str], float] = defaultdict(float)
             for host, html in zip(*(column.to_pylist() for column in batch.columns)):
-                for score, element in containers(parse(html or "")):
+                root = parse(html or "")
+                for score, element in containers(root, wrappers(root)):
                     votes[host, path_of(element)] += score
             rows = [(host, path, score) for (host, path), score in votes.items()]
             columns = zip(*rows) if rows else ([], [], [])

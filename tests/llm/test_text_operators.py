@@ -89,6 +89,17 @@ def test_hosts_agree_on_the_article(spark):
     assert got[5:] == [(8, "Only this"), (9, ""), (9, "")]
 
 
+@pytest.mark.parametrize("wrapper", ["div class='layout has-sidebar'", "div class='no-sidebar'", "form id='aspnetForm'"])
+@pytest.mark.parametrize("inner", ["article", "div"])
+def test_wrappers_of_the_article_are_kept(wrapper, inner):
+    html = (
+        f"<html><body><{wrapper}><{inner}><h1>Title</h1><p>{'words ' * 40}</p></{inner}><div class='sidebar'>Side</div>"
+        f"<div class='comments'><article>Reader {'x ' * 9}</article></div></{wrapper.split()[0]}><p>Foot</p></body></html>"
+    )
+    text = html_extraction.main_text(html, None)
+    assert text == "Title\n" + "words " * 39 + "words"
+
+
 def test_shards_are_even_and_rebalancing_moves_little(spark):
     rows = [(i, "x" * (i % 97), 0) for i in range(3000)] + [(None, None, 0), (1, "x", 0), (1, "x", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, shard int")
