@@ -1,10 +1,11 @@
 """Deal records into shards through a fixed number of virtual slots.
 
 A record's slot is a hash of its id and text and never changes.  A small,
-versioned table maps slots to shards.  Bytes are summed per slot, and a map is
+versioned table maps all slots to shards, also those that are still empty.  Bytes are summed per slot, and a map is
 made from those sums so that shards get nearly the same number of bytes.
 Rebalancing edits the map: it moves as few slots as it can, and only their
-records have to be copied.
+records have to be copied.  Every version is stored, and later runs place their
+records by the newest one.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adtrail.llm.texts import documents, text_or_empty
-from adtrail.session import written
+from adtrail.session import work_path, written
 
 VIRTUAL_SLOTS = 4096
 SHARDS = 8
@@ -58,7 +59,7 @@ def make_map(slot_bytes: dict[int, int], shards: int, old: dict[int, int] | None
 
 
 def slot_map(slotted: DataFrame, shards: int = SHARDS, previous: DataFrame | None = None) -> DataFrame:
-    """The next version of the map table for the bytes in ``slotted``; at most one row per virtual slot.
+    """The next version of the map table for the bytes in ``slotted``; one row for each of ``VIRTUAL_SLOTS``.
 
     ``previous`` is the table of an earlier version, whose slots move only
     where that evens out the shards.
@@ -66,22 +67,42 @@ def slot_map(slotted: DataFrame, shards: int = SHARDS, previous: DataFrame | Non
     sums = slotted.groupBy("virtual_slot").agg(F.sum("size").alias("bytes")).collect()
     old = previous.collect() if previous is not None else []
     sizes = {row["virtual_slot"]: row["bytes"] for row in sums}
-    new = make_map(sizes, shards, {row["virtual_slot"]: row["shard"] for row in old})
+    before = {row["virtual_slot"]: row["shard"] for row in old}
+    # Empty slots count as equal, so that what they will hold is spread evenly.
+    empty = {slot: 1 for slot in range(VIRTUAL_SLOTS) if slot not in sizes}
+    new = make_map(sizes, shards, before) | make_map(empty, shards, before)
     version = 1 + max((row["version"] for row in old), default=0)
-    rows = [(version, slot, shard, sizes[slot]) for slot, shard in sorted(new.items())]
+    rows = [(version, slot, shard, sizes.get(slot, 0)) for slot, shard in sorted(new.items())]
     return slotted.sparkSession.createDataFrame(rows, MAP_SCHEMA)
 
 
-def shard_documents(docs: DataFrame, shards: int = SHARDS, mapping: DataFrame | None = None) -> DataFrame:
+def store_map(mapping: DataFrame, folder: str) -> DataFrame:
+    """Add a version to the maps in ``folder``, on storage that every executor reaches, and read it back."""
+    mapping.coalesce(1).write.mode("append").parquet(folder)
+    return newest_map(mapping.sparkSession, folder)
+
+
+def newest_map(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest version among the maps in ``folder``."""
+    maps = spark.read.schema(MAP_SCHEMA).parquet(folder)
+    return maps.where(F.col("version") == maps.agg(F.max("version")).first()[0])
+
+
+def shard_documents(
+    docs: DataFrame, shards: int = SHARDS, mapping: DataFrame | None = None, map_folder: str | None = None
+) -> DataFrame:
     """(doc_id, size, text_crc32, virtual_slot, shard, slot) for every row of ``docs``.
 
     ``slot`` is the record's place in its shard, from 0 without gaps.
-    ``mapping`` is a map table; without one, a first version is made.  NULL and
+    ``mapping`` is a map table, such as :func:`newest_map` gives; without one, a
+    first version is made and stored in ``map_folder`` (default: a new folder
+    under the checkpoint root).  NULL and
     empty texts have size 1, repeated rows are placed each on their own, and
     other columns play no part.
     """
     slotted = written(with_slots(docs), "slotted")
-    mapping = slot_map(slotted, shards) if mapping is None else mapping
+    if mapping is None:
+        mapping = store_map(slot_map(slotted, shards), map_folder or work_path(docs.sparkSession, "slot-maps"))
     rows = slotted.groupBy("virtual_slot").agg(F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(Window.unboundedPreceding, -1)
     places = rows.join(mapping.select("virtual_slot", "shard"), "virtual_slot").select(

@@ -116,6 +116,18 @@ def test_shards_are_even_and_rebalancing_moves_little(spark):
     assert sum(new[s] != old[s] for s in new) < 900 / 9 * 1.2
 
 
+def test_stored_map_of_a_small_table_places_a_larger_one(spark, tmp_path):
+    docs = spark.range(9000).selectExpr("id as doc_id", "repeat('x', 50) as text")
+    folder = f"{tmp_path}/maps"
+    assert sharding.shard_documents(docs.where("doc_id < 500"), 8, map_folder=folder).count() == 500
+    first = sharding.newest_map(spark, folder)
+    rows = Counter(r.shard for r in sharding.shard_documents(docs, 8, first).collect())
+    assert sum(rows.values()) == 9000 and max(rows.values()) < 1.3 * min(rows.values())
+    second = sharding.store_map(sharding.slot_map(sharding.with_slots(docs), 9, first), folder)
+    assert {(r.version, r.n) for r in second.groupBy("version").agg({"*": "count"}).toDF("version", "n").collect()} == {(2, 4096)}
+    assert sharding.shard_documents(docs, 9, second).count() == 9000
+
+
 def test_toxicity_on_held_out_rows(spark):
     rng = random.Random(6)
     rows = []
