@@ -11,6 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(master: str = "local[*]", app: str = "adtrail", **conf: str) -> SparkSession:
@@ -70,11 +71,18 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
     This cuts the lineage and computes the rows once.  Unlike a cached frame
     the files outlive a lost executor, and their size lets Spark choose a join
-    strategy by its own limits.
+    strategy by its own limits.  Shuffle files of the write are removed at its
+    end, so a job of many steps needs no more disk than its largest one.
     """
-    path = work_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP_KEY, "false")
+    spark.conf.set(SHUFFLE_CLEANUP_KEY, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_KEY, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 _SHIPPED: set[str] = set()
