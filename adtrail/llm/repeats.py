@@ -7,17 +7,18 @@ windows have equal anchors, and neighbouring windows mostly share theirs.
 
 1. Equal texts are reduced to one.  Anchors that stand in more than one text
    are kept, with the stretch of words around each occurrence.
-2. The windows of these stretches are counted by their words.  Those found in
-   more than one document are recurring passages; the smallest document id that
-   has one is its first occurrence.
+2. The windows of these stretches are counted.  Those found in more than one
+   document are recurring passages; the smallest document id that has one is its
+   first occurrence.
 3. Passages are dealt into shards by anchor.  Each shard compiles the anchor
    phrases of its passages into an Aho-Corasick automaton and streams all
-   stretches with these anchors through it.  Every hit is checked against the
-   words of the passages and marks them, except in their first document.
+   stretches with these anchors through it.  Every hit is checked for the
+   passages around the phrase and marks them, except in their first document.
 4. Marked words are taken out of the texts.
 
-Hashes only choose what is compared, and words decide.  An anchor found in very
-many texts is split over several shards.
+Two windows are the same when their anchor phrases and a 64-bit hash of all
+their words agree.  An anchor found in very many texts is split over several
+shards.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,12 +41,13 @@ WINDOW_WORDS = 13
 ANCHOR_WORDS = 6
 SHARD_PASSAGES = 50_000
 PART_TEXTS = 20_000
+HASH_SEED = 42  # the one of Spark's xxhash64
 BLOCK_BYTES = 2**20
 BASE = 0x9E3779B97F4A7C15
 SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 BYTE_VALUES = np.random.default_rng(1).integers(1, 2**63, 256, dtype=np.uint64)
 KEY = ["text_hash", "text_crc32"]
-STRETCHES = "doc_id bigint, text_hash bigint, text_crc32 bigint, anchor bigint, parts bigint, first int, at int, words string"
+STRETCHES = "doc_id bigint, text_hash bigint, text_crc32 bigint, parts bigint, first int, at int, phrase string, words string"
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -108,25 +111,24 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def distinct_texts(rows: DataFrame) -> DataFrame:
-    """(hashes, doc_id, anchors) for each distinct text, with the smallest id that has it."""
-    fields = [("anchor", pa.int64()), ("first", pa.int32()), ("last", pa.int32()), ("at", pa.int32())]
+    """(hashes, doc_id, anchor, first, last, at) for each distinct text, with the smallest id that has it."""
+    kinds = {"anchor": pa.int64(), "first": pa.int32(), "last": pa.int32(), "at": pa.int32()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = [anchors_of(text) for text in batch.column(3).cast(pa.binary()).to_pylist()]
-            columns = [pa.array(np.concatenate(parts), pa.int64()).cast(kind) for parts, (_, kind) in zip(zip(*found), fields)]
-            ends = np.cumsum([0] + [len(own[0]) for own in found])
-            anchors = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, names=[n for n, _ in fields]))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], anchors], names=["doc_id", *KEY, "anchors"])
+            ends = pa.array(np.cumsum([0] + [len(own[0]) for own in found]), pa.int32())
+            lists = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate(parts)).cast(kind)) for parts, kind in zip(zip(*found), kinds.values())]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *lists], names=["doc_id", *KEY, *kinds])
 
-    schema = "doc_id bigint, text_hash bigint, text_crc32 bigint, anchors array<struct<anchor:bigint,first:int,last:int,at:int>>"
+    schema = "doc_id bigint, text_hash bigint, text_crc32 bigint, anchor array<bigint>, first array<int>, last array<int>, at array<int>"
     found = rows.where("doc_id is not null").select("doc_id", *KEY, "text").mapInArrow(run, schema)
-    return found.groupBy(*KEY).agg(F.min("doc_id").alias("doc_id"), F.any_value("anchors").alias("anchors"))
+    return found.groupBy(*KEY).agg(F.min("doc_id").alias("doc_id"), *[F.any_value(name).alias(name) for name in kinds])
 
 
 def shared_stretches(rows: DataFrame, texts: DataFrame) -> DataFrame:
     """The words around every anchor that stands in more than one text."""
-    anchors = texts.select("doc_id", *KEY, F.inline("anchors"))
+    anchors = texts.select("doc_id", *KEY, F.inline(F.arrays_zip("anchor", "first", "last", "at")))
     shared = written(
         anchors.groupBy("anchor")
         .agg(F.min("text_hash").alias("least"), F.max("text_hash").alias("most"), F.count(F.lit(1)).alias("n"))
@@ -134,7 +136,7 @@ def shared_stretches(rows: DataFrame, texts: DataFrame) -> DataFrame:
         .select("anchor", F.ceil(F.col("n") / PART_TEXTS).alias("parts")),
         "shared-anchors",
     )
-    own = anchors.join(shared, "anchor").groupBy("doc_id", *KEY).agg(F.collect_list(F.struct("anchor", "parts", "first", "last", "at")).alias("anchors"))
+    own = anchors.join(shared, "anchor").groupBy("doc_id", *KEY).agg(F.collect_list(F.struct("parts", "first", "last", "at")).alias("anchors"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -142,21 +144,26 @@ def shared_stretches(rows: DataFrame, texts: DataFrame) -> DataFrame:
             for doc_id, text_hash, crc, text, anchors in zip(*[c.to_pylist() for c in batch.columns[:3]], batch.column(3).cast(pa.binary()).to_pylist(), batch.column(4).to_pylist()):
                 words = text.split()
                 for a in anchors:
+                    phrase = b" ".join(words[a["at"] : a["at"] + ANCHOR_WORDS])
                     stretch = b" ".join(words[a["first"] : a["last"] + WINDOW_WORDS])
-                    out.append((doc_id, text_hash, crc, a["anchor"], a["parts"], a["first"], a["at"] - a["first"], stretch))
-            kinds = [pa.int64()] * 5 + [pa.int32()] * 2 + [pa.binary()]
+                    out.append((doc_id, text_hash, crc, a["parts"], a["first"], a["at"] - a["first"], phrase, stretch))
+            kinds = [pa.int64()] * 4 + [pa.int32()] * 2 + [pa.binary()] * 2
             columns = [pa.array(column, kind) for column, kind in zip(zip(*out), kinds)]
-            yield pa.RecordBatch.from_arrays([*columns[:7], columns[7].cast(pa.string())], names=[f.split()[0] for f in STRETCHES.split(", ")])
+            columns[6:] = [column.cast(pa.string()) for column in columns[6:]]
+            yield pa.RecordBatch.from_arrays(columns, names=[f.split()[0] for f in STRETCHES.split(", ")])
 
     return rows.join(own, ["doc_id", *KEY]).select("doc_id", *KEY, "text", "anchors").mapInArrow(run, STRETCHES)
 
 
 def recurring_passages(stretches: DataFrame) -> DataFrame:
-    """(anchor, parts, offset, words, first_doc) of the windows found in more than one document."""
+    """(phrase, parts, offset, window, first_doc) of the windows found in more than one document.
+
+    ``window`` is a hash of the words, ``offset`` the place of the anchor phrase in them.
+    """
     words = F.split("words", " ")
-    window = lambda i: F.struct((F.col("at") - i).alias("offset"), F.array_join(F.slice(words, i + 1, WINDOW_WORDS), " ").alias("words"))
-    windows = stretches.select("doc_id", "anchor", "parts", F.inline(F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS), window)))
-    found = windows.groupBy("anchor", "parts", "offset", "words").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+    window = lambda i: F.struct((F.col("at") - i).alias("offset"), F.xxhash64(F.array_join(F.slice(words, i + 1, WINDOW_WORDS), " ")).alias("window"))
+    windows = stretches.select("doc_id", "phrase", "parts", F.inline(F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS), window)))
+    found = windows.groupBy("phrase", "parts", "offset", "window").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
     return found.where("first_doc < last_doc").drop("last_doc")
 
 
@@ -164,58 +171,57 @@ class Shard:
     """Passages of one shard and the automaton of their anchor phrases."""
 
     def __init__(self) -> None:
-        self.first_doc: dict[str, int] = {}
-        self.offsets: dict[str, set[int]] = defaultdict(set)
+        self.passages: dict[str, dict[tuple[int, int], int]] = defaultdict(dict)
         self.automaton = None
 
-    def add(self, words: str, offset: int, first_doc: int) -> None:
-        self.first_doc[words] = first_doc
-        self.offsets[" ".join(words.split(" ")[offset : offset + ANCHOR_WORDS])].add(offset)
+    def add(self, phrase: str, offset: int, window: int, first_doc: int) -> None:
+        self.passages[phrase][offset, window % 2**64] = first_doc
 
     def compile(self) -> None:
         self.automaton = ahocorasick.Automaton()
-        for phrase, offsets in self.offsets.items():
-            self.automaton.add_word(f" {phrase} ", (len(phrase) + 1, sorted(offsets)))
-        if self.offsets:
+        for phrase, own in self.passages.items():
+            self.automaton.add_word(f" {phrase} ", (len(phrase) + 1, sorted({offset for offset, _ in own}), own))
+        if self.passages:
             self.automaton.make_automaton()
 
     def repeated(self, text: str, doc_id: int) -> list[int]:
         """Where windows of ``text`` start that an earlier document has too."""
         if self.automaton is None:
             self.compile()
-        if not self.offsets:
+        if not self.passages:
             return []
         words, found = text.split(" "), set()
-        for end, (length, offsets) in self.automaton.iter(f" {text} "):
+        for end, (length, offsets, own) in self.automaton.iter(f" {text} "):
             at = text.count(" ", 0, end - length)
-            for start in (at - offset for offset in offsets):
-                if 0 <= start <= len(words) - WINDOW_WORDS:
-                    if self.first_doc.get(" ".join(words[start : start + WINDOW_WORDS]), doc_id) < doc_id:
-                        found.add(start)
+            for offset in offsets:
+                if 0 <= at - offset <= len(words) - WINDOW_WORDS:
+                    window = " ".join(words[at - offset : at - offset + WINDOW_WORDS])
+                    if own.get((offset, xxhash.xxh64_intdigest(window, HASH_SEED)), doc_id) < doc_id:
+                        found.add(at - offset)
         return sorted(found)
 
 
 def repeated_windows(stretches: DataFrame, passages: DataFrame) -> DataFrame:
     """(hashes, starts): where recurring windows start in each text that is not their first."""
     shards = 1 + passages.count() // SHARD_PASSAGES
-    shard = F.pmod(F.xxhash64("anchor", "part"), F.lit(shards)).alias("shard")
+    shard = F.pmod(F.xxhash64("phrase", "part"), F.lit(shards)).alias("shard")
     none = lambda kind: F.lit(None).cast(kind)
     known = passages.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
-    known = known.select(shard, F.lit(0).alias("kind"), F.col("first_doc").alias("doc_id"), none("bigint").alias(KEY[0]), none("bigint").alias(KEY[1]), F.col("offset").alias("at"), "words")
+    known = known.select(shard, F.lit(0).alias("kind"), F.col("first_doc").alias("doc_id"), F.col("window").alias("hash"), none("bigint").alias("crc32"), F.col("offset").alias("at"), F.col("phrase").alias("words"))
     searched = stretches.withColumn("part", F.pmod("text_hash", "parts"))
-    searched = searched.select(shard, F.lit(1).alias("kind"), "doc_id", *KEY, F.col("first").alias("at"), "words")
+    searched = searched.select(shard, F.lit(1).alias("kind"), "doc_id", F.col(KEY[0]).alias("hash"), F.col(KEY[1]).alias("crc32"), F.col("first").alias("at"), "words")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, own = None, Shard()
         for batch in batches:
             out = []
-            for shard, kind, doc_id, text_hash, crc, at, words in zip(*[c.to_pylist() for c in batch.columns]):
+            for shard, kind, doc_id, hash_, crc, at, words in zip(*[c.to_pylist() for c in batch.columns]):
                 if shard != number:
                     number, own = shard, Shard()
                 if kind == 0:
-                    own.add(words, at, doc_id)
+                    own.add(words, at, hash_, doc_id)
                 elif starts := own.repeated(words, doc_id):
-                    out.append((text_hash, crc, [at + start for start in starts]))
+                    out.append((hash_, crc, [at + start for start in starts]))
             columns = list(zip(*out)) or [[], [], []]
             kinds = [pa.int64(), pa.int64(), pa.list_(pa.int32())]
             yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)], names=[*KEY, "starts"])
