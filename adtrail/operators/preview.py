@@ -21,10 +21,9 @@ def preview_tables(
     report = []
     for name in chosen:
         df = outputs[name]
-        shown = 0
+        rows = df.count()
         if debug:
             print(f"== {name}")
             df.show(n, truncate=False)
-            shown = n
-        report.append((name, df.count(), shown))
+        report.append((name, rows, min(n, rows) if debug else 0))
     return spark.createDataFrame(report, "table string, rows bigint, shown int")

@@ -51,6 +51,13 @@ def card_stream_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
     return card_stream.stream_main_table(spark, out)
 
 
+def compact_stream_tables(spark: SparkSession, tables_dir: str, max_files: int = 1) -> DataFrame:
+    """The main table of the card stream after the files of its micro-batches were merged."""
+    out = run_card_stream(spark, card_files_glob(tables_dir), work_path(spark, "card_stream"), max_files=max_files)
+    card_stream.compact(spark, out)
+    return card_stream.stream_main_table(spark, out)
+
+
 def stream_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted and rejected cards of each micro-batch of the card stream."""
     out = run_card_stream(spark, card_files_glob(tables_dir), work_path(spark, "card_stream"))

@@ -65,7 +65,7 @@ def write_table(
 
 def read_table(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     fmt: str = "parquet",
     schema: T.StructType | None = None,
     options: dict[str, str] | None = None,

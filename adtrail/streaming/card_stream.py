@@ -2,30 +2,36 @@
 
 The stream reads files with a fixed schema and a per-trigger file limit, and
 runs the same tokenizer and table operators as the batch job inside
-``foreachBatch``.  Each micro-batch writes every table into its own
-``batch_id=<n>`` folder with overwrite, so a replayed batch (at-least-once
-delivery after a restart) replaces its own output instead of doubling it.
-File dispositions are written last, after the batch's tables.  The warehouse
-load carries ``batch_id`` so readers keep one copy of each batch.
+``foreachBatch``.  A micro-batch is parsed once; its tables are then made from
+the parsed copy and published together by one log entry (see
+``sources.parts``).  A replayed batch (at-least-once delivery after a restart)
+replaces its own output, and readers never see half a batch.  The small files
+of many batches can be merged at any time with :func:`compact`.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adtrail import schemas
+from adtrail.functions import quality
 from adtrail.operators import quarantine, tables
+from adtrail.session import written
 from adtrail.sources import cards as card_source
 from adtrail.sources import sinks
+from adtrail.sources.parts import PartTables
 
 DEFAULT_MAX_FILES = 100
 DEFAULT_TRIGGER = "10 seconds"
+WRITERS = 4
+TABLES = ["card_direct", "card_tokenized", "card_options", "card_info", "card_gallery", "card_price_history",
+          "bad_data", "file_dispositions", "batch_counts"]
 WAREHOUSE_COLUMNS = ["card_id", "vehicle", "year", "price_usd", "VIN", "transmission_type", "engine_vol",
                      "milage", "scrap_date", "source_id", "dl_loaded_date"]
 
@@ -55,12 +61,6 @@ class StreamOutputs:
     warehouse: str | None = None
     warehouse_format: str = "parquet"
 
-    def table(self, name: str) -> str:
-        return os.path.join(self.root, name)
-
-    def batch_folder(self, name: str, batch_id: int) -> str:
-        return os.path.join(self.root, name, f"batch_id={batch_id}")
-
 
 def process_batch(
     batch: DataFrame,
@@ -75,55 +75,54 @@ def process_batch(
     if load_time is None:
         # Use one processing time for the whole batch.
         with_lineage = with_lineage.withColumn("dl_loaded_date", F.lit(dt.datetime.now(dt.timezone.utc)))
-    direct = tables.card_direct(with_lineage)
-    sinks.write_table(direct, out.batch_folder("card_direct", batch_id))
-    raw = sinks.read_table(spark, out.batch_folder("card_direct", batch_id))
-    tokenized = tables.tokenize_cards(raw)
+    # Counted while the parsed copy is written, from which every table then reads its own columns.
+    counts = Observation()
+    parsed = tables.tokenize_cards(with_lineage).observe(
+        counts, F.count_if(quality.is_valid()).alias("records"), F.count_if(~quality.is_valid()).alias("rejected")
+    )
+    tokenized = written(parsed, "parsed_batch")
     valid = tables.valid_cards(tokenized)
-    derived = {
+    outputs = {
+        "card_direct": tables.card_direct(tokenized),
         "card_tokenized": tables.card_main(valid),
         "card_options": tables.card_options(valid),
         "card_info": tables.card_info(valid),
         "card_gallery": tables.card_gallery(valid),
         "card_price_history": tables.card_price_history(valid),
         "bad_data": tables.rejected_cards(tokenized),
+        "file_dispositions": quarantine.file_dispositions(tokenized).select("file_path", "rows", "rejected"),
+        "batch_counts": spark.createDataFrame([(counts.get["records"], counts.get["rejected"])], "records bigint, rejected bigint"),
     }
-    for name, df in derived.items():
-        sinks.write_table(df, out.batch_folder(name, batch_id))
+    store = PartTables(spark, out.root)
+    numbered = lambda df: df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    # The tables of a batch are small, so several are written side by side.
+    with ThreadPoolExecutor(WRITERS) as pool:
+        folders = list(pool.map(lambda name: store.write(name, numbered(outputs[name])), outputs))
     if out.warehouse:
-        main = sinks.read_table(spark, out.batch_folder("card_tokenized", batch_id))
-        warehouse_append(main.select(*WAREHOUSE_COLUMNS), out.warehouse, batch_id, out.warehouse_format)
-    # Decisions last: only after every table of this batch is written.
-    decisions = quarantine.file_dispositions(tokenized).select("file_path", "rows", "rejected")
-    sinks.write_table(decisions, out.batch_folder("file_dispositions", batch_id))
-    # The batch's accepted and rejected counts, folded from its decisions.
-    written = sinks.read_table(spark, out.batch_folder("file_dispositions", batch_id))
-    counts = written.agg(
-        F.coalesce(F.sum(F.col("rows") - F.col("rejected")), F.lit(0)).cast("bigint").alias("records"),
-        F.coalesce(F.sum("rejected"), F.lit(0)).cast("bigint").alias("rejected"),
-    )
-    sinks.write_table(counts, out.batch_folder("batch_counts", batch_id))
+        warehouse_append(outputs["card_tokenized"].select(*WAREHOUSE_COLUMNS), out.warehouse, batch_id, out.warehouse_format)
+    store.commit(batch_id, {(name, batch_id): folder for name, folder in zip(outputs, folders)})
 
 
 def warehouse_append(df: DataFrame, target: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Synchronous append of one batch, tagged with ``batch_id`` and a load id.
+    """Load one batch into the warehouse table; it counts once its log entry is written, and a replay replaces it."""
+    store = PartTables(df.sparkSession, target, fmt=fmt)
+    folder = store.write("loads", df.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+    store.commit(batch_id, {("loads", batch_id): folder})
 
-    A replayed batch appends again; ``warehouse_rows`` keeps one load per batch.
-    """
-    import uuid
 
-    tagged = df.withColumns(
-        {"batch_id": F.lit(batch_id).cast("bigint"), "load_id": F.lit(uuid.uuid4().hex)}
-    )
-    sinks.write_table(tagged, target, fmt=fmt, mode="append")
+def warehouse_rows(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
+    """The rows of all loads that count, one for each batch."""
+    return PartTables(spark, target, fmt=fmt).read("loads")
 
 
-def warehouse_rows(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
-    """Warehouse rows keeping one load of each batch (the greatest load id)."""
-    rows = sinks.read_table(spark, target, fmt=fmt)
-    keep = rows.groupBy("batch_id").agg(F.max("load_id").alias("load_id"))
-    # One row per batch ever loaded: left to the planner, not forced to broadcast.
-    return rows.join(keep, ["batch_id", "load_id"]).drop("load_id")
+def compact(spark: SparkSession, out: StreamOutputs) -> dict[str, int]:
+    """Merge the small files of all micro-batches, table by table; returns how many copies went into each merge.
+
+    The stream and its readers may go on meanwhile.  Without new batches a
+    second call changes nothing.
+    """
+    store = PartTables(spark, out.root)
+    return {name: store.merge(name) for name in TABLES}
 
 
 def start_card_stream(
@@ -147,9 +146,8 @@ def start_card_stream(
 
 
 def read_stream_table(spark: SparkSession, out: StreamOutputs, name: str) -> DataFrame:
-    """All micro-batches of one output table (``batch_id`` from the folders)."""
-    df = sinks.read_table(spark, out.table(name))
-    return df.withColumn("batch_id", F.col("batch_id").cast("bigint"))
+    """All micro-batches of one output table, with ``batch_id``."""
+    return PartTables(spark, out.root).read(name)
 
 
 def stream_main_table(spark: SparkSession, out: StreamOutputs) -> DataFrame:

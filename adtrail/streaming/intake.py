@@ -1,16 +1,13 @@
 """Stream reports that stay exact however late a row arrives.
 
 Daily intake writes each micro-batch's counts per day and sums them on read.
-Deduplication looks every row up among the rows stored for its scrape day, so
-no watermark and no growing in-memory state is needed.  Each micro-batch owns
-a folder and overwrites it when it is replayed.
+Deduplication keeps a key of every row seen in keyed state on disk.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,16 +17,10 @@ from adtrail.operators import tables
 from adtrail.sources import cards as card_source
 from adtrail.sources import sinks
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 DEDUP_COLUMNS = ["file_path", "card_id", "url", "title", "price_primary", "description", "labels", "scrap_date"]
 
 
-def _start(stream: DataFrame, write, checkpoint: str, available_now: bool):
-    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
 def daily_counts(cards: DataFrame) -> DataFrame:
     """Per UTC day of ``scrap_date``: cards and valid cards."""
     tokenized = tables.tokenize_cards(card_source.add_lineage(cards, load_time="2023-07-01 00:00:00"))
@@ -48,7 +39,10 @@ def start_daily_intake(stream: DataFrame, root: str, checkpoint: str, available_
     def write(batch: DataFrame, batch_id: int) -> None:
         sinks.write_table(daily_counts(batch), os.path.join(root, f"batch_id={batch_id}"))
 
-    return _start(stream, write, checkpoint, available_now)
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def daily_intake_table(spark: SparkSession, root: str) -> DataFrame:
@@ -64,22 +58,15 @@ def row_key() -> F.Column:
 
 
 def start_dedup(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True):
-    """Store the first copy of every row, by scrape day; later copies are looked up there and left out."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        day = F.coalesce(F.date_format("scrap_date", "yyyy-MM-dd"), F.lit("none"))
-        rows = batch.withColumns({"row_key": row_key(), "scrap_day": day}).dropDuplicates(["row_key"])
-        try:
-            stored = sinks.read_table(spark, path).where(F.col("batch_id") < batch_id)
-        except AnalysisException as error:
-            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                raise
-        else:
-            days = [row["scrap_day"] for row in rows.select("scrap_day").distinct().collect()]
-            seen = stored.where(F.col("scrap_day").cast("string").isin(days)).select("row_key")
-            rows = rows.join(seen, "row_key", "left_anti")
-        fresh = rows.select(*DEDUP_COLUMNS, "row_key", "scrap_day")
-        sinks.write_table(fresh, os.path.join(path, f"batch_id={batch_id}"), partition_by=["scrap_day"])
-
-    return _start(stream, write, checkpoint, available_now)
+    """Write the first copy of every row as Parquet files; later copies are dropped however late they come.
+
+    The keys seen so far are the stream's state, kept by RocksDB on the
+    executors' disks and saved in the checkpoint, so a batch costs what its own
+    rows cost, however many came before.
+    """
+    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    fresh = stream.withColumn("row_key", row_key()).dropDuplicates(["row_key"]).select(*DEDUP_COLUMNS)
+    writer = fresh.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()

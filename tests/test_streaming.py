@@ -113,3 +113,17 @@ def test_stream_over_landed_json_lines(spark, sf001, tmp_path):
     batch = tables.card_main(tables.valid_cards(tables.tokenize_cards(
         card_source.add_lineage(norm, "autolot", card_jobs.DEFAULT_LOAD_TIME))))
     assert main_rows(card_stream.stream_main_table(spark, out)) == main_rows(batch)
+
+
+def test_compaction_changes_files_only(spark, sf001, tmp_path):
+    landing = str(tmp_path / "landing")
+    land_in_files(spark, sf001, landing, 5)
+    out = card_stream.StreamOutputs(str(tmp_path / "out"))
+    stream = card_stream.stream_json_cards(spark, landing, max_files=1)
+    card_stream.run_to_completion(card_stream.start_card_stream(stream, out, str(tmp_path / "ck"), available_now=True))
+    rows = lambda: {name: sorted(map(repr, card_stream.read_stream_table(spark, out, name).collect())) for name in card_stream.TABLES}
+    before = rows()
+    merged = card_stream.compact(spark, out)
+    assert set(merged.values()) == {len(before["batch_counts"])} and rows() == before
+    assert len(card_stream.read_stream_table(spark, out, "card_gallery").inputFiles()) < merged["card_gallery"]
+    assert set(card_stream.compact(spark, out).values()) == {0} and rows() == before
