@@ -7,7 +7,7 @@ later run skips files already decided (left anti join on the path).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtrail.functions import quality
@@ -42,9 +42,22 @@ def decide(per_file: DataFrame) -> DataFrame:
     )
 
 
+def landing_month(file_column: str) -> Column:
+    """The month of a file's landing folder (``.../2023-05-01-08-00-00/...``), or ``other``."""
+    month = F.regexp_extract(F.col(file_column), r"/(\d{4}-\d{2})-\d{2}-\d{2}-\d{2}-\d{2}/", 1)
+    return F.when(month != "", F.concat(F.lit("m"), month)).otherwise("other")
+
+
 def skip_decided(cards: DataFrame, decided: DataFrame | None, file_column: str = "file_path") -> DataFrame:
-    """Drop cards whose file already has a recorded decision."""
+    """Drop cards whose file already has a recorded decision.
+
+    Decisions stored by landing month are read only for the months that
+    ``cards`` come from.
+    """
     if decided is None:
         return cards
+    if "landed" in decided.columns:
+        months = [row[0] for row in cards.select(landing_month(file_column)).distinct().collect()]
+        decided = decided.where(F.col("landed").isin(months))
     done = decided.select(F.col("file_path").alias(file_column)).distinct()
     return cards.join(done, on=file_column, how="left_anti")

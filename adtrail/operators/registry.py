@@ -24,12 +24,12 @@ UNLIMITED_K = 999_999
 NEW, DELISTED, PARSED, BAD = 0, 1, 2, -1
 
 
-def instant(value: dt.datetime | str) -> Column:
+def instant(value: dt.datetime | str, before: dt.timedelta = dt.timedelta(0)) -> Column:
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
     if value.tzinfo is None:
         value = value.replace(tzinfo=dt.timezone.utc)
-    return F.lit(value).cast("timestamp")
+    return F.lit(value - before).cast("timestamp")
 
 
 def age_hours(as_of: dt.datetime | str) -> Column:
@@ -38,11 +38,14 @@ def age_hours(as_of: dt.datetime | str) -> Column:
 
 
 def is_due(as_of: dt.datetime | str, refresh_hours: int) -> Column:
-    return (F.col("ad_status") == NEW) | (
-        (F.col("ad_status") == PARSED)
-        & F.col("change_status_date").isNotNull()
-        & (age_hours(as_of) > F.lit(refresh_hours))
-    )
+    """New, or parsed and more than ``refresh_hours`` whole hours old (0 or more).
+
+    The age is a plain bound on the change date, which reaches the file scan.
+    """
+    if refresh_hours < 0:
+        raise ValueError("refresh_hours must not be negative")
+    latest = instant(as_of, dt.timedelta(hours=refresh_hours + 1))
+    return (F.col("ad_status") == NEW) | ((F.col("ad_status") == PARSED) & (F.col("change_status_date") <= latest))
 
 
 def ad_url() -> Column:

@@ -39,26 +39,26 @@ def table_paths(root: str) -> dict[str, str]:
     return {name: os.path.join(root, name) for name in names}
 
 
-def read_decisions(spark: SparkSession, root: str, exclude_run: str | None = None) -> DataFrame | None:
-    """Decisions recorded by earlier runs (a retried run ignores its own).
-
-    None when no run has recorded any decision yet.
-    """
-    path = table_paths(root)[DISPOSITIONS]
+def read_loads(spark: SparkSession, path: str, exclude_run: str | None = None) -> DataFrame | None:
+    """The rows that earlier runs stored under ``path`` (a retried run ignores its own); None when there are none."""
     try:
-        decided = sinks.read_table(spark, path)
+        rows = sinks.read_table(spark, path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
-    if exclude_run is not None:
-        decided = decided.where(F.col("load_id") != F.lit(exclude_run))
-    return decided
+    return rows if exclude_run is None else rows.where(F.col("load_id").cast("string") != F.lit(exclude_run))
+
+
+def read_decisions(spark: SparkSession, root: str, exclude_run: str | None = None) -> DataFrame | None:
+    """File decisions of earlier runs; None when no run has recorded any."""
+    return read_loads(spark, table_paths(root)[DISPOSITIONS], exclude_run)
 
 
 def record_dispositions(tokenized: DataFrame, root: str, run_id: str) -> None:
-    """Append the decisions of one run, in a folder that a retry of the run replaces."""
-    sinks.write_table(quarantine.file_dispositions(tokenized), run_folder(table_paths(root)[DISPOSITIONS], run_id))
+    """Append the decisions of one run, by landing month, in a folder that a retry of the run replaces."""
+    decisions = quarantine.file_dispositions(tokenized).withColumn("landed", quarantine.landing_month("file_path"))
+    sinks.write_table(decisions, run_folder(table_paths(root)[DISPOSITIONS], run_id), partition_by=["landed"])
 
 
 def derived_tables(valid: DataFrame) -> dict[str, DataFrame]:

@@ -165,7 +165,7 @@ def file_dispositions(spark: SparkSession, tables_dir: str, root: str | None = N
     decided = batch_etl.read_decisions(spark, root, exclude_run=run_id)
     fresh = quarantine.skip_decided(tokenized_cards(spark, tables_dir), decided, "input_file_name")
     batch_etl.record_dispositions(fresh, root, run_id)
-    return batch_etl.read_decisions(spark, root).drop("load_id")
+    return batch_etl.read_decisions(spark, root).drop("load_id", "landed")
 
 
 # ---------------------------------------------------------------- round trips

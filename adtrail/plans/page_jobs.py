@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from adtrail import schemas
 from adtrail.functions import text as text_fn
-from adtrail.operators import extract, graph, landing, pages, registry, search
+from adtrail.operators import extract, graph, landing, pages, quarantine, registry, search
 from adtrail.plans import batch_etl, card_jobs, registry_jobs
 from adtrail.session import work_path, written
 from adtrail.sources import cards as card_source
@@ -203,20 +203,33 @@ def us_crawl_to_tables(
     return batch_etl.read_output(spark, root, "card_tokenized").select(*schemas.MAIN_COLUMNS)
 
 
+def page_file(fetched_at: F.Column) -> F.Column:
+    """The landing path of a page's card, from its URL and fetch time."""
+    slug = extract.url_slug_columns(F.col("url"))["slug"]
+    fetched = F.unix_micros(fetched_at).cast("string")
+    return F.concat(F.concat_ws("/", F.lit("scrapped_data/autolot/json"), fetched, slug), F.lit(".json"))
+
+
 def run_us_crawl(
     spark: SparkSession, stored: DataFrame, root: str, run: str, source_id: str, load_time: card_jobs.TimeLike
 ) -> None:
     """Parse pages, land their cards, set faulty pages aside and run the batch job on the cards.
 
-    A card's file name comes from its page's URL and fetch time, so a later run
-    over the same pages finds its files decided and adds no rows.
+    A card's file name comes from its page's URL and fetch time, so a page has
+    one place whatever the run.  Pages that an earlier run landed or set aside
+    are not even parsed again.
     """
+    stored = quarantine.skip_decided(
+        stored.withColumn("file_path", page_file(F.col("fetched_at"))), batch_etl.read_decisions(spark, root, exclude_run=run)
+    ).drop("file_path")
+    bad_pages = os.path.join(root, "bad_pages")
+    faulty = batch_etl.read_loads(spark, bad_pages, exclude_run=run)
+    if faulty is not None:
+        stored = stored.join(faulty.select("url", F.col("scrap_date").alias("fetched_at")), ["url", "fetched_at"], "left_anti")
     cards = written(extract.us_cards(pages.with_page_parts(stored, kinds=[pages.US_LISTING])), "us_cards")
     usable = ~F.col("parse_error") & F.coalesce(F.col("title").rlike(r"\S"), F.lit(False))
-    sinks.write_table(cards.where(~usable).select("url", "scrap_date"), os.path.join(root, "bad_pages", f"run={run}"))
-    fetched = F.unix_micros("scrap_date").cast("string")
-    slug = extract.url_slug_columns(F.col("url"))["slug"]
-    path = F.concat(F.concat_ws("/", F.lit("scrapped_data/autolot/json"), fetched, slug), F.lit(".json"))
+    sinks.write_table(cards.where(~usable).select("url", "scrap_date"), batch_etl.run_folder(bad_pages, run))
+    path = page_file(F.col("scrap_date"))
     good = text_fn.normalize_spaces(cards.where(usable).drop("parse_error").withColumn("file_path", path))
     landing.land_cards_json(good, os.path.join(root, "landed"), run)
     batch_etl.run_batch_etl(spark, good, root, run, source_id, load_time)
@@ -348,8 +361,8 @@ def scraper_run(
     """Read the stored pages of all due ads, land their cards and return the next registry snapshot."""
     ads, archive, log = (card_source.read_table(spark, tables_dir, name) for name in ("ads", "ads_archive", "process_log"))
     root = work_path(spark, "scraper_run")
-    result = run_scraper(spark, ads, stored_pages(spark, tables_dir), archive, log, root, as_of, refresh_hours)
-    return sinks.read_table(spark, result["ads"])
+    run_scraper(spark, ads, stored_pages(spark, tables_dir), archive, log, root, as_of, refresh_hours)
+    return registry_store.AdsTable(spark, root).read()
 
 
 def run_scraper(

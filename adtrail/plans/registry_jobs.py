@@ -113,7 +113,7 @@ def archive_ads(spark: SparkSession, tables_dir: str, root: str | None = None, r
 def scraper_registry_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all scrape outcomes to the registry and return the next snapshot."""
     root = work_path(spark, "scraper_registry_run")
-    result = run_scraper_registry(
+    run_scraper_registry(
         spark,
         ads=_t(spark, tables_dir, "ads"),
         outcomes=_t(spark, tables_dir, "scrape_outcomes"),
@@ -121,7 +121,7 @@ def scraper_registry_run(spark: SparkSession, tables_dir: str) -> DataFrame:
         process_log=_t(spark, tables_dir, "process_log"),
         root=root,
     )
-    return sinks.read_table(spark, result["ads"])
+    return registry_store.AdsTable(spark, root).read()
 
 
 def run_scraper_registry(
@@ -136,20 +136,21 @@ def run_scraper_registry(
 ) -> dict[str, str]:
     """The scraper's registry job.
 
-    Opens a ledger row, appends one archive row per attempt (in a folder of
-    its own run, so a retry replaces it), writes the next ``ads`` snapshot to a
-    new version folder, and closes the ledger row.
+    Opens a ledger row, rewrites the buckets of the ads table in ``root`` that
+    hold an ad with an outcome (``ads`` is what a new table starts from),
+    appends one archive row per attempt (in a folder of its own run, so a retry
+    replaces it), and closes the ledger row.
     """
     if run_id is None:
         run_id = next_run_id(process_log)
     now = now or dt.datetime.now(dt.timezone.utc)
     ledger = registry_store.RunLedger(spark, os.path.join(root, "process_log"))
     ledger.open(run_id, "scraper run", now)
-    archive_path = append_archive(ads, outcomes, archive, root, run_id)
-    snapshot_path = os.path.join(root, "ads", f"version={run_id}")
-    sinks.write_table(registry.next_snapshot(ads, outcomes), snapshot_path)
+    table = registry_store.AdsTable(spark, root)
+    before = table.apply(outcomes, lambda rows: registry.next_snapshot(rows, outcomes), run_id, first=ads)
+    archive_path = append_archive(before, outcomes, archive, root, run_id)
     ledger.close(run_id, "scraper run", now, dt.datetime.now(dt.timezone.utc))
-    return {"ads": snapshot_path, "ads_archive": archive_path, "process_log": ledger.path}
+    return {"ads_archive": archive_path, "process_log": ledger.path}
 
 
 def next_run_id(process_log: DataFrame) -> int:
@@ -317,7 +318,7 @@ def register_new_ads(spark: SparkSession, tables_dir: str, root: str | None = No
 def finder_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Record groups, register new URLs and update progress; return next ads."""
     root = work_path(spark, "finder_run")
-    result = run_finder(
+    run_finder(
         spark,
         results=_t(spark, tables_dir, "search_results"),
         ads=_t(spark, tables_dir, "ads"),
@@ -326,7 +327,7 @@ def finder_run(spark: SparkSession, tables_dir: str) -> DataFrame:
         process_log=_t(spark, tables_dir, "process_log"),
         root=root,
     )
-    return sinks.read_table(spark, result["ads"])
+    return registry_store.AdsTable(spark, root).read()
 
 
 def run_finder(
@@ -359,9 +360,10 @@ def run_finder(
     # each new ad links to its page's group, recorded now or in an earlier run.
     all_groups = groups.select(*new_groups.columns).unionByName(new_groups)
     new_ads = append_new_ads(results, ads, archive, all_groups, root, run_id)
-    snapshot = ads.select(*schemas.ADS_COLUMNS).unionByName(new_ads.select(*schemas.ADS_COLUMNS))
-    snapshot_path = os.path.join(root, "ads", f"version={run_id}")
-    sinks.write_table(snapshot, snapshot_path)
+    added = new_ads.select(*schemas.ADS_COLUMNS)
+    registry_store.AdsTable(spark, root).apply(
+        added, lambda rows: rows.select(*schemas.ADS_COLUMNS).unionByName(added), run_id, first=ads
+    )
     grid = search.search_grid(spark, max_year=max_year)
     states = search.prune_search_grid(grid, results)
     states_path = os.path.join(root, "search_grid", f"run={run_id}")
@@ -369,5 +371,5 @@ def run_finder(
     sinks.write_table(search.search_progress(sinks.read_table(spark, states_path)),
                       os.path.join(root, "search_progress", f"run={run_id}"))
     ledger.close(run_id, "finder run", now, dt.datetime.now(dt.timezone.utc))
-    return {"ads": snapshot_path, "ad_groups": os.path.join(root, "ad_groups", f"run={run_id}"), "search_grid": states_path, "process_log": ledger.path}
+    return {"ad_groups": os.path.join(root, "ad_groups", f"run={run_id}"), "search_grid": states_path, "process_log": ledger.path}
 

@@ -4,6 +4,8 @@
 ``process_log`` as Parquet (default), ORC or JSON folders, or through JDBC when
 ``fmt`` is ``"jdbc"`` and a URL is given.  ``RunLedger`` keeps the run ledger
 as append-only start and end events, so no row is ever updated in place.
+``AdsTable`` keeps the live ads in hash buckets, so that a run writes only the
+buckets it changes.
 """
 
 from __future__ import annotations
@@ -12,13 +14,17 @@ import datetime as dt
 import getpass
 import os
 import socket
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adtrail import schemas
 from adtrail.sources import sinks
+from adtrail.sources.parts import PartTables
 
+ADS_BUCKETS = 64
 REGISTRY_TABLES = ["ads", "ad_groups", "ads_archive", "process_log"]
 KEYS = {"ads": "ads_id", "ad_groups": "ad_group_id", "ads_archive": "row_id", "process_log": "process_log_id"}
 
@@ -59,6 +65,48 @@ class RegistryStore:
         )
 
 
+class AdsTable:
+    """The live ads under ``root`` in hash buckets of ``ads_id``.
+
+    A run reads the ads as they were before it and writes new copies of the
+    buckets that hold a changed ad, so a retry of the run gives the same table
+    and the cost of a run follows its changes.  Rows are sorted by status and
+    last change, which lets searches for due ads skip most of each file.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = ADS_BUCKETS):
+        self.store = PartTables(spark, root)
+        self.buckets = len(self.store.current("ads")) or buckets  # fixed when the table is made
+
+    def bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64("ads_id"), F.lit(self.buckets)).cast("int")
+
+    def read(self, parts: list[int] | None = None, before: int | None = None) -> DataFrame:
+        return self.store.read("ads", parts, schemas.REGISTRY_ADS, before).select(*schemas.ADS_COLUMNS)
+
+    def _write(self, ads: DataFrame, run_id: int, touched: list[int]) -> None:
+        rows = ads.select(*schemas.ADS_COLUMNS, self.bucket().alias("bucket"))
+        folder = self.store.write("ads", rows, ["bucket"], ["ad_status", "change_status_date"])
+        written = sinks.read_table(self.store.spark, os.path.join(self.store.root, folder), schema=rows.schema)
+        filled = {row["bucket"] for row in written.select("bucket").distinct().collect()}
+        self.store.commit(run_id, {("ads", n): f"{folder}/bucket={n}" if n in filled else None for n in touched})
+
+    def apply(self, changes: DataFrame, change: Callable[[DataFrame], DataFrame], run_id: int, first: DataFrame) -> DataFrame:
+        """Replace the ads by ``change(ads)`` and return the ads before the run that ``changes`` may concern.
+
+        ``changes`` has the ``ads_id`` of every ad that is changed, removed or
+        added.  ``first`` is what a new table starts from.
+        """
+        if not self.store.current("ads", before=run_id):
+            self._write(change(first), run_id, list(range(self.buckets)))
+            return first
+        touched = [row[0] for row in changes.select(self.bucket()).distinct().collect()]  # at most one row for each bucket
+        before = self.read(touched, before=run_id)
+        if touched:
+            self._write(change(before), run_id, touched)
+        return before
+
+
 LEDGER_EVENT = T.StructType(
     [
         T.StructField("process_log_id", T.LongType()),

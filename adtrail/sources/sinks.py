@@ -40,15 +40,21 @@ def write_table(
     mode: str = "overwrite",
     partition_by: list[str] | None = None,
     options: dict[str, str] | None = None,
+    sort_by: list[str] | None = None,
 ) -> None:
     """Write one table.  CSV cannot hold nested values: encode them first.
 
+    ``sort_by`` orders the rows of every file, so that a filter on these columns
+    skips the parts of a file that cannot match.
+
     With ``partition_by``, rows are first rebalanced on the partition columns:
     small folders get one file, and a large folder (a hot model year or price
     band) is written by as many tasks as its size needs.
     """
     if partition_by:
         df = df.hint("rebalance", *partition_by)
+    if sort_by:
+        df = df.sortWithinPartitions(*(partition_by or []), *sort_by)
     opts = {"maxRecordsPerFile": str(MAX_RECORDS_PER_FILE)}
     if fmt == "csv":
         opts.update(CSV_OPTIONS)

@@ -6,9 +6,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from adtrail.operators import market, registry
+from adtrail.operators import landing, market, registry
 from adtrail.plans import batch_etl, card_jobs, page_jobs, registry_jobs
 from adtrail.sources import cards as card_source
+from adtrail.sources import registry_store
 
 UTC = dt.timezone.utc
 AS_OF = registry_jobs.AS_OF
@@ -81,14 +82,14 @@ def test_scraper_applies_pages_once(spark, sf001, tmp_path):
     pages, archive, log = t("fetched_pages"), t("ads_archive"), t("process_log")
     outcomes = {r.ads_id: r.ad_status for r in page_jobs.classify_scrape_outcomes(spark, sf001).collect()}
     run = page_jobs.run_scraper(spark, t("ads"), pages, archive, log, str(tmp_path / "a"), AS_OF, 24)
-    snapshot = spark.read.parquet(run["ads"])
+    snapshot = registry_store.AdsTable(spark, str(tmp_path / "a")).read()
     gone = {i for i, status in outcomes.items() if status != registry.PARSED}
     assert {r.ads_id for r in snapshot.collect()} == {r.ads_id for r in t("ads").collect()} - gone
     refreshed = snapshot.where(F.col("change_status_date") == F.lit(AS_OF)).collect()
     assert {r.ads_id for r in refreshed} >= set(outcomes) - gone
     assert spark.read.parquet(run["ads_archive"]).count() == len(outcomes) > 0
     second = page_jobs.run_scraper(spark, snapshot, pages, archive, log, str(tmp_path / "b"), AS_OF, 24)
-    assert rows(spark.read.parquet(second["ads"])) == rows(snapshot)
+    assert rows(registry_store.AdsTable(spark, str(tmp_path / "b")).read()) == rows(snapshot)
     assert spark.read.parquet(second["ads_archive"]).count() == 0
 
 
@@ -98,4 +99,5 @@ def test_crawl_rerun_adds_no_rows(spark, sf001, tmp_path):
     for run in ("first", "second"):
         page_jobs.run_us_crawl(spark, pages, str(tmp_path), run, "autolot", card_jobs.DEFAULT_LOAD_TIME)
         counts.append([batch_etl.read_output(spark, str(tmp_path), name).count() for name in ("card_direct", "card_tokenized", "card_options")])
-    assert counts[0] == counts[1] and min(counts[0]) > 0
+        counts[-1] += [landing.read_landed_cards(spark, str(tmp_path / "landed")).count(), spark.read.parquet(str(tmp_path / "bad_pages")).count()]
+    assert counts[0] == counts[1] and min(counts[0][:4]) > 0

@@ -10,6 +10,7 @@ from adtrail import schemas
 from adtrail.operators import ids, registry, search
 from adtrail.plans import registry_jobs
 from adtrail.sources import cards as card_source
+from adtrail.sources import registry_store
 
 UTC = dt.timezone.utc
 AS_OF = dt.datetime(2023, 7, 1, tzinfo=UTC)
@@ -122,7 +123,7 @@ def test_finder_rerun_adds_nothing_and_scraper_retry_is_stable(spark, sf001, tmp
 
     first = registry_jobs.run_finder(spark, t("search_results"), t("ads"), t("ad_groups"), t("ads_archive"),
                                      t("process_log"), str(tmp_path / "finder"))
-    snap = spark.read.parquet(first["ads"])
+    snap = registry_store.AdsTable(spark, str(tmp_path / "finder")).read()
     new = search.register_new_ads(t("search_results"), t("ads"), t("ads_archive"))
     assert snap.count() == t("ads").count() + new.count()
     assert snap.where("ad_group_id is null").count() == 0
@@ -130,15 +131,47 @@ def test_finder_rerun_adds_nothing_and_scraper_retry_is_stable(spark, sf001, tmp
     second = registry_jobs.run_finder(spark, t("search_results"), snap, groups, t("ads_archive"), t("process_log"),
                                       str(tmp_path / "finder2"))
     assert spark.read.parquet(second["ad_groups"]).count() == 0
-    assert spark.read.parquet(second["ads"]).count() == snap.count()
+    assert registry_store.AdsTable(spark, str(tmp_path / "finder2")).read().count() == snap.count()
     assert snap.groupBy("source_id", "card_url").count().where("count > 1").count() == \
         t("ads").groupBy("source_id", "card_url").count().where("count > 1").count()
     args = (t("ads"), t("scrape_outcomes"), t("ads_archive"), t("process_log"))
     a = registry_jobs.run_scraper_registry(spark, *args, root=str(tmp_path / "s"), run_id=42)
     before = sorted(map(tuple, spark.read.parquet(a["ads_archive"]).collect()))
+    live = lambda: sorted(map(repr, registry_store.AdsTable(spark, str(tmp_path / "s")).read().collect()))
+    snapshot = live()
     b = registry_jobs.run_scraper_registry(spark, *args, root=str(tmp_path / "s"), run_id=42)
     assert sorted(map(tuple, spark.read.parquet(b["ads_archive"]).collect())) == before
-    assert spark.read.parquet(b["ads"]).count() == spark.read.parquet(a["ads"]).count()
+    assert live() == snapshot == sorted(map(repr, registry.next_snapshot(*args[:2]).collect()))
+
+
+def test_run_rewrites_only_the_buckets_it_touches(spark, sf001, tmp_path):
+    def t(name):
+        return card_source.read_table(spark, sf001, name)
+
+    root = str(tmp_path)
+    none = t("scrape_outcomes").limit(0)
+    registry_jobs.run_scraper_registry(spark, t("ads"), none, t("ads_archive"), t("process_log"), root, run_id=1)
+    table = registry_store.AdsTable(spark, root)
+    before, start = table.store.current("ads"), table.read().collect()
+    ids = [r.ads_id for r in start[:10]]
+    outcomes = spark.createDataFrame([(n, 2, (1, -1, 2)[i % 3], AS_OF) for i, n in enumerate(ids)], t("scrape_outcomes").schema)
+    for _ in range(2):  # the second run is a retry
+        run = registry_jobs.run_scraper_registry(spark, t("ads").limit(0), outcomes, t("ads_archive"), t("process_log"), root, run_id=2)
+        after = table.store.current("ads")
+        assert 0 < sum(after[n] != before[n] for n in before) <= 10
+        assert {r.ads_id for r in table.read().collect()} == {r.ads_id for r in start} - {n for i, n in enumerate(ids) if i % 3 < 2}
+        assert sorted(r.ads_id for r in spark.read.parquet(run["ads_archive"]).collect()) == sorted(ids)
+
+
+def test_due_ads_are_found_by_a_bound_on_the_change_date(spark, tmp_path):
+    hours = [0, 23.99, 24, 24.99, 25, 25.01, 400]
+    rows = [(i, "s", "/c", 1, None, AS_OF, None, 2, AS_OF - dt.timedelta(hours=h)) for i, h in enumerate(hours)]
+    rows += [(10, "s", "/c", 1, None, AS_OF, None, 2, None), (11, "s", "/c", 1, None, AS_OF, None, 0, None)]
+    spark.createDataFrame(rows, schemas.REGISTRY_ADS).write.parquet(str(tmp_path / "ads"))
+    due = registry.due_ads(spark.read.parquet(str(tmp_path / "ads")), AS_OF, 24)
+    assert sorted(r.ads_id for r in due.collect()) == [4, 5, 6, 11]
+    plan = due._jdf.queryExecution().executedPlan().toString()
+    assert "LessThanOrEqual(change_status_date" in plan
 
 
 def test_archive_merge_twice_changes_nothing(spark, sf001):
@@ -171,8 +204,6 @@ def test_search_grids_and_urls(spark):
 
 
 def test_run_ledger_events_fold_into_one_row(spark, tmp_path):
-    from adtrail.sources import registry_store
-
     ledger = registry_store.RunLedger(spark, str(tmp_path / "ledger"))
     ledger.open(7, "finder run", AS_OF)
     assert ledger.view().first().end_date is None
