@@ -43,34 +43,57 @@ SURROUNDINGS = re.compile(
     r"popup|modal|overlay|newsletter|subscribe|signup|login|search|forms?|comments?|respond|disqus|replies|"
     r"share|sharing|social|related|recommended|widget|pagination|pager)(?:$|[\s_-])"
 )
+# Class names that tell how a page is laid out, not what the element is.
+LAYOUT = re.compile(r"(?:^|(?<=\s))(?:(?:has|no|with|without|is)[_-]\S+|\S+[_-](?:wrap|wrapper|layout|open|closed|enabled|disabled))(?=\s|$)")
 CONTENT = re.compile(r"(?:^|[\s_-])(?:article|content|post|entry|story|main|text|body)(?:$|[\s_-])")
 LEAST_SHARE = 0.5
-ARTICLE_SHARE = 0.1
+REGION_SHARE = 0.05
 
 
-def wrappers(root: Element) -> frozenset[int]:
-    """The ``id`` of every element around the page's article; names like ``has-sidebar`` and forms do not rule them out.
+def is_named_surrounding(element: Element) -> bool:
+    """Whether class, id or role say that an element surrounds the article, or it is a form."""
+    if element.tag == "form":
+        return True
+    if element.tag in ("html", "body"):
+        return False
+    names = LAYOUT.sub("", " ".join(element.get(name) or "" for name in ("class", "id", "role")).lower()).strip()
+    return bool(names) and (names == "header" or bool(SURROUNDINGS.search(names)))
+
 
-    The article is the longest article or main element, or else what holds most of the running text.
+def wrappers(root: Element) -> frozenset[int]:
+    """The ``id`` of every element that holds the article although its name or tag speaks against it.
+
+    Such elements divide a page into regions: the text outside of them, the text
+    in one but outside of those within it, and so on.  The article is in the
+    outermost region that has an article, main or first-level heading with
+    text, or a fair share of the running text; of several, in the longest.
+    Comments and notices thus never win over an article outside of them,
+    however long they are.
     """
-    lengths: dict[int, int] = defaultdict(int)
-    order: list[Element] = []
-    stack: list[tuple[Element, bool]] = [(root, False)]
+    texts: dict[int, int] = defaultdict(int)
+    titled: set[int] = set()
+    regions: list[tuple[int, Element]] = [(0, root)]
+    stack: list[tuple[Element, int, Element, bool, bool]] = [(root, 0, root, False, False)]
     while stack:
-        element, in_link = stack.pop()
-        order.append(element)
+        element, level, region, in_link, in_article = stack.pop()
         for child in element.children:
             if isinstance(child, str):
-                lengths[id(element)] += 0 if in_link else len(child.strip())
+                size = 0 if in_link else len(child.strip())
+                texts[id(region)] += size
+                if in_article and size:
+                    titled.add(id(region))
             elif child.tag == "form" or child.tag not in SKIPPED_TAGS:
-                stack.append((child, in_link or child.tag == "a"))
-    for element in reversed(order[1:]):
-        lengths[id(element.parent)] += lengths[id(element)]
-    whole = lengths[id(root)]
-    articles = [e for e in order if e.tag in ARTICLE_TAGS and lengths[id(e)] > ARTICLE_SHARE * whole]
-    if not articles:
-        return frozenset(id(e) for e in order if lengths[id(e)] > LEAST_SHARE * whole)
-    above, found = max(articles, key=lambda e: lengths[id(e)]), set()
+                own = (level, region, in_link or child.tag == "a", in_article or child.tag in ARTICLE_TAGS or child.tag == "h1")
+                if is_named_surrounding(child):
+                    regions.append((level + 1, child))
+                    own = (level + 1, child, own[2], child.tag in ARTICLE_TAGS)
+                stack.append((child, *own))
+    whole = sum(texts.values())
+    fair = [r for r in regions if id(r[1]) in titled or texts[id(r[1])] > REGION_SHARE * whole]
+    if not fair:
+        return frozenset()
+    _, above = min(fair, key=lambda r: (r[0], -texts[id(r[1])]))
+    found = set()
     while above is not None:
         found.add(id(above))
         above = above.parent
@@ -82,14 +105,11 @@ def is_surrounding(element: Element, around: frozenset[int]) -> bool:
 
     ``around`` are the page's :func:`wrappers`.
     """
-    if element.tag != "header" and id(element) in around:
-        return False
-    if element.tag in SKIPPED_TAGS or element.tag == "header" and not _inside_article(element):
+    if element.tag == "header" and not _inside_article(element):
         return True
-    if element.tag in ("html", "body") or element.tag in ARTICLE_TAGS:
+    if id(element) in around:
         return False
-    names = " ".join(element.get(name) or "" for name in ("class", "id", "role")).lower().strip()
-    return bool(names) and (names == "header" or bool(SURROUNDINGS.search(names)))
+    return element.tag in SKIPPED_TAGS or is_named_surrounding(element)
 
 
 def _inside_article(element: Element) -> bool:
