@@ -11,7 +11,9 @@ records by the newest one.
 from __future__ import annotations
 
 import heapq
+import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -77,8 +79,12 @@ def slot_map(slotted: DataFrame, shards: int = SHARDS, previous: DataFrame | Non
 
 
 def store_map(mapping: DataFrame, folder: str) -> DataFrame:
-    """Add a version to the maps in ``folder``, on storage that every executor reaches, and read it back."""
-    mapping.coalesce(1).write.mode("append").parquet(folder)
+    """Add a version to the maps in ``folder``, on storage that every executor reaches, and read it back.
+
+    A version is written once; storing the same number again is an error.
+    """
+    version = mapping.first()["version"]
+    mapping.drop("version").coalesce(1).write.parquet(os.path.join(folder, f"version={version}"))
     return newest_map(mapping.sparkSession, folder)
 
 
@@ -88,21 +94,35 @@ def newest_map(spark: SparkSession, folder: str) -> DataFrame:
     return maps.where(F.col("version") == maps.agg(F.max("version")).first()[0])
 
 
+def map_for(slotted: DataFrame, shards: int, folder: str) -> DataFrame:
+    """The newest map in ``folder``; a first or an edited version is stored there if it has none for ``shards`` shards."""
+    try:
+        newest = newest_map(slotted.sparkSession, folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return store_map(slot_map(slotted, shards), folder)
+    if newest.agg(F.max("shard")).first()[0] == shards - 1:
+        return newest
+    return store_map(slot_map(slotted, shards, newest), folder)
+
+
 def shard_documents(
     docs: DataFrame, shards: int = SHARDS, mapping: DataFrame | None = None, map_folder: str | None = None
 ) -> DataFrame:
     """(doc_id, size, text_crc32, virtual_slot, shard, slot) for every row of ``docs``.
 
     ``slot`` is the record's place in its shard, from 0 without gaps.
-    ``mapping`` is a map table, such as :func:`newest_map` gives; without one, a
-    first version is made and stored in ``map_folder`` (default: a new folder
-    under the checkpoint root).  NULL and
+    ``mapping`` is a map table, such as :func:`newest_map` gives; without one,
+    the newest map in ``map_folder`` is used (default: a new folder under the
+    checkpoint root), where a missing map, or one for another number of shards,
+    leads to a new version.  NULL and
     empty texts have size 1, repeated rows are placed each on their own, and
     other columns play no part.
     """
     slotted = written(with_slots(docs), "slotted")
     if mapping is None:
-        mapping = store_map(slot_map(slotted, shards), map_folder or work_path(docs.sparkSession, "slot-maps"))
+        mapping = map_for(slotted, shards, map_folder or work_path(docs.sparkSession, "slot-maps"))
     rows = slotted.groupBy("virtual_slot").agg(F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(Window.unboundedPreceding, -1)
     places = rows.join(mapping.select("virtual_slot", "shard"), "virtual_slot").select(
