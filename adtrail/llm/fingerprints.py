@@ -1,6 +1,7 @@
 """Positional fingerprints of documents from closed syncmers, in Spark expressions only.
 
-A text is cut at spaces into words.  A k-mer is ``KMER_WORDS`` words in a row;
+A text is cut into words at white space; where a script puts none, each letter
+is a word, and longer runs are cut every 64 letters.  A k-mer is ``KMER_WORDS`` words in a row;
 its inner substrings are the word pairs in it.  The k-mer is a closed syncmer,
 and becomes an anchor, when the smallest hash among its pairs belongs to the
 first or the last pair.  That depends on nothing outside the k-mer, so an edit
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from adtrail.llm.texts import documents, text_or_empty
 
 KMER_WORDS = 5
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+WORD = rf"[{UNSPACED}]|[^\s{UNSPACED}]{{1,64}}"
 FEW = 8
 RANGES_PER_PARTITION = 4
 LOWEST = -(2**63)
@@ -50,7 +53,7 @@ def anchors(text: Column) -> Column:
         pairs = F.transform(F.sequence(F.lit(0), F.size(words) - 2), lambda at: F.xxhash64(words[at], words[at + 1]))
         return let(pairs, lambda own: chosen(words, own))
 
-    hashes = F.transform(F.split(text, " "), lambda word: F.xxhash64(word))
+    hashes = F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), lambda word: F.xxhash64(word))
     whole = F.array(F.struct(F.xxhash64(text).alias("hash"), F.lit(0).alias("place")))
     sketch = let(hashes, lambda words: F.when(F.size(words) >= KMER_WORDS, of_words(words)))
     return let(sketch, lambda own: F.when(F.size(own) > 0, own).otherwise(whole))
