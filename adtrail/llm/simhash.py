@@ -202,13 +202,13 @@ def keep_first_of_each_group(
         "kept-rows",
     )
     copies = written(groups.groupBy("doc_id", "text_key").count().where("count > 1"), "repeated-rows")
-    is_kept = F.col("d.doc_id").eqNullSafe(F.col("kept_id")) & (F.xxhash64(text_or_empty("d.text")) == F.col("kept_text"))
+    is_kept = F.col("d.doc_id").eqNullSafe(F.col("k.kept_id")) & (F.xxhash64(text_or_empty("d.text")) == F.col("k.kept_text"))
     is_copy = F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")) & (F.xxhash64(text_or_empty("d.text")) == F.col("c.text_key"))
-    first = docs.alias("d").join(kept, is_kept, "left_semi")
+    first = docs.alias("d").join(kept.alias("k"), is_kept, "left_semi")
     single = first.alias("d").join(copies.alias("c"), is_copy, "left_anti")
     repeated = first.alias("d").join(copies.alias("c"), is_copy, "left_semi")
-    keyed = repeated.withColumn("_kept_text", F.xxhash64(text_or_empty()))
-    return single.unionByName(keyed.dropDuplicates(["doc_id", "_kept_text"]).drop("_kept_text"))
+    keyed = repeated.select("doc_id", F.xxhash64(text_or_empty()).alias("text_key"), F.struct("*").alias("row"))
+    return single.unionByName(keyed.dropDuplicates(["doc_id", "text_key"]).select("row.*"))
 
 
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -92,13 +92,15 @@ class ToxicityModel:
     constant: float = 0.0
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """``docs`` with a column ``_toxicity`` from 0 to 1."""
+        """``docs`` with a column ``_toxicity`` from 0 to 1, which replaces one of that name."""
         ship_package(docs.sparkSession)
         if self.trees is None:
             return docs.withColumn(SCORE, F.lit(self.constant))
-        inputs = docs.withColumn("_features", array_to_vector(features(F.col("text"), self.stems)))
+        # The row travels as one struct, so its columns cannot clash with those of the model.
+        inputs = docs.select(F.struct("*").alias("row"), array_to_vector(features(F.col("text"), self.stems)).alias("_features"))
         scored = self.calibration.transform(_raw_score(self.trees, inputs))
-        return scored.select(*[F.col(f"`{c}`") for c in docs.columns], F.least(F.greatest("_calibrated", F.lit(0.0)), F.lit(1.0)).alias(SCORE))
+        kept = [F.col(f"row.`{c}`") for c in docs.columns if c != SCORE]
+        return scored.select(*kept, F.least(F.greatest("_calibrated", F.lit(0.0)), F.lit(1.0)).alias(SCORE))
 
 
 def _raw_score(trees: GBTClassificationModel, rows: DataFrame) -> DataFrame:
@@ -159,8 +161,13 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` that score below ``threshold``, unchanged and with all columns."""
-    return train(docs, labels).score(docs).where(F.col(SCORE) < threshold).drop(SCORE)
+    """The rows of ``docs`` that score below ``threshold``, unchanged and with all columns, whatever their names.
+
+    A NULL text scores like an empty one, and repeated rows all go or all stay.
+    Without labels of both kinds every row stays.
+    """
+    rows = docs.select("text", F.struct("*").alias("row"))
+    return train(docs, labels).score(rows).where(F.col(SCORE) < threshold).select("row.*")
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

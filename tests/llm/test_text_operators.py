@@ -75,6 +75,14 @@ def test_fingerprints_find_a_passage_in_long_texts(spark):
     assert sum(got[i].near_edited > 0 for i in range(30)) > 5
 
 
+@pytest.mark.parametrize("units, space", [(WORDS, "\n"), ([chr(0x4E00 + 7 * i) for i in range(500)], ""), (WORDS, "\t \n")])
+def test_fingerprints_of_texts_without_spaces(spark, units, space):
+    rng = random.Random(13)
+    texts = [space.join(rng.choice(units) for _ in range(400)) for _ in range(4)]
+    got = fingerprints.fingerprint_with_neighbours(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert min(r.near_edited for r in got) > 0.2 > 0.1 > max(r.near_next for r in got)
+
+
 def test_hosts_agree_on_the_article(spark):
     page = (
         '<html><body><nav><a href="/">Home</a></nav><header>Site</header><div class="wrap"><div class="post-{i}"><h1>Title {i}</h1>'
@@ -100,6 +108,34 @@ def test_wrappers_of_the_article_are_kept(wrapper, inner):
     assert text == "Title\n" + "words " * 39 + "words"
 
 
+LONG = "reader words " * 60
+
+
+@pytest.mark.parametrize(
+    "around",
+    [
+        f"{{}}<div class='comments'><p>{LONG}</p></div>",
+        f"{{}}<section id='comments'><article><p>{LONG}</p></article></section>",
+        f"{{}}<article class='comment'><p>{LONG}</p></article>",
+        f"<div class='content'><div class='cookie-notice'><p>{LONG}</p></div>{{}}</div>",
+        f"<div class='content-sidebar-wrap'>{{}}<div class='sidebar'>{LONG}</div></div>",
+        f"<div id='site-banner-area'>{{}}<div class='comments'>{LONG}</div></div><p>Foot</p>",
+    ],
+)
+@pytest.mark.parametrize("article", ["<article><h1>Title</h1><p>A short post.</p></article>", "<div class='post'><h1>Title</h1><p>A short post.</p></div>"])
+def test_comments_and_notices_never_replace_the_article(spark, around, article):
+    """Alone and with three pages of one host, whose votes decide."""
+    html = "<html><body>" + around.format(article) + "</body></html>"
+    assert html_extraction.main_text(html, None).removesuffix("\nFoot") == "Title\nA short post."
+    pages = spark.createDataFrame([(i, f"https://b.example/{i}", html) for i in range(3)], "page_id long, url string, html string")
+    assert {r.text.removesuffix("\nFoot") for r in html_extraction.extract_pages(pages).collect()} == {"Title\nA short post."}
+
+
+def test_very_long_page():
+    body = "".join(f"<p>Paragraph {i} &amp; more</p>" for i in range(50_000))
+    assert html_extraction.main_text(f"<body><nav>Menu</nav><article>{body}</article></body>", None).count("\n") == 49_999
+
+
 def test_shards_are_even_and_rebalancing_moves_little(spark):
     rows = [(i, "x" * (i % 97), 0) for i in range(3000)] + [(None, None, 0), (1, "x", 0), (1, "x", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, shard int")
@@ -128,6 +164,16 @@ def test_stored_map_of_a_small_table_places_a_larger_one(spark, tmp_path):
     assert sharding.shard_documents(docs, 9, second).count() == 9000
 
 
+def test_a_map_folder_is_used_again(spark, tmp_path):
+    docs = spark.range(3000).selectExpr("id as doc_id", "repeat('x', 50) as text")
+    folder = f"{tmp_path}/maps"
+    place = lambda shards: {r.doc_id: r.shard for r in sharding.shard_documents(docs, shards, map_folder=folder).collect()}
+    first, again, grown = place(8), place(8), place(9)
+    assert len(first) == 3000 and first == again and len(grown) == 3000
+    assert 0 < sum(grown[i] != first[i] for i in first) < 3000 / 9 * 1.5
+    assert spark.read.parquet(folder).groupBy("version").count().count() == 2
+
+
 def test_toxicity_on_held_out_rows(spark):
     rng = random.Random(6)
     rows = []
