@@ -2,7 +2,7 @@
 
 Each document is cut at multiples of the window size, so only its last part is
 shorter than a window.  What is left to solve depends on the histogram of these
-rests alone, never on the number of documents:
+rests alone, not on their number:
 
 1. all combinations of two or three rests that fill a window exactly are
    enumerated, and non-negative least squares gives each a repeat count so that
@@ -13,9 +13,9 @@ rests alone, never on the number of documents:
 4. what fits nowhere is cut into powers of two, which fill windows exactly when
    laid end to end by falling size.
 
-The plan says which ranks of each rest length go where.  Spark numbers the
-rests per length with hash buckets, and every task looks its rows up in the
-plan, whose size is bounded by the window size, and cuts their token ids.
+Each task solves this for groups of ``GROUP_RESTS`` documents while it encodes
+them, so token ids are never stored or moved between tasks, and a group's last
+window is the only one that may stay partly empty.
 """
 
 from __future__ import annotations
@@ -25,16 +25,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtrail.llm.texts import documents, slices
+from adtrail.llm.texts import SLICE_ROWS, documents, slices
 from adtrail.llm.tokens import END_ID, encoder, tokenizer_path
-from adtrail.session import ship_package, written
+from adtrail.session import ship_package
 
 WINDOW = 1024
 SLACK = 8
-BUCKETS = 256
+GROUP_RESTS = 16_384
 SOLVER_STEPS = 150
 PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
@@ -81,6 +82,7 @@ def repeat_counts(fills: np.ndarray, histogram: np.ndarray) -> np.ndarray:
 def make_plan(histogram: np.ndarray, window: int = WINDOW) -> Plan:
     """``histogram[n]``: number of rests of length n, for n from 0 to window - 1."""
     left = [int(n) for n in histogram]
+    every = sum(left)
     taken = [0] * window
     slots: list[tuple[int, int, int, int]] = []
     sequences = 0
@@ -101,7 +103,7 @@ def make_plan(histogram: np.ndarray, window: int = WINDOW) -> Plan:
         counts = repeat_counts(fills, histogram)
         order = np.argsort(-counts, kind="stable")
         ranked = [([p for p in fill if p], int(n)) for fill, n in zip(fills[order].tolist(), counts[order])]
-        for limit in (lambda n: n, lambda n: max(left)):  # rounded down, then topped up
+        for limit in (lambda n: n, lambda n: every):  # rounded down, then topped up
             for parts, n in ranked:
                 if times := min(limit(n), fits(parts)):
                     place(parts, times)
@@ -129,40 +131,24 @@ def make_plan(histogram: np.ndarray, window: int = WINDOW) -> Plan:
     return Plan(table, taken, cut_at, sequences, -(-position // window))
 
 
-def encoded(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """(doc_id, ids) for every row: its token ids and the end id, as little-endian unsigned 32-bit numbers."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = END_ID.to_bytes(4, "little")
-        for batch in slices(batches):
-            ids = [own + end for own in encoder(tokenizer).encode(batch.column(1).to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, type=pa.binary())], names=["doc_id", "ids"])
-
-    ship_package(docs.sparkSession)
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id bigint, ids binary")
-
-
-def _numbered(rows: DataFrame) -> DataFrame:
-    """(row, rank, windows_before): ranks count from 0 among rests of one length, without sorting all rows in one task."""
-    key = ["doc_id", "digest", "row"]
-    rows = rows.withColumn("bucket", F.pmod("digest", F.lit(BUCKETS)))
-    counts = rows.groupBy("bucket", "rest").agg(F.count(F.lit(1)).alias("n"), F.sum("full").alias("full"))
-    counts = written(counts, "bucket-counts")  # at most BUCKETS * window rows
-    before = lambda by, order: Window.partitionBy(by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = counts.select("bucket", "rest", F.coalesce(F.sum("n").over(before("rest", "bucket")), F.lit(0)).alias("rank_base"))
-    sums = counts.groupBy("bucket").agg(F.sum("full").alias("full"))
-    fulls = sums.select("bucket", F.coalesce(F.sum("full").over(before(F.lit(0), "bucket")), F.lit(0)).alias("full_base"))
-    own = rows.withColumns(
-        {
-            "own_rank": F.row_number().over(Window.partitionBy("bucket", "rest").orderBy(*key)) - 1,
-            "own_full": F.sum("full").over(Window.partitionBy("bucket").orderBy(*key).rowsBetween(Window.unboundedPreceding, -1)),
-        }
-    )
-    return own.join(F.broadcast(ranks), ["bucket", "rest"]).join(F.broadcast(fulls), "bucket").select(
-        "row",
-        (F.col("rank_base") + F.col("own_rank")).alias("rank"),
-        (F.col("full_base") + F.coalesce("own_full", F.lit(0))).alias("windows_before"),
-    )
+def place_rests(lengths: list[int], window: int = WINDOW) -> tuple[list[list[tuple[int, int, int, int]]], int]:
+    """For each rest its pieces (start in the rest, length, sequence, offset), and the number of sequences."""
+    plan = make_plan(np.bincount(lengths, minlength=window), window)
+    firsts = plan.slots[:, 0] * 2**32 + plan.slots[:, 1]
+    ranks, out = [0] * window, []
+    for length in lengths:
+        rank, start, pieces = ranks[length], 0, []
+        ranks[length] += 1
+        if length and rank < plan.cut_from[length]:
+            _, first, sequence, offset = plan.slots[np.searchsorted(firsts, length * 2**32 + rank, "right") - 1].tolist()
+            pieces = [(0, length, sequence + rank - first, offset)]
+        elif length:
+            for size in powers_of_two(length):
+                at = plan.cut_at[length, size] + size * (rank - plan.cut_from[length])
+                pieces.append((start, size, plan.sequences + at // window, at % window))
+                start += size
+        out.append(pieces)
+    return out, plan.sequences + plan.cut_sequences
 
 
 def pack(docs: DataFrame, tokenizer: str | None = None, window: int = WINDOW) -> DataFrame:
@@ -171,55 +157,58 @@ def pack(docs: DataFrame, tokenizer: str | None = None, window: int = WINDOW) ->
     A piece is ``length`` ids from ``start`` of its document and lies in
     ``sequence_id`` at ``offset``.  ``ids`` holds them as little-endian unsigned
     32-bit numbers, so the pieces of a sequence joined by offset are its
-    training window.  Every document ends with the end id, so a
+    training window.  Sequence ids are distinct but have gaps, and they depend
+    on how ``docs`` is divided into tasks: store the result before using it
+    twice.  Every document ends with the end id, so a
     NULL or empty text is one piece of one id; repeated rows are packed each on
     their own, a NULL doc_id stays NULL, and columns other than doc_id and text
     play no part.  ``tokenizer`` is the path of a tokenizers file that every
     worker can read (default: the byte-level BPE file in TOKENIZER_DIR).
     """
-    ids = encoded(docs, tokenizer or tokenizer_path())
-    tokens = F.octet_length("ids") / 4
-    rows = written(
-        ids.select(
-            F.monotonically_increasing_id().alias("row"), "doc_id", "ids", F.xxhash64("doc_id", "ids").alias("digest"),
-            F.floor(tokens / window).alias("full"), (tokens % window).cast("int").alias("rest"),
-        ),
-        "token-ids",
-    )
-    histogram = np.zeros(window, dtype=np.int64)
-    for row in rows.groupBy("rest").count().collect():  # at most ``window`` rows
-        histogram[row["rest"]] = row["count"]
-    plan = make_plan(histogram, window)
+    path = tokenizer or tokenizer_path()
+    names = [field.split()[0] for field in PIECES.split(", ")]
+    kinds = [pa.binary() if name == "ids" else pa.int64() for name in names]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        firsts = plan.slots[:, 0] * 2**48 + plan.slots[:, 1]
-        after = plan.sequences + plan.cut_sequences
+        sequence = TaskContext.get().partitionId() << 40
+        rests: list[tuple[int | None, int, bytes]] = []
+
+        def rows(pieces: list[tuple]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(column, type=kind) for column, kind in zip(zip(*pieces), kinds)], names=names)
+
+        def place() -> Iterator[pa.RecordBatch]:
+            nonlocal sequence
+            placed, used = place_rests([len(ids) // 4 for _, _, ids in rests], window)
+            for first in range(0, len(rests), SLICE_ROWS):
+                pieces = [
+                    (doc_id, before + start, length, ids[4 * start : 4 * (start + length)], before + len(ids) // 4, sequence + number, offset)
+                    for (doc_id, before, ids), own in zip(rests[first : first + SLICE_ROWS], placed[first : first + SLICE_ROWS])
+                    for start, length, number, offset in own
+                ]
+                if pieces:
+                    yield rows(pieces)
+            sequence += used
+            rests.clear()
+
+        end = END_ID.to_bytes(4, "little")
         for batch in slices(batches):
-            out = []
-            for doc_id, ids, full, rest, rank, before in zip(*(c.to_pylist() for c in batch.columns)):
-
-                def add(start: int, length: int, sequence: int, offset: int) -> None:
-                    out.append((doc_id, start, length, ids[4 * start : 4 * (start + length)], len(ids) // 4, sequence, offset))
-
-                for i in range(full):
-                    add(i * window, window, after + before + i, 0)
-                start = full * window
-                if rest and rank < plan.cut_from[rest]:
-                    _, first, sequence, offset = plan.slots[np.searchsorted(firsts, rest * 2**48 + rank, "right") - 1].tolist()
-                    add(start, rest, sequence + rank - first, offset)
-                elif rest:
-                    for size in powers_of_two(rest):
-                        at = plan.cut_at[rest, size] + size * (rank - plan.cut_from[rest])
-                        add(start, size, plan.sequences + at // window, at % window)
-                        start += size
-            names = [field.split()[0] for field in PIECES.split(", ")]
-            kinds = [pa.binary() if name == "ids" else pa.int64() for name in names]
-            yield pa.RecordBatch.from_arrays([pa.array(column, type=kind) for column, kind in zip(zip(*out), kinds)], names=names)
-
-    # Only short rows are sorted for the numbers; the ids move once, to the numbers of their row.
-    numbers = _numbered(rows.drop("ids")).hint("shuffle_hash")
-    placed = rows.join(numbers, "row").select("doc_id", "ids", "full", "rest", "rank", "windows_before")
-    return placed.mapInArrow(run, PIECES)
+            full = []
+            for doc_id, own in zip(batch.column(0).to_pylist(), encoder(path).encode(batch.column(1).to_pylist())):
+                ids = own + end
+                tokens = len(ids) // 4
+                whole = tokens - tokens % window
+                for start in range(0, whole, window):
+                    full.append((doc_id, start, window, ids[4 * start : 4 * (start + window)], tokens, sequence, 0))
+                    sequence += 1
+                rests.append((doc_id, whole, ids[4 * whole :]))
+            if full:
+                yield rows(full)
+            if len(rests) >= GROUP_RESTS:
+                yield from place()
+        yield from place()
+
+    ship_package(docs.sparkSession)
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, PIECES)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
