@@ -136,7 +136,8 @@ def shared_stretches(rows: DataFrame, texts: DataFrame) -> DataFrame:
         .select("anchor", F.ceil(F.col("n") / PART_TEXTS).alias("parts")),
         "shared-anchors",
     )
-    own = anchors.join(shared, "anchor").groupBy("doc_id", *KEY).agg(F.collect_list(F.struct("parts", "first", "last", "at")).alias("anchors"))
+    found = anchors.join(shared, "anchor").groupBy("doc_id", *KEY)
+    own = written(found.agg(F.collect_list(F.struct("parts", "first", "last", "at")).alias("anchors")), "texts-with-shared-anchors")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
