@@ -79,7 +79,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     before = spark.conf.get(SHUFFLE_CLEANUP_KEY, "false")
     spark.conf.set(SHUFFLE_CLEANUP_KEY, "true")
     try:
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP_KEY, before)
     return spark.read.schema(df.schema).parquet(path)
