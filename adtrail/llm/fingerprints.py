@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from adtrail.llm.texts import documents, text_or_empty
 
 KMER_WORDS = 5
-UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+# Thai, Lao, Burmese, Khmer, kana and Han letters.
+UNSPACED = r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
 WORD = rf"[{UNSPACED}]|[^\s{UNSPACED}]{{1,64}}"
 FEW = 8
 RANGES_PER_PARTITION = 4
