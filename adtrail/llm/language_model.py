@@ -9,10 +9,11 @@ rarer.  The filter grows with the corpus, so every stored level has
 ``BITS_PER_ENTRY`` bits at any size.
 
 The filter is built in segments, one task each, from counts that were summed
-per task before the shuffle.  Segments go to the workers in blocks of at most
-``BLOCK_BYTES``.  A filter of one block is read while the texts are scored; with
-more blocks the texts are read once for each, and the levels found are put
-together per text.
+per task before the shuffle.  Up to ``BLOCK_BYTES`` it is sent to the workers
+whole.  A larger one stays where it is: each distinct n-gram of a few texts
+travels to the block of segments that holds it, and its level travels back, so
+texts are read a fixed number of times at any size.  The ``HOT_NGRAMS`` most
+frequent n-grams stay out of that exchange, as they would pile up in a few tasks.
 
 A plain unigram score with exact counts is given beside the model's.  The
 ``COMMON_TOKENS`` most frequent tokens are sent to the workers; the rare rest
@@ -24,7 +25,6 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -42,8 +42,9 @@ COUNTER_ENTRIES = 400_000
 PENDING_KEYS = 4_000_000
 BITS_PER_ENTRY = 12
 LEVEL_BITS = 4
-MAX_LEVEL = 40
-BLOCK_BYTES = 2**29
+BLOCK_BYTES = 2**27
+HOT_NGRAMS = 1_000_000
+CHUNK_BITS = 8  # texts whose levels are exchanged together: 2^8
 SEGMENT_TOKENS = 2**21
 BIGRAM_WEIGHT = 0.2
 START_KEY = np.uint64(0x243F6A8885A308D3)
@@ -79,21 +80,26 @@ def bigram_keys(keys: np.ndarray) -> np.ndarray:
     return mixed(keys[:-1], 101) + keys[1:]
 
 
-@dataclass
 class CountFilter:
-    """A block of the Bloom filter's segments laid end to end; a segment outside the block has size 0."""
+    """``count`` consecutive segments, from number ``start`` on, of the filter over ``tokens`` tokens.
 
-    words: np.ndarray
-    first: np.ndarray
-    size: np.ndarray
+    ``parts`` holds the stored bits by segment; a segment without any is empty.
+    """
+
+    def __init__(self, parts: dict[int, bytes], tokens: int, start: int, count: int):
+        self.segments, self.start = segment_count(tokens), start
+        self.last_level = tokens.bit_length()  # no n-gram is seen more often than there are tokens
+        sizes = np.array([len(parts.get(start + i, b"")) // 8 for i in range(count)], dtype=np.int64)
+        self.size, self.first = sizes.astype(np.uint64), np.cumsum(sizes) - sizes
+        self.words = np.frombuffer(b"".join(parts[segment] for segment in sorted(parts)), dtype="<u8")
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
-        """The highest level stored for each key without a gap below it; 0: unseen, or in another block."""
+        """The highest level stored for each key without a gap below it; 0: unseen."""
         found = np.zeros(len(keys), dtype=np.int64)
-        segment = segment_of(keys, len(self.size))
+        segment = segment_of(keys, self.segments) - self.start
         place = np.flatnonzero(self.size[segment])
         keys, size, first = keys[place], self.size[segment[place]], self.first[segment[place]]
-        for level in range(1, MAX_LEVEL + 1):
+        for level in range(1, self.last_level + 1):
             word, bits = marked_bits(keys, level, size)
             stored = self.words[first + word]
             hit = np.flatnonzero(reduce(np.bitwise_and, [stored >> bit for bit in bits]) & np.uint64(1))
@@ -104,6 +110,19 @@ class CountFilter:
         return found
 
 
+class KnownLevels:
+    """Levels that were read from the filter before; 0 for any other key."""
+
+    def __init__(self, keys: np.ndarray, found: np.ndarray):
+        order = np.argsort(keys)
+        # The last entry stands for keys above all others.
+        self.keys, self.found = np.append(keys[order], np.uint64(0)), np.append(found[order], 0).astype(np.int64)
+
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        place = np.searchsorted(self.keys[:-1], keys)
+        return np.where(self.keys[place] == keys, self.found[place], 0)
+
+
 def segment_of(keys: np.ndarray, segments: int) -> np.ndarray:
     return (mixed(keys, 0) % np.uint64(segments)).astype(np.int64)
 
@@ -147,8 +166,12 @@ def segment_count(tokens: int) -> int:
 
 
 def filter_segments(texts: DataFrame, tokens: int) -> DataFrame:
-    """(segment, bits): the filter of all token and token-pair counts in ``texts``, which hold ``tokens`` tokens."""
+    """The filter of all token and token-pair counts in ``texts``, which hold ``tokens`` tokens, by segment.
+
+    ``hot`` and ``hot_levels`` list the n-grams of each segment that belong to the most frequent ones.
+    """
     segments = segment_count(tokens)
+    hot_count = max(1, math.ceil(2 * tokens / HOT_NGRAMS))  # at most HOT_NGRAMS n-grams can reach it
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending: list[np.ndarray] = []
@@ -189,7 +212,12 @@ def filter_segments(texts: DataFrame, tokens: int) -> DataFrame:
             distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
             sums = np.bincount(place, weights=np.concatenate(counts), minlength=len(distinct))
             bits = _segment_bits(distinct, sums)
-            return pa.RecordBatch.from_arrays([pa.array([own], type=pa.int32()), pa.array([bits], type=pa.binary())], names=["segment", "bits"])
+            hot = distinct[sums >= hot_count]
+            levels = CountFilter({own: bits}, tokens, own, 1).levels(hot).astype(np.uint8)
+            return pa.RecordBatch.from_arrays(
+                [pa.array([own], type=pa.int32()), *(pa.array([part], type=pa.binary()) for part in (bits, hot.tobytes(), levels.tobytes()))],
+                names=["segment", "bits", "hot", "hot_levels"],
+            )
 
         for batch in slices(batches, 16):
             for segment, some_keys, some_counts in zip(*(column.to_pylist() for column in batch.columns)):
@@ -204,36 +232,16 @@ def filter_segments(texts: DataFrame, tokens: int) -> DataFrame:
 
     counted = texts.select("text").mapInArrow(count, "segment int, keys binary, counts binary")
     together = counted.repartition(segments, "segment").sortWithinPartitions("segment")
-    return written(together.mapInArrow(build, "segment int, bits binary"), "count-filter")
-
-
-def filter_blocks(stored: DataFrame, segments: int) -> list[np.ndarray]:
-    """For each block the size in 64-bit words of all ``segments``, 0 for those of other blocks."""
-    rows = stored.select("segment", F.octet_length("bits").alias("bytes")).collect()  # one short row per segment
-    blocks, held = [np.zeros(segments, dtype=np.uint64)], 0
-    for row in sorted(rows):
-        if held and held + row["bytes"] > BLOCK_BYTES:
-            blocks.append(np.zeros(segments, dtype=np.uint64))
-            held = 0
-        blocks[-1][row["segment"]] = row["bytes"] // 8
-        held += row["bytes"]
-    return blocks
-
-
-def read_block(stored: DataFrame, size: np.ndarray) -> CountFilter:
-    """The filter block whose segments have these sizes."""
-    ends = np.cumsum(size.astype(np.int64))
-    first = ends - size.astype(np.int64)
-    words = np.zeros(int(ends[-1]), dtype="<u8")
-    own = np.flatnonzero(size)
-    if len(own):
-        for row in stored.where(F.col("segment").between(int(own[0]), int(own[-1]))).toLocalIterator():
-            at = first[row["segment"]]
-            words[at : at + len(row["bits"]) // 8] = np.frombuffer(row["bits"], dtype="<u8")
-    return CountFilter(words, first, size)
-
-
-def text_levels(filter_: CountFilter, keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    return written(together.mapInArrow(build, "segment int, bits binary, hot binary, hot_levels binary"), "count-filter")
+
+
+def whole_filter(stored: DataFrame, tokens: int) -> CountFilter:
+    """The filter in one piece; for filters of a checked size."""
+    parts = {row["segment"]: bytes(row["bits"]) for row in stored.select("segment", "bits").toLocalIterator()}
+    return CountFilter(parts, tokens, 0, segment_count(tokens))
+
+
+def text_levels(filter_: CountFilter | KnownLevels, keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Levels of all token keys of some texts, laid end to end, and of all their pairs."""
     # Words repeat, so each distinct one is looked up once.
     distinct_keys, place = np.unique(np.concatenate(keys), return_inverse=True)
@@ -255,37 +263,75 @@ def model_score(levels: np.ndarray, pair_level: np.ndarray, lengths: np.ndarray,
     return np.add.reduceat(np.log10(np.minimum(probability, 1.0)), starts).tolist()
 
 
-def _scores_by_block(texts: DataFrame, stored: DataFrame, blocks: list[np.ndarray], tokens: int, distinct: int) -> DataFrame:
-    """(row, score) for stored ``texts`` with row numbers, with one block of the filter at a time on the workers."""
+def _scores_by_exchange(texts: DataFrame, stored: DataFrame, largest: int, tokens: int, distinct: int) -> DataFrame:
+    """(row, score) for stored ``texts`` with row numbers, by a filter that is never in one place.
 
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ``largest`` is the size of its largest segment in bytes.
+    """
+    segments, per_block = segment_count(tokens), max(1, BLOCK_BYTES // largest)
+    hot = stored.select("hot", "hot_levels").toLocalIterator()
+    hot_keys, hot_levels = (b"".join(parts) for parts in zip(*((bytes(row["hot"]), bytes(row["hot_levels"])) for row in hot)))
+    shared = texts.sparkSession.sparkContext.broadcast(
+        KnownLevels(np.frombuffer(hot_keys, dtype=np.uint64), np.frombuffer(hot_levels, dtype=np.uint8))
+    )
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            keys = [token_keys(text) for text in batch.column(1).to_pylist()]
-            levels, pairs = (found.astype(np.uint8) for found in text_levels(shared.value, keys))
-            ends = np.cumsum([len(own) for own in keys])
-            rows = [
-                levels[end - len(own) : end].tobytes() + pairs[end - len(own) - i : end - i - 1].tobytes()
-                for i, (own, end) in enumerate(zip(keys, ends))
-            ]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, type=pa.binary())], names=["row", "levels"])
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            chunks, own = batch.column(0).to_numpy(), batch.column(1).to_pylist()
+            for chunk in np.unique(chunks):
+                keys = [token_keys(own[i]) for i in np.flatnonzero(chunks == chunk)]
+                wanted = np.unique(np.concatenate(keys + [bigram_keys(some) for some in keys]))
+                wanted = wanted[shared.value.levels(wanted) == 0]
+                block = segment_of(wanted, segments) // per_block
+                order = np.argsort(block, kind="stable")
+                blocks, starts = np.unique(block[order], return_index=True)
+                parts = np.split(wanted[order], starts[1:]) if len(blocks) else []
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(blocks, type=pa.int32()), pa.array([chunk] * len(blocks), type=pa.int64()),
+                        pa.nulls(len(blocks), pa.int32()), pa.array([part.tobytes() for part in parts], type=pa.binary()),
+                    ],
+                    names=["block", "chunk", "segment", "data"],
+                )
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, parts, filter_ = None, {}, None
         for batch in slices(batches):
-            # Each key lies in one block; the others gave it 0.
-            both = [np.maximum.reduce([np.frombuffer(part, dtype=np.uint8) for part in parts]) for parts in batch.column(1).to_pylist()]
-            lengths = np.array([len(own) // 2 for own in both])
-            levels = np.concatenate([own[: n + 1] for own, n in zip(both, lengths)]).astype(np.int64)
-            pairs = np.concatenate([own[n + 1 :] for own, n in zip(both, lengths)]).astype(np.int64)
-            scores = model_score(levels, pairs, lengths, tokens, distinct)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, type=pa.float64())], names=["row", "score"])
-
-    found = []
-    for block in blocks:
-        shared = texts.sparkSession.sparkContext.broadcast(read_block(stored, block))
-        found.append(written(texts.select("row", "text").mapInArrow(look_up, "row bigint, levels binary"), "levels"))
-        shared.destroy()
-    together = reduce(DataFrame.unionByName, found).groupBy("row").agg(F.collect_list("levels").alias("levels"))
-    return together.mapInArrow(score, "row bigint, score double")
+            chunks, asked, levels = [], [], []
+            for block, chunk, segment, data in zip(*(column.to_pylist() for column in batch.columns)):
+                if block != own:
+                    own, parts, filter_ = block, {}, None
+                if chunk is None:  # the block's segments come before the questions to it
+                    parts[segment] = data
+                    continue
+                if filter_ is None:
+                    filter_, parts = CountFilter(parts, tokens, block * per_block, per_block), {}
+                chunks.append(chunk)
+                asked.append(data)
+                levels.append(filter_.levels(np.frombuffer(data, dtype=np.uint64)).astype(np.uint8).tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(chunks, type=pa.int64()), pa.array(asked, type=pa.binary()), pa.array(levels, type=pa.binary())],
+                names=["chunk", "keys", "levels"],
+            )
+
+    def score(own: pa.Table, answers: pa.Table) -> pa.Table:
+        keys, found = (b"".join(answers.column(name).to_pylist()) for name in ("keys", "levels"))
+        asked = KnownLevels(np.frombuffer(keys, dtype=np.uint64), np.frombuffer(found, dtype=np.uint8))
+        token_lists = [token_keys(text) for text in own.column("text").to_pylist()]
+        levels = [np.maximum(*both) for both in zip(text_levels(asked, token_lists), text_levels(shared.value, token_lists))]
+        scores = model_score(*levels, np.array([len(some) - 1 for some in token_lists]), tokens, distinct)
+        return pa.table({"row": own.column("row"), "score": pa.array(scores, type=pa.float64())})
+
+    chunked = texts.select(F.shiftright("row", CHUNK_BITS).alias("chunk"), "text", "row")
+    questions = chunked.select("chunk", "text").mapInArrow(ask, "block int, chunk bigint, segment int, data binary")
+    held = stored.select(
+        F.floor(F.col("segment") / per_block).cast("int").alias("block"), F.lit(None).cast("bigint").alias("chunk"),
+        "segment", F.col("bits").alias("data"),
+    )
+    # One task for each block; a fixed number, as each holds its block in memory.
+    together = held.unionByName(questions).repartition(math.ceil(segments / per_block), "block").sortWithinPartitions("block", "chunk")
+    answers = written(together.mapInArrow(answer, "chunk bigint, keys binary, levels binary"), "levels")
+    return chunked.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score, "row bigint, score double")
 
 
 def _common(counts: DataFrame) -> tuple[dict[bytes, int], int]:
@@ -315,9 +361,9 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     tokens, distinct = totals["tokens"], totals["distinct"]
     common, lowest = _common(counts)
     stored = filter_segments(training, tokens)
-    blocks = filter_blocks(stored, segment_count(tokens))
-    whole = len(blocks) == 1
-    shared = spark.sparkContext.broadcast((common, read_block(stored, blocks[0]) if whole else None))
+    size = stored.agg(F.sum(F.octet_length("bits")).alias("all"), F.max(F.octet_length("bits")).alias("largest")).first()
+    whole = (size["all"] or 0) <= BLOCK_BYTES
+    shared = spark.sparkContext.broadcast((common, whole_filter(stored, tokens) if whole else None))
     spread = tokens + 0.5 * (distinct + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -354,7 +400,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     texts = numbered if whole else written(numbered, "numbered-texts")
     rows = written(texts.mapInArrow(run, schema), "scored")
     if not whole:
-        rows = rows.drop("score").join(_scores_by_block(texts, stored, blocks, tokens, distinct), "row")
+        rows = rows.drop("score").join(_scores_by_exchange(texts, stored, size["largest"], tokens, distinct), "row")
     rare = rows.select("row", F.explode("rare").alias("token")).join(counts.where(F.col("n") < lowest), "token", "left")
     rest = rare.groupBy("row").agg(
         F.count("n").alias("rare_known"),

@@ -38,7 +38,6 @@ INSULTS = frozenset(
 SECOND_PERSON = frozenset("you your yours yourself u ur du dich dir dein deine ihr euch tu toi te ton ta tes vous votre usted tú ti vosotros".split())
 SAMPLE_ROWS = 20_000
 STEM_LENGTHS = (4, 5, 6)
-MAX_STEMS = 5_000
 MIN_TOXIC_DOCUMENTS = 5
 MIN_LOG_ODDS = 2.5
 NEAR_WORDS = 4
@@ -123,7 +122,7 @@ def _learned_stems(sample: DataFrame) -> frozenset[str]:
         .groupBy("stem").agg(F.count_if(F.col("toxic") == 1).alias("t"), F.count_if(F.col("toxic") == 0).alias("c"))
         .where((F.col("t") >= MIN_TOXIC_DOCUMENTS) & (odds >= MIN_LOG_ODDS))
     )
-    return frozenset(row["stem"] for row in counted.orderBy((-odds * F.col("t")), "stem").limit(MAX_STEMS).collect())
+    return frozenset(row["stem"] for row in counted.select("stem").collect())  # bounded by the size of the sample
 
 
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:

@@ -205,21 +205,23 @@ def test_base_score_is_exact_and_model_reads_counts(spark, monkeypatch):
         assert row.base_score == pytest.approx(sum(math.log10((counts[t] + 0.5) / spread) for t in own))
         assert row.score < 0
     stored = language_model.filter_segments(training, total)
-    [block] = language_model.filter_blocks(stored, language_model.segment_count(total))
-    filter_ = language_model.read_block(stored, block)
+    filter_ = language_model.whole_filter(stored, total)
     for word, n in counts.items():
         level = filter_.levels(language_model.token_keys(word.decode())[1:2] if word != language_model.END else language_model.token_keys("")[1:])
         assert level[0] >= 1 + int(math.log2(n))
 
 
 def test_model_score_does_not_depend_on_the_block_size(spark, monkeypatch):
-    texts = some_texts(60, 50, 9) + ["", None, "word1 never seen before"]
+    texts = some_texts(60, 50, 9) + ["", None, "word1 never seen before"] + ["word1 word2"] * 300 + ["word3 " * 20_000]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     training = docs.where("doc_id < 50")
     scores = lambda: {r.doc_id: r.score for r in language_model.score_texts(docs, training).collect()}
     whole = scores()
+    assert len(whole) == len(texts)
     monkeypatch.setattr(language_model, "BLOCK_BYTES", 1500)
-    assert scores() == pytest.approx(whole)
+    for hot in (1_000_000, 20):
+        monkeypatch.setattr(language_model, "HOT_NGRAMS", hot)
+        assert scores() == pytest.approx(whole)
 
 
 def test_empty_tables(spark):
