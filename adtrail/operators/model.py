@@ -2,15 +2,15 @@
 
 One example per listing (its latest valid observation).  Listings are split
 by a fixed 64-bit hash of the URL, so the split is stable across runs and
-sizes.  A Spark ML pipeline (string indexing, one-hot encoding, a random
-forest on log price) trains distributed; predictions are returned for
-the held-out listings.
+sizes.  Categories are hashed into a fixed number of features, so no list of
+models or makes is ever gathered.  A random forest on log price trains
+distributed; predictions are returned for the held-out listings.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ NUMERIC = ["year_f", "miles_f", "engine_vol_f"]
 # xxhash64 values below this cut-off are the lowest 20% of the signed 64-bit range.
 HOLDOUT_CUTOFF = -(2**63) + int(0.2 * 2**64)
 DEFAULT_SEED = 17
+HASHED_FEATURES = 512
 
 
 def examples(valid: DataFrame) -> DataFrame:
@@ -46,17 +47,12 @@ def _category(c: F.Column) -> F.Column:
 
 
 def pipeline(seed: int = DEFAULT_SEED) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}_idx" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL],
-        handleInvalid="keep",
-    )
-    assembler = VectorAssembler(inputCols=NUMERIC + [f"{c}_vec" for c in CATEGORICAL], outputCol="features")
+    hasher = FeatureHasher(inputCols=NUMERIC + CATEGORICAL, outputCol="features", numFeatures=HASHED_FEATURES)
     forest = RandomForestRegressor(
         featuresCol="features", labelCol="label", numTrees=60, maxDepth=10, featureSubsetStrategy="onethird",
         seed=seed,
     )
-    return Pipeline(stages=[*indexers, encoder, assembler, forest])
+    return Pipeline(stages=[hasher, forest])
 
 
 def train_and_predict(valid: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:

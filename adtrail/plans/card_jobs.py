@@ -360,25 +360,18 @@ def load_key() -> F.Column:
 def card_current_state_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge each monthly load of valid cards into a url-keyed current-state table.
 
-    Each merge writes a new version of the state (and of the merged-row keys)
-    and the next merge reads that version back, so lineage stays short.
+    Cards are parsed once and stored by load.  Each merge then reads its own load,
+    appends the rows it has not seen and writes a new version of the state.
     """
-    import os
-
     from adtrail.operators import upsert
 
     root = work_path(spark, "card_current_state")
-    valid = valid_tokenized(spark, tables_dir).withColumn("_load", load_key())
-    loads = sorted(r[0] for r in valid.select("_load").distinct().collect())
-    current, seen = upsert.empty_state(spark)
+    sinks.write_table(valid_tokenized(spark, tables_dir).withColumn("load", load_key()), root + "/loads", partition_by=["load"])
+    valid = sinks.read_table(spark, root + "/loads").withColumn("load", F.col("load").cast("string"))
+    loads = sorted(row["load"] for row in valid.select("load").distinct().collect())
+    current, _ = upsert.empty_state(spark)
     for version, load in enumerate(loads, start=1):
-        batch = valid.where(F.col("_load") == F.lit(load)).drop("_load")
-        current, seen = upsert.merge_load(current, seen, batch)
-        cur_path = os.path.join(root, "current", f"version={version}")
-        seen_path = os.path.join(root, "seen", f"version={version}")
-        sinks.write_table(current, cur_path)
-        sinks.write_table(seen, seen_path)
-        current, seen = sinks.read_table(spark, cur_path), sinks.read_table(spark, seen_path)
+        current = upsert.merge_into(spark, root, version, valid.where(F.col("load") == load).drop("load"))
     return upsert.current_view(current)
 
 

@@ -70,3 +70,14 @@ def test_price_model_beats_median_baseline(spark, sf01):
     assert pred.count() == examples.where("holdout").count()
     again = sorted(map(tuple, card_jobs.price_prediction_model(spark, sf01).collect()))
     assert again == sorted(map(tuple, pred.collect()))
+
+
+def test_stored_merges_append_only_new_rows(spark, sf001, tmp_path):
+    valid = card_jobs.valid_tokenized(spark, sf001).withColumn("_load", card_jobs.load_key())
+    loads = sorted(r[0] for r in valid.select("_load").distinct().collect())[:2]
+    parts = [valid.where(F.col("_load") == load).drop("_load") for load in loads]
+    states = [upsert.merge_into(spark, str(tmp_path), v, part) for v, part in enumerate([*parts, parts[0]], start=1)]
+    assert sorted(map(repr, states[1].collect())) == sorted(map(repr, states[2].collect()))
+    appended = [spark.read.parquet(f"{tmp_path}/merged/version={v}").count() for v in (1, 2, 3)]
+    assert appended[0] > 0 and appended[2] == 0
+    assert sum(appended) == states[2].agg(F.sum("times_seen")).first()[0]
