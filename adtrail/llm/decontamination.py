@@ -10,26 +10,33 @@ full containment, so it needs only the rarest word of each window as a key:
    window could start; places outside the document are passed over;
 4. what is left is compared word by word with the windows.
 
-Documents never move.  The windows reach the workers in blocks of at most about
-``BLOCK_BYTES`` of item text, one scan-side step for each block.
+Documents never move.  Spark tasks cut the items into distinct windows and find
+the rarest word of each.  The windows reach the workers as flat arrays, in blocks
+of about ``BLOCK_WINDOWS`` pairs of window and item, one scan-side step for each
+block.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail.llm.texts import documents, slices
-from adtrail.session import ship_package
+from adtrail.session import ship_package, written
 from adtrail.sources.cards import read_table
 
 WINDOW_WORDS = 10
-BLOCK_BYTES = 32 * 2**20
+BLOCK_WINDOWS = 500_000
+HASH_SEED = 42  # that of Spark's xxhash64
 WORDS = re.compile(rb"[0-9a-z\x80-\xff]+")
 FOUND = "doc_id bigint, n_words bigint, hits array<struct<start:bigint,length:bigint>>, item_ids array<string>"
 
@@ -40,21 +47,32 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 class WindowIndex:
-    """Windows of a block of items, filed under their rarest word."""
-
-    def __init__(self, items: list[tuple[str | None, str]], frequency: dict[bytes, int], window_words: int):
-        self.items: dict[tuple[bytes, ...], set[str | None]] = defaultdict(set)
-        for item_id, text in items:
-            words = words_of(text)
-            length = min(window_words, len(words))
-            for start in range(len(words) - length + 1 if words else 0):
-                self.items[tuple(words[start : start + length])].add(item_id)
-        self.places: dict[bytes, set[tuple[int, int]]] = defaultdict(set)
-        for window in self.items:
-            rarest = min(range(len(window)), key=lambda i: (frequency.get(window[i], 0), window[i]))
-            self.places[window[rarest]].add((rarest, len(window)))
-
-    def search(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str | None]]:
+    """A block of windows sorted by hash, and the places of their rarest words.
+
+    ``windows`` has the columns hash, window and item_ids.
+    """
+
+    def __init__(self, windows: pa.Table, places: dict[bytes, list[tuple[int, int]]]):
+        hashes = windows.column("hash").to_numpy().astype(np.int64).view(np.uint64)
+        order = np.argsort(hashes)
+        self.hashes = array("Q", hashes[order].tobytes())
+        self.windows, self.item_ids = (windows.column(name).combine_chunks().take(pa.array(order)) for name in ("window", "item_ids"))
+        self.places = places
+        self.found: dict[int, tuple[bytes, list[str]]] = {}  # windows met before
+
+    def items_of(self, window: bytes) -> list[str] | None:
+        """The items that hold this window; None if there is no such window."""
+        own = xxhash.xxh64_intdigest(window, seed=HASH_SEED)
+        at = bisect_left(self.hashes, own)
+        while at < len(self.hashes) and self.hashes[at] == own:
+            if at not in self.found:
+                self.found[at] = self.windows[at].as_py().encode(), self.item_ids[at].as_py()
+            if self.found[at][0] == window:
+                return self.found[at][1]
+            at += 1
+        return None
+
+    def search(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
         """(start, length) of every window in ``words``, and the items they belong to."""
         hits, items = [], set()
         if not self.places.keys().isdisjoint(words):
@@ -62,10 +80,10 @@ class WindowIndex:
                 for before, length in self.places.get(word, ()):
                     start = at - before
                     if 0 <= start <= len(words) - length:
-                        found = self.items.get(tuple(words[start : start + length]))
-                        if found:
+                        found = self.items_of(b" ".join(words[start : start + length]))
+                        if found is not None:
                             hits.append((start, length))
-                            items |= found
+                            items.update(found)
         return hits, items
 
 
@@ -97,17 +115,57 @@ def _word_frequency(docs: DataFrame, wanted: frozenset[bytes]) -> dict[bytes, in
     return {bytes(row["word"]): row["n"] for row in counted.collect()}
 
 
+def item_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+    """(window, item_ids): every distinct window of the benchmark, its words joined by spaces, and the items that hold it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            for item_id, text in zip(*(column.to_pylist() for column in batch.columns)):
+                words = words_of(text)
+                length = min(window_words, len(words))
+                own = {b" ".join(words[start : start + length]).decode() for start in range(len(words) - length + 1 if words else 0)}
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(list(own), type=pa.string()), pa.array([item_id] * len(own), type=pa.string())], names=["window", "item_id"]
+                )
+
+    cut = benchmark.select(F.col("item_id").cast("string"), "text").mapInArrow(run, "window string, item_id string")
+    return cut.groupBy("window").agg(F.collect_set("item_id").alias("item_ids"))
+
+
+def _rarest_places(windows: DataFrame, frequency: dict[bytes, int]) -> dict[bytes, list[tuple[int, int]]]:
+    """For each word that is the rarest of a window: its places in such windows and their lengths."""
+    shared = windows.sparkSession.sparkContext.broadcast(frequency)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            rows = []
+            for window in batch.column(0).to_pylist():
+                words = window.encode().split(b" ")
+                rarest = min(range(len(words)), key=lambda i: (shared.value.get(words[i], 0), words[i]))
+                rows.append((words[rarest], rarest, len(words)))
+            word, place, length = zip(*rows)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(word, type=pa.binary()), pa.array(place, type=pa.int32()), pa.array(length, type=pa.int32())],
+                names=["word", "place", "length"],
+            )
+
+    places = defaultdict(list)
+    for row in windows.select("window").mapInArrow(run, "word binary, place int, length int").distinct().collect():
+        places[bytes(row["word"])].append((row["place"], row["length"]))
+    return dict(places)
+
+
 def window_indexes(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> Iterator[WindowIndex]:
-    """The benchmark's windows in blocks whose item text has a bounded size."""
+    """The benchmark's windows in blocks of a bounded number of windows and items."""
     ship_package(docs.sparkSession)
-    items = benchmark.select(F.col("item_id").cast("string"), "text").dropna(subset=["text"]).distinct()
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = 1 + size // BLOCK_BYTES
+    windows = written(item_windows(benchmark, window_words), "benchmark-windows")
+    pairs = windows.agg(F.sum(F.greatest(F.size("item_ids"), F.lit(1)))).first()[0] or 0
+    blocks = 1 + pairs // BLOCK_WINDOWS
     for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        own = [(row["item_id"], row["text"]) for row in rows]
-        vocabulary = frozenset(word for _, text in own for word in words_of(text))
-        yield WindowIndex(own, _word_frequency(docs, vocabulary) if vocabulary else {}, window_words)
+        own = windows.select(F.xxhash64("window").alias("hash"), "window", "item_ids").where(F.pmod("hash", F.lit(blocks)) == block)
+        words = own.select(F.explode(F.split("window", " ")).alias("word")).distinct().collect()
+        frequency = _word_frequency(docs, frozenset(row["word"].encode() for row in words)) if words else {}
+        yield WindowIndex(own.toArrow(), _rarest_places(own, frequency))
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -141,7 +199,7 @@ def _with_hits(docs: DataFrame, index: WindowIndex, earlier: DataFrame | None =
                     items |= set(columns["item_ids"][i])
                 counts.append(len(words))
                 all_hits.append([{"start": start, "length": length} for start, length in merged(hits)])
-                all_items.append(sorted(item for item in items if item is not None))
+                all_items.append(sorted(items))
             span = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))
             yield pa.RecordBatch.from_arrays(
                 [
@@ -158,7 +216,11 @@ def _with_hits(docs: DataFrame, index: WindowIndex, earlier: DataFrame | None =
 
 
 def without_passages(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """The rows of ``docs`` that share no window with the benchmark, unchanged and with all columns."""
+    """The rows of ``docs`` that share no window with the benchmark, unchanged and with all columns.
+
+    A NULL or blank text shares none and stays.  Repeated rows all go or all
+    stay.  With an empty benchmark every row stays.
+    """
 
     def clean(index: WindowIndex) -> Callable:
         shared = docs.sparkSession.sparkContext.broadcast(index)

@@ -33,9 +33,9 @@ def plain_hits(text, items):
     return len(words), len(hit), sorted(found)
 
 
-@pytest.mark.parametrize("block_bytes", [2**25, 400])
-def test_passages_match_plain_search(spark, monkeypatch, block_bytes):
-    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
+@pytest.mark.parametrize("block_windows", [500_000, 40])
+def test_passages_match_plain_search(spark, monkeypatch, block_windows):
+    monkeypatch.setattr(decontamination, "BLOCK_WINDOWS", block_windows)
     items = list(enumerate(some_texts(8, 30, 1))) + [(50, "Wörd, alone"), (51, ""), (52, None), (None, "no id here"), (50, "Wörd, alone")]
     plain = some_texts(10, 80, 2)
     texts = plain + [plain[0] + " " + items[2][1][30:] + " " + plain[1], "x wörd ALONE. y", "say: No id here", None, "", items[0][1].upper()]
