@@ -32,12 +32,13 @@ def run_card_stream(
     fmt: str = "parquet",
     max_files: int = card_stream.DEFAULT_MAX_FILES,
     with_warehouse: bool = False,
+    max_bytes: int | None = None,
 ) -> card_stream.StreamOutputs:
     """Run the card stream over ``source`` until everything landed is processed."""
     out = card_stream.StreamOutputs(
         os.path.join(root, "tables"), os.path.join(root, "warehouse", "card_tokenized") if with_warehouse else None
     )
-    stream = card_stream.stream_json_cards(spark, source, fmt=fmt, max_files=max_files)
+    stream = card_stream.stream_json_cards(spark, source, fmt=fmt, max_files=max_files, max_bytes=max_bytes)
     query = card_stream.start_card_stream(
         stream, out, os.path.join(root, "checkpoint"), load_time=card_jobs.DEFAULT_LOAD_TIME, available_now=True
     )
@@ -51,9 +52,9 @@ def card_stream_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
     return card_stream.stream_main_table(spark, out)
 
 
-def compact_stream_tables(spark: SparkSession, tables_dir: str, max_files: int = 1) -> DataFrame:
+def compact_stream_tables(spark: SparkSession, tables_dir: str, max_bytes: int = card_stream.BACKLOG_BYTES) -> DataFrame:
     """The main table of the card stream after the files of its micro-batches were merged."""
-    out = run_card_stream(spark, card_files_glob(tables_dir), work_path(spark, "card_stream"), max_files=max_files)
+    out = run_card_stream(spark, card_files_glob(tables_dir), work_path(spark, "card_stream"), max_bytes=max_bytes)
     card_stream.compact(spark, out)
     return card_stream.stream_main_table(spark, out)
 

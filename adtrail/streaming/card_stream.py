@@ -28,6 +28,7 @@ from adtrail.sources import sinks
 from adtrail.sources.parts import PartTables
 
 DEFAULT_MAX_FILES = 100
+BACKLOG_BYTES = 256 << 20
 DEFAULT_TRIGGER = "10 seconds"
 WRITERS = 4
 TABLES = ["card_direct", "card_tokenized", "card_options", "card_info", "card_gallery", "card_price_history",
@@ -43,13 +44,19 @@ def stream_json_cards(
     max_files: int = DEFAULT_MAX_FILES,
     schema: T.StructType = schemas.CARD_RECORD,
     multi_line: bool = False,
+    max_bytes: int | None = None,
 ) -> DataFrame:
     """Newly landed card files as a stream, at most ``max_files`` per trigger.
 
+    With ``max_bytes``, a trigger takes files of about that size together instead,
+    however many they are: a large backlog then needs few micro-batches, each
+    with enough files to keep the workers busy.
+
     ``fmt`` is the landing format: ``parquet``, ``json`` (JSON Lines, or one
     object per file with ``multi_line``).
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    limit = ("maxBytesPerTrigger", max_bytes) if max_bytes else ("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema).option(*limit)
     if fmt == "json":
         reader = reader.options(**sinks.JSON_OPTIONS).option("multiLine", multi_line)
     return reader.format(fmt).load(path)
@@ -122,7 +129,8 @@ def compact(spark: SparkSession, out: StreamOutputs) -> dict[str, int]:
     second call changes nothing.
     """
     store = PartTables(spark, out.root)
-    return {name: store.merge(name) for name in TABLES}
+    with ThreadPoolExecutor(WRITERS) as pool:
+        return dict(zip(TABLES, pool.map(store.merge, TABLES)))
 
 
 def start_card_stream(

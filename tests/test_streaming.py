@@ -127,3 +127,16 @@ def test_compaction_changes_files_only(spark, sf001, tmp_path):
     assert set(merged.values()) == {len(before["batch_counts"])} and rows() == before
     assert len(card_stream.read_stream_table(spark, out, "card_gallery").inputFiles()) < merged["card_gallery"]
     assert set(card_stream.compact(spark, out).values()) == {0} and rows() == before
+
+
+def test_backlog_is_taken_by_size(spark, sf001, tmp_path):
+    landing = str(tmp_path / "landing")
+    land_in_files(spark, sf001, landing, 5)
+
+    def batches(name, max_bytes):
+        out = card_stream.StreamOutputs(str(tmp_path / name))
+        stream = card_stream.stream_json_cards(spark, landing, max_files=1, max_bytes=max_bytes)
+        card_stream.run_to_completion(card_stream.start_card_stream(stream, out, str(tmp_path / (name + "-ck")), available_now=True))
+        return card_stream.stream_batch_counts(spark, out).count()
+
+    assert batches("large", 1 << 30) == 1 and batches("small", 1) == 5
