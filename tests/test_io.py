@@ -134,3 +134,12 @@ def test_partitioned_overwrite_replaces_only_written_folders(spark, tmp_path):
                       partition_by=["year", "band"])
     back = sorted(tuple(r) for r in sinks.read_table(spark, path).select("year", "band", "v").collect())
     assert back == [(2020, "a", 1), (2021, "b", 3)]
+
+
+def test_large_csv_tables_lie_in_several_files(spark, tmp_path):
+    """A CSV file with line breaks in its values is read by one task, so its size is bounded."""
+    path = str(tmp_path / "csv")
+    rows = spark.range(45_000).selectExpr("id", "concat('a\\n', id) as text").coalesce(1)
+    sinks.write_csv_table(rows, path)
+    back = sinks.read_csv_table(spark, path, rows.schema)
+    assert len(back.inputFiles()) == 3 and back.exceptAll(rows).count() == 0 and back.count() == 45_000
