@@ -4,14 +4,13 @@ Strict patterns find e-mail addresses, IP addresses, payment cards and phone
 numbers; those spans always stay.  Beside them, loose generators propose
 overlapping spans that look like such data: other separators, spelled-out
 ``(at)`` and ``(dot)``, numbers without a leading ``+``.  Boosted trees judge
-each proposal by its format and its context.  They learn from a bounded sample
-of the texts themselves: strict spans rewritten in loose forms, inside their
-real context, are personal data; the same forms with a wrong check digit, and
+each proposal by its format and its context.  They learn from all the texts
+themselves: strict spans rewritten in loose forms, inside their real context, are personal data; the same forms with a wrong check digit, and
 proposals of a shape that no rewriting gives, are not.  A proposal in the texts
 that looks like a rewritten one may be either and teaches nothing, however
 common it is.  Per kind the lowest threshold is chosen that keeps ``PRECISION``
-on a held-out part.  The trained trees become one Column
-expression, so proposals are judged inside their row and no text moves.
+on the half of the texts that the trees have not seen.  The trained trees become
+one Column expression, so proposals are judged inside their row and no text moves.
 
 All positions count characters, the end is exclusive.
 """
@@ -54,9 +53,9 @@ HINTS = {
 }
 WORTH_A_LOOK = {"email": "@|[(\\[{]at[)\\]}]", "ip": "[0-9]", "card": "[0-9]", "phone": "[0-9]"}
 CONTEXT = 24
-SAMPLE_TEXTS = 20_000
 PRECISION = 0.98
 SPANS = "array<struct<start:int,end:int,kind:int,value:string>>"
+SPAN_FIELDS = ("start", "end", "kind", "value")
 
 
 def digits(value: Column) -> Column:
@@ -187,17 +186,30 @@ def loose_forms(span: Column) -> Column:
     )
 
 
-def span_features(text: Column, span: Column) -> Column:
+def in_context(text: Column, spans: Column) -> Column:
+    """Spans with up to ``CONTEXT`` characters of the text before and after each."""
+
+    def placed(span: Column) -> Column:
+        before = F.substring(text, F.greatest(span["start"] - CONTEXT, F.lit(0)) + 1, F.least(span["start"], F.lit(CONTEXT)))
+        after = F.substring(text, span["end"] + 1, F.lit(CONTEXT))
+        return F.struct(*[span[name].alias(name) for name in SPAN_FIELDS], before.alias("before"), after.alias("after"))
+
+    return F.transform(spans, placed)
+
+
+def without_context(spans: Column) -> Column:
+    return F.transform(spans, lambda span: F.struct(*[span[name].alias(name) for name in SPAN_FIELDS]))
+
+
+def span_features(span: Column) -> Column:
     """Format and context of a proposal as an array of doubles."""
-    value, count = span["value"], F.length(digits(span["value"]))
-    before = F.substring(text, F.greatest(span["start"] - CONTEXT, F.lit(0)) + 1, F.least(span["start"], F.lit(CONTEXT)))
-    after = F.substring(text, span["end"] + 1, F.lit(1))
+    value, before, count = span["value"], span["before"], F.length(digits(span["value"]))
     hint = F.lit(False)
     for number, kind in enumerate(KINDS):
         hint = hint | ((span["kind"] == number) & before.rlike(HINTS[kind]))
     flags = [
         value.startswith("+"), value.contains("("), value.rlike(r"[0-9][\x20-][0-9]"), value.rlike("[.,/_:]"),
-        value.contains("@"), before.rlike(r"[\w=\"'#$%&*]$"), after.rlike(r"^[\w\"'%]"), hint, is_sound(span),
+        value.contains("@"), before.rlike(r"[\w=\"'#$%&*]$"), span["after"].rlike(r"^[\w\"'%]"), hint, is_sound(span),
     ]
     numbers = [span["kind"], F.length(value), count, F.length(F.regexp_replace(value, "[0-9]+", "0")), F.length(value) - count]
     return F.array(*[n.cast("double") for n in numbers], *[flag.cast("double") for flag in flags])
@@ -225,49 +237,64 @@ class SpanJudge:
             total = total + _tree(root, features) * weight
         return total
 
-    def accepts(self, text: Column, span: Column) -> Column:
+    def accepts(self, span: Column) -> Column:
         lowest = F.lit(float("inf"))
         for kind, threshold in self.thresholds.items():
             lowest = F.when(span["kind"] == kind, threshold).otherwise(lowest)
-        return F.transform(F.array(span_features(text, span)), self.margin)[0] >= lowest
+        return bind(span_features(span), self.margin) >= lowest
+
 
+def candidates(docs: DataFrame, *kept: Column) -> DataFrame:
+    """Strict spans of every text, and the proposals that touch none of them, both in their context.
+
+    Each text is searched once and the result stored.  ``kept`` travels as the
+    struct ``row``, so its columns cannot clash with the others.  ``part`` deals
+    the texts into halves.
+    """
+    texts = docs.select(F.struct(*kept).alias("row"), text_or_empty().alias("text"), F.pmod(F.xxhash64("doc_id", "text"), F.lit(2)).alias("part"))
+    found = texts.withColumn("strict", strict_spans(F.col("text")))
+    free = lambda span: ~F.exists("strict", lambda own: (own["start"] < span["end"]) & (span["start"] < own["end"]))
+    loose = F.filter(proposed_spans(F.col("text")), free)
+    both = [in_context(F.col("text"), spans).alias(name) for name, spans in (("strict", F.col("strict")), ("loose", loose))]
+    return written(found.select("row", "part", *both), "span-candidates")
 
-def train_judge(docs: DataFrame) -> SpanJudge:
-    """Learn from the proposals in about ``SAMPLE_TEXTS`` texts, picked by a hash."""
-    pick = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000))
-    share = min(1_000_000, 1_000_000 * SAMPLE_TEXTS // max(1, docs.count()))
-    texts = docs.where(pick < share).select(text_or_empty().alias("text"), (pick % 2).alias("part"))
-    known = texts.withColumn("strict", strict_spans(F.col("text")))
+
+def train_judge(found: DataFrame) -> SpanJudge:
+    """Learn from the spans of all texts: one half of the texts fits the trees, the other sets the thresholds.
+
+    Proposals with equal features are counted and become one weighted row.
+    """
     span, form = F.col("span"), F.col("form")
-    described = lambda personal: [
-        span_features(F.col("text"), span).alias("values"), personal.cast("double").alias("personal"), "part",
-        span["kind"].alias("kind"), shape(span).alias("shape"), is_sound(span).alias("sound"),
-    ]
-    before = F.substring("text", F.greatest(span["start"] - CONTEXT, F.lit(0)) + 1, F.least(span["start"], F.lit(CONTEXT)))
-    after = F.substring("text", span["end"] + 1, F.lit(CONTEXT))
+
+    def counted(spans: DataFrame, personal: Column) -> DataFrame:
+        described = spans.select(
+            span_features(span).alias("values"), personal.cast("double").alias("personal"), "part",
+            span["kind"].alias("kind"), shape(span).alias("shape"), is_sound(span).alias("sound"),
+        )
+        return described.groupBy(*described.columns).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+
     planted = (
-        known.select("text", "part", F.explode("strict").alias("span"))
+        found.select("part", F.explode("strict").alias("span"))
         .withColumn("form", F.explode(loose_forms(span)))
-        .select(F.concat(before, form["value"], after).alias("text"), "part", span["kind"].alias("own"), F.length(before).alias("at"), "form")
-        .withColumn("span", F.explode(proposed_spans(F.col("text"))))
+        .select(F.concat(span["before"], form["value"], span["after"]).alias("text"), "part", span["kind"].alias("own"), F.length(span["before"]).alias("at"), "form")
+        .withColumn("span", F.explode(in_context(F.col("text"), proposed_spans(F.col("text")))))
         .where((span["kind"] == F.col("own")) & (span["start"] == F.col("at")) & (span["value"] == form["value"]))
     )
-    planted = written(planted.select(*described(form["personal"])), "rewritten-spans")
-    overlaps = F.exists("strict", lambda s: (s["start"] < span["end"]) & (span["start"] < s["end"]))
-    free = known.withColumn("span", F.explode(proposed_spans(F.col("text")))).where(~overlaps).select(*described(F.lit(0)))
+    planted = written(counted(planted, form["personal"]), "rewritten-spans")
+    free = counted(found.select("part", F.explode("loose").alias("span")), F.lit(0))
     either = planted.where("personal = 1").select("kind", "shape", F.lit(True).alias("sound")).distinct()
-    rows = written(planted.unionByName(free.join(either, ["kind", "shape", "sound"], "left_anti")), "span-features")
-    fitting = rows.where("part = 0").select(array_to_vector("values").alias("features"), "personal")
+    rows = written(planted.unionByName(free.join(either, ["kind", "shape", "sound"], "left_anti").select(*planted.columns)), "span-features")
+    fitting = rows.where("part = 0").select(array_to_vector("values").alias("features"), "personal", "weight")
     if fitting.select("personal").distinct().count() < 2:
         return SpanJudge()
-    model = GBTClassifier(labelCol="personal", maxIter=8, maxDepth=4, stepSize=0.4, seed=1).fit(fitting)
+    model = GBTClassifier(labelCol="personal", weightCol="weight", maxIter=8, maxDepth=4, stepSize=0.4, seed=1).fit(fitting)
     judge = SpanJudge([(tree._java_obj.rootNode(), weight) for tree, weight in zip(model.trees, model.treeWeights)])
     margin = F.round(F.transform(F.array("values"), judge.margin)[0], 2)
-    bins = rows.where("part = 1").groupBy(F.col("values")[0].cast("int").alias("kind"), margin.alias("margin")).agg(
-        F.sum("personal").alias("right"), F.count(F.lit(1)).alias("all")
+    bins = rows.where("part = 1").groupBy("kind", margin.alias("margin")).agg(
+        F.sum(F.col("personal") * F.col("weight")).alias("right"), F.sum("weight").alias("all")
     )
     right: dict[int, float] = {}
-    every: dict[int, int] = {}
+    every: dict[int, float] = {}
     for row in bins.orderBy(F.desc("margin")).collect():  # a few hundred bins
         kind = row["kind"]
         right[kind] = right.get(kind, 0) + row["right"]
@@ -277,15 +304,12 @@ def train_judge(docs: DataFrame) -> SpanJudge:
     return judge
 
 
-def all_spans(text: Column, strict: Column, judge: SpanJudge) -> Column:
-    """The strict spans and the accepted proposals that touch none of them."""
+def all_spans(judge: SpanJudge) -> Column:
+    """The strict spans and the accepted proposals of :func:`candidates`."""
+    strict = without_context(F.col("strict"))
     if not judge.thresholds:
         return strict
-
-    def free(own: Column):
-        return lambda s: ~F.exists(own, lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"])) & judge.accepts(text, s)
-
-    return F.transform(F.array(strict), lambda own: in_order(F.concat(own, F.filter(proposed_spans(text), free(own)))))[0]
+    return in_order(F.concat(strict, without_context(F.filter("loose", judge.accepts))))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -294,10 +318,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     A NULL or empty text has no spans, repeated rows stay repeated, and columns
     other than doc_id and text play no part.
     """
-    judge = train_judge(docs)
-    rows = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-    found = rows.withColumn("strict", strict_spans(F.col("text")))
-    return found.select("doc_id", "strict", all_spans(F.col("text"), F.col("strict"), judge).alias("spans"))
+    found = candidates(docs, F.col("doc_id").cast("bigint").alias("doc_id"))
+    return found.select("row.doc_id", without_context(F.col("strict")).alias("strict"), all_spans(train_judge(found)).alias("spans"))
 
 
 def redacted(text: Column, spans: Column) -> Column:
@@ -320,10 +342,8 @@ def redact(docs: DataFrame) -> DataFrame:
 
     A column ``n_chars`` is set to the length of the new text.
     """
-    judge = train_judge(docs)
-    # The row travels as one struct, so its columns cannot clash with the spans.
-    found = docs.select(F.struct("*").alias("row"), strict_spans(text_or_empty()).alias("strict"))
-    found = found.withColumn("spans", all_spans(text_or_empty("row.text"), F.col("strict"), judge))
+    found = candidates(docs, F.col("*"))
+    found = found.select("row", all_spans(train_judge(found)).alias("spans"))
     clean = found.select(
         *[redacted(F.col("row.text"), F.col("spans")).alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns]
     )

@@ -93,3 +93,10 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert pii.find_personal_data(docs).count() == 0
     assert pii.redact(docs).count() == 0
+
+
+def test_rare_phones_of_a_large_table_are_all_learned_from(spark):
+    phone = F.format_string("please call +1 (%d) 555-%d soon, on 2024-05-%d 10", 200 + F.col("id") % 797, 1000 + F.col("id") % 8999, 10 + F.col("id") % 19)
+    docs = spark.range(400_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 10_007 == 0, phone).otherwise("nothing here").alias("text"))
+    docs = docs.unionByName(spark.createDataFrame([(-1, "please call (312) 555-4199 soon, on 2024-05-12 10")], "doc_id long, text string"))
+    assert [r.text for r in pii.redact(docs).where("doc_id = -1").collect()] == ["please call [PHONE] soon, on 2024-05-12 10"]
