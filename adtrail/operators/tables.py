@@ -22,11 +22,15 @@ def tokenize_cards(cards: DataFrame) -> DataFrame:
     and ``dl_loaded_date`` (see ``sources.cards.add_lineage``).  One row in,
     one row out.
     """
+    # Columns of their own, so that each text is split once and not again for every column parsed from it.
+    cards = cards.withColumns(
+        {"description_parts": tokenize.description_parts("description"), "history_pairs": tokenize.history_pairs("vehicle_history")}
+    )
     parsed = {}
     parsed.update(tokenize.title_price_columns())
     parsed.update(tokenize.label_columns())
-    parsed.update(tokenize.description_columns())
-    parsed.update(tokenize.history_columns(file_path="input_file_name"))
+    parsed.update(tokenize.description_columns(parts=F.col("description_parts")))
+    parsed.update(tokenize.history_columns(file_path="input_file_name", pairs=F.col("history_pairs")))
     return cards.withColumns(parsed).select(*schemas.TOKENIZED_COLUMNS)
 
 
@@ -49,8 +53,7 @@ def card_direct(cards: DataFrame) -> DataFrame:
 
 def card_main(valid: DataFrame) -> DataFrame:
     """Main typed table from valid tokenized cards."""
-    pairs = tokenize.history_pairs("vehicle_history")
-    history = {name: tokenize.last_value(pairs, key) for name, key in tokenize.HISTORY_COLUMNS.items()}
+    history = {name: F.try_element_at("vehicle_history_map", F.lit(key)) for name, key in tokenize.HISTORY_COLUMNS.items()}
     return valid.withColumns(history).select(*schemas.MAIN_COLUMNS)
 
 
@@ -88,9 +91,5 @@ def card_price_history(valid: DataFrame) -> DataFrame:
 def two_digit_year_date(text) -> F.Column:
     """'M/d/yy' as a date in 2000-2099; NULL unless it is a real date."""
     pattern = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\z"
-    iso = F.concat(
-        F.lit("20"), F.regexp_extract(text, pattern, 3), F.lit("-"),
-        F.lpad(F.regexp_extract(text, pattern, 1), 2, "0"), F.lit("-"),
-        F.lpad(F.regexp_extract(text, pattern, 2), 2, "0"),
-    )
-    return F.when(F.coalesce(text.rlike(pattern), F.lit(False)), F.try_to_date(iso, "yyyy-MM-dd"))
+    iso = F.regexp_replace(text, pattern, "20$3-$1-$2")
+    return F.when(F.coalesce(text.rlike(pattern), F.lit(False)), iso.try_cast("date"))

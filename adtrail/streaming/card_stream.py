@@ -28,7 +28,8 @@ from adtrail.sources import sinks
 from adtrail.sources.parts import PartTables
 
 DEFAULT_MAX_FILES = 100
-BACKLOG_BYTES = 256 << 20
+# Large, as each micro-batch has a fixed cost: its jobs are planned and compiled anew.
+BACKLOG_BYTES = 1 << 30
 DEFAULT_TRIGGER = "10 seconds"
 WRITERS = 4
 TABLES = ["card_direct", "card_tokenized", "card_options", "card_info", "card_gallery", "card_price_history",
@@ -85,10 +86,11 @@ def process_batch(
     # Counted while the parsed copy is written, from which every table then reads its own columns.
     counts = Observation()
     parsed = tables.tokenize_cards(with_lineage).observe(
-        counts, F.count_if(quality.is_valid()).alias("records"), F.count_if(~quality.is_valid()).alias("rejected")
+        counts, F.count(F.lit(1)).alias("cards"), F.count_if(quality.is_valid()).alias("records")
     )
     tokenized = written(parsed, "parsed_batch")
     valid = tables.valid_cards(tokenized)
+    totals = {"records": counts.get["records"], "rejected": counts.get["cards"] - counts.get["records"]}
     outputs = {
         "card_direct": tables.card_direct(tokenized),
         "card_tokenized": tables.card_main(valid),
@@ -98,7 +100,7 @@ def process_batch(
         "card_price_history": tables.card_price_history(valid),
         "bad_data": tables.rejected_cards(tokenized),
         "file_dispositions": quarantine.file_dispositions(tokenized).select("file_path", "rows", "rejected"),
-        "batch_counts": spark.createDataFrame([(counts.get["records"], counts.get["rejected"])], "records bigint, rejected bigint"),
+        "batch_counts": spark.range(1).select(*[F.lit(n).cast("bigint").alias(name) for name, n in totals.items()]),
     }
     store = PartTables(spark, out.root)
     numbered = lambda df: df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))

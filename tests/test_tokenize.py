@@ -155,6 +155,20 @@ def test_tokenizer_plan_has_no_python_and_no_shuffle(spark, sf001):
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
+def test_each_text_is_split_once(spark, sf001):
+    raw = card_source.read_card_records(spark, sf001)
+    plan = tables.tokenize_cards(card_source.add_lineage(raw))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(description#") == 1
+    assert plan.count("split(trim(coalesce(vehicle_history#") == 1
+
+
+def test_last_value_of_a_repeated_key_wins(spark):
+    rows = [([("a", "1"), ("b", "2")],), ([("a", "1"), ("b", "2"), ("a", None)],), ([("a", "1"), (None, "2")],), ([],), (None,)]
+    df = spark.createDataFrame(rows, "pairs array<struct<key: string, value: string>>")
+    got = [r[0] for r in df.select(tokenize.last_wins_map(F.col("pairs"))).collect()]
+    assert got == [{"a": "1", "b": "2"}, {"b": "2", "a": None}, {"a": "1"}, {}, None]
+
+
 def test_ansi_off_gives_same_rows(spark, sf001):
     from adtrail.plans import card_jobs
 
